@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension side is shipped to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only after checking its row count.
+
+    Above the bound the side is left to the planner (a shuffled join), so a
+    dimension that grows past expectations degrades to a slower plan instead
+    of failing executors.
+    """
+    n = small.count()
+    return F.broadcast(small) if n <= max_rows else small
