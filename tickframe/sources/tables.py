@@ -19,3 +19,12 @@ def read_table(
     """Scan a Parquet table with its declared schema (nothing is inferred)."""
     declared = schema if schema is not None else TABLE_SCHEMAS[name]
     return spark.read.schema(declared).parquet(table_path(tables_dir, name))
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` for a file stream source.
+
+    File stream sources list a folder; a glob on the table's own path lets
+    them read a table stored as one file as well as a folder of files.
+    """
+    return f"{table_path(tables_dir, name)}*"
