@@ -89,7 +89,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     root = parse_json_text(F.col("data"))
     parsed = messages.withColumn("_root", root)
     r = F.col("_root")
-    is_object = F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False))
+    # A complete object text ends with its closing brace; the parser alone
+    # would accept trailing text after the object.
+    is_object = F.coalesce(
+        F.schema_of_variant(r).startswith("OBJECT") & F.rtrim(F.col("data")).endswith("}"), F.lit(False)
+    )
     data = json_member(r, "$.data")
     data_kind = F.when(is_object, _coarse(json_kind(data)))
     symbol_kind = _coarse(_kind_of_member(data_kind, json_member(r, "$.data.s")))

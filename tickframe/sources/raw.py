@@ -32,33 +32,43 @@ def read_raw(spark: SparkSession, path: str, schema: StructType = RAW_TRADES) ->
 def write_raw_jsonl(raw: DataFrame, path: str) -> None:
     """Write raw rows as JSON Lines: ISO-8601 UTC times ending in 'Z' with
     microseconds, and the payload nested as a JSON object (not a string).
-    A payload that is not valid JSON is kept as a JSON string."""
-    parsed = F.try_parse_json(F.col("payload"))
-    as_string = F.try_variant_get(F.parse_json(F.to_json(F.struct(F.col("payload").alias("v")))), "$.v", "variant")
-    payload = F.when(F.col("payload").isNull(), F.lit(None)).when(parsed.isNotNull(), parsed).otherwise(as_string)
-    line = F.to_json(
+
+    A payload that is a JSON object is embedded as its own text, so it reads
+    back unchanged; any other payload is stored as a JSON string.
+    """
+    head = F.to_json(
         F.struct(
             F.col("stream"),
             _iso_utc("event_ts").alias("event_ts"),
             _iso_utc("ingest_ts").alias("ingest_ts"),
-            payload.alias("payload"),
         )
     )
-    raw.select(line.alias("value")).write.mode("overwrite").text(path)
+    is_object = F.coalesce(
+        F.schema_of_variant(F.try_parse_json(F.col("payload"))).startswith("OBJECT")
+        & F.rtrim(F.col("payload")).endswith("}"),
+        F.lit(False),
+    )
+    as_string = F.regexp_extract(F.to_json(F.struct(F.col("payload").alias("p"))), r'^\{"p":(.*)\}$', 1)
+    payload = F.when(is_object, F.col("payload")).when(F.col("payload").isNotNull(), as_string)
+    raw.select(head.alias("h"), payload.alias("p")).select(
+        F.when(
+            F.col("p").isNull(), F.col("h")
+        ).otherwise(
+            F.concat(F.expr("left(h, length(h) - 1)"), F.when(F.col("h") == "{}", F.lit("")).otherwise(F.lit(",")),
+                     F.lit('"payload":'), F.col("p"), F.lit("}"))
+        ).alias("value")
+    ).write.mode("overwrite").text(path)
 
 
 def read_raw_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines raw rows back; the nested payload returns as JSON text."""
+    """Read JSON Lines raw rows back; the nested payload returns as its JSON text."""
     lines = spark.read.text(path)
-    v = F.try_parse_json(F.col("value"))
-    payload = F.try_variant_get(v, "$.payload", "variant")
-    return lines.select(
-        F.try_variant_get(v, "$.stream", "string").alias("stream"),
-        F.to_timestamp(F.try_variant_get(v, "$.event_ts", "string"), ISO_WITH_ZONE).alias("event_ts"),
-        F.to_timestamp(F.try_variant_get(v, "$.ingest_ts", "string"), ISO_WITH_ZONE).alias("ingest_ts"),
-        F.when(F.schema_of_variant(payload) == "STRING", F.try_variant_get(payload, "$", "string"))
-        .otherwise(F.to_json(payload))
-        .alias("payload"),
+    fields = F.json_tuple(F.col("value"), "stream", "event_ts", "ingest_ts", "payload")
+    return lines.select(fields.alias("stream", "_e", "_i", "payload")).select(
+        "stream",
+        F.to_timestamp("_e", ISO_WITH_ZONE).alias("event_ts"),
+        F.to_timestamp("_i", ISO_WITH_ZONE).alias("ingest_ts"),
+        "payload",
     )
 
 
