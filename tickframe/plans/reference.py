@@ -17,12 +17,19 @@ _INCLUDE = re.compile(r"\{\{(\w+)(?::([\w=,]+))?\}\}")
 _HOME = "tickframe.plans"
 
 
-def _read(package: str, name: str) -> str:
+def _find(package: str, name: str):
     for pkg in (package, _HOME):
         path = resources.files(pkg).joinpath(f"{name}.sql")
         if path.is_file():
-            return path.read_text()
-    raise FileNotFoundError(f"no reference SQL named {name}")
+            return path
+    return None
+
+
+def _read(package: str, name: str) -> str:
+    path = _find(package, name)
+    if path is None:
+        raise FileNotFoundError(f"no reference SQL named {name}")
+    return path.read_text()
 
 
 def _strip_comments(text: str) -> str:
@@ -42,10 +49,15 @@ def reference_sql(name: str, package: str = _HOME, renames: dict[str, str] | Non
         for pair in (spec or "").split(","):
             if pair:
                 old, new = pair.split("=")
-                nested[old] = renames.get(new, new)
+                if new in renames:
+                    nested[old] = renames[new]
+                elif _find(package, new) is not None:
+                    nested[old] = "(" + reference_sql(new, package, renames) + ")"
+                else:
+                    nested[old] = new
         return "(" + reference_sql(inner, package, nested) + ")"
 
     text = _INCLUDE.sub(expand, text)
     for old, new in renames.items():
-        text = re.sub(rf"\b{old}\b", new, text)
+        text = re.sub(rf"\b{old}\b", lambda _: new, text)
     return text
