@@ -108,13 +108,16 @@ def dedupe_latest(
     keys: tuple[str, ...] = ("symbol", "trade_id"),
     order_by: list[Column] | None = None,
 ) -> DataFrame:
-    """One row per key: the first row in ``order_by`` (latest ingest by default).
+    """One row per key: the first row in ``order_by``.
+
+    By default the latest ingest wins; ties go to the greatest event time,
+    then payload text, then stream key, so the choice is deterministic.
 
     A top-1 ``row_number`` filter plans as a window group limit, which keeps
     only the best row per key on each side of the shuffle.  The key holds the
     trade id, so a busy symbol spreads over all partitions.
     """
-    order = order_by if order_by is not None else latest_first("event_ts", "payload")
+    order = order_by if order_by is not None else latest_first("event_ts", "payload", "stream")
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(window)).filter("_rn = 1").drop("_rn")
 
