@@ -2,6 +2,7 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from tickframe.functions.json import (
+    is_json_object,
     json_kind,
     json_member,
     json_string,
@@ -17,6 +18,7 @@ from tickframe.functions.times import (
 )
 
 __all__ = [
+    "is_json_object",
     "MAX_EPOCH_MS",
     "epoch_ms_to_ts",
     "floor_ts",

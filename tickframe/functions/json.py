@@ -23,14 +23,23 @@ def json_member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, F.lit(path), "variant")
 
 
+def is_json_object(value: Column) -> Column:
+    """True when a variant value is a JSON object (null when the value is null).
+
+    Casting to a one-field struct only looks the field up, so the check does
+    not walk the object the way ``schema_of_variant`` would.
+    """
+    return F.when(value.isNotNull(), F.try_variant_get(value, "$", "struct<_:int>").isNotNull())
+
+
 def json_kind(value: Column) -> Column:
     """Kind of a variant member: 'missing', 'null', 'object', 'string',
     'integer', 'array' or 'other'."""
     schema = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), F.lit("missing"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(F.is_variant_null(value), F.lit("null"))
+        .when(is_json_object(value), F.lit("object"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema == "BIGINT", F.lit("integer"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
@@ -40,7 +49,7 @@ def json_kind(value: Column) -> Column:
 
 def json_text_is_object(value: Column) -> Column:
     """True when a parsed text is a JSON object, false otherwise (never null)."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(is_json_object(value), F.lit(False))
 
 
 def json_string(value: Column, path: str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.json import evaluate_once, json_member, json_string, parse_json_text
+from tickframe.functions.json import evaluate_once, is_json_object, json_member, json_string, parse_json_text
 from tickframe.functions.times import epoch_ms_to_ts, floor_ts, unix_day_date
 from tickframe.schemas import PRICE
 
@@ -50,7 +50,7 @@ def trade_object(payload: Column) -> Column:
     (a combined-stream envelope), else the payload root (a flat trade)."""
     root = parse_json_text(payload)
     data = json_member(root, "$.data")
-    return F.when(F.schema_of_variant(data).startswith("OBJECT"), data).otherwise(root)
+    return F.when(F.coalesce(is_json_object(data), F.lit(False)), data).otherwise(root)
 
 
 def stage_trades(raw: DataFrame, keep_payload: bool = False) -> DataFrame:

@@ -25,7 +25,7 @@ WITH parsed AS (
 ),
 trade AS (
   SELECT stream, ingest_ts, event_ts,
-         CASE WHEN startswith(schema_of_variant(try_variant_get(root, '$.data', 'variant')), 'OBJECT')
+         CASE WHEN try_variant_get(root, '$.data', 'struct<_:int>') IS NOT NULL
               THEN try_variant_get(root, '$.data', 'variant') ELSE root END AS t
   FROM parsed
 )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import quality
 from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density
-from tickframe.operators.incremental import check_candle_lookback, cutoff_from, latest_micros, since
+from tickframe.operators.incremental import check_candle_lookback, cutoff_from, since
 from tickframe.operators.reports import (
     final_klines,
     kline_reconciliation,
@@ -48,8 +48,10 @@ from tickframe.sources.layout import (
     CANDLES_LAYOUT,
     TRADES_LAYOUT,
     clear_partition,
+    latest_micros_in,
     overwrite_partitions,
     read_table_at,
+    since_in_table,
     table_exists,
     with_partition_columns,
     write_table,
@@ -168,7 +170,7 @@ def merge_clean_trades(
     lookback, by (symbol, trade_id).  A missing or empty target is a first run
     and takes every row."""
     exists = table_exists(spark, tables.trades, TRADES_LAYOUT)
-    mark = latest_micros(read_trades(spark, tables), "event_ts") if exists else None
+    mark = latest_micros_in(spark, tables.trades, TRADES_LAYOUT, "event_ts") if exists else None
     if mark is None:
         write_table(clean, tables.trades, TRADES_LAYOUT)
         return
@@ -210,15 +212,19 @@ def refresh_candles(spark: SparkSession, tables: MarketTables, lookbacks: dict[s
     lookbacks = lookbacks or {w: RESOLUTIONS[w].lookback_seconds for w in WIDTHS}
     for width in WIDTHS:
         check_candle_lookback(width, lookbacks[width])
-    trades = read_trades(spark, tables)
+    trades = read_table_at(spark, tables.trades, TRADES_LAYOUT, with_partitions=True)
     for width in WIDTHS:
         path = tables.candles(width)
-        mark = latest_micros(read_candles(spark, tables, width), "bucket_ts") if table_exists(spark, path, CANDLES_LAYOUT) else None
+        exists = table_exists(spark, path, CANDLES_LAYOUT)
+        mark = latest_micros_in(spark, path, CANDLES_LAYOUT, "bucket_ts") if exists else None
         cutoff = cutoff_from(mark, lookbacks[width])
         if width == "1m":
-            updates = ohlcv(since(trades, "event_ts", cutoff), "1m")
+            recent = since_in_table(trades, TRADES_LAYOUT, "event_ts", cutoff)
+            updates = ohlcv(recent.select(*CLEAN_COLUMNS), "1m")
         else:
-            updates = rollup_ohlcv(since(read_candles(spark, tables, "1m"), "bucket_ts", cutoff), width)
+            minutes = read_table_at(spark, tables.candles("1m"), CANDLES_LAYOUT, with_partitions=True)
+            recent = since_in_table(minutes, CANDLES_LAYOUT, "bucket_ts", cutoff)
+            updates = rollup_ohlcv(recent.select(*CANDLE_COLUMNS), width)
         if mark is None:
             write_table(updates, path, CANDLES_LAYOUT)
         else:

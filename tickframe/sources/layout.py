@@ -117,6 +117,41 @@ def table_exists(spark: SparkSession, path: str, layout: TableLayout) -> bool:
         return False
 
 
+def latest_micros_in(spark: SparkSession, path: str, layout: TableLayout, ts: str) -> int | None:
+    """Greatest ``ts`` in the table, in epoch microseconds (None when empty).
+
+    The partition columns are derived from ``ts``, so the greatest value lies
+    in the newest non-null partition: the partition columns are aggregated
+    first (Parquet returns them without decoding any column), then ``ts`` is
+    read from that one partition only.
+    """
+    df = read_table_at(spark, path, layout, with_partitions=True)
+    names = list(layout.partition_names)
+    newest = (
+        df.select(*names)
+        .filter(F.col(names[0]).isNotNull())
+        .agg(F.max(F.struct(*names)).alias("p"))
+        .first()["p"]
+    )
+    if newest is None:
+        return None
+    match = F.lit(True)
+    for name in names:
+        match = match & (F.col(name) == F.lit(newest[name]))
+    return df.filter(match).agg(F.unix_micros(F.max(ts))).first()[0]
+
+
+def since_in_table(df: DataFrame, layout: TableLayout, ts: str, cutoff_micros: int | None) -> DataFrame:
+    """Rows of a table read with its partition columns whose ``ts`` is at or
+    after the cutoff; the cutoff's partition bound prunes older partitions."""
+    if cutoff_micros is None:
+        return df
+    bound = F.timestamp_micros(F.lit(cutoff_micros))
+    first_day = unix_day_date(bound)
+    day_col = layout.partition_names[0]
+    return df.filter((F.col(day_col) >= first_day) & (F.col(ts) >= bound))
+
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickframe.functions.json import json_text_is_object
 from tickframe.schemas import RAW_TRADES
 
 # Written form of times in JSON Lines files: UTC, microseconds, literal 'Z'.
@@ -43,10 +44,8 @@ def write_raw_jsonl(raw: DataFrame, path: str) -> None:
             _iso_utc("ingest_ts").alias("ingest_ts"),
         )
     )
-    is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(F.col("payload"))).startswith("OBJECT")
-        & F.rtrim(F.col("payload")).endswith("}"),
-        F.lit(False),
+    is_object = json_text_is_object(F.try_parse_json(F.col("payload"))) & F.coalesce(
+        F.rtrim(F.col("payload")).endswith("}"), F.lit(False)
     )
     as_string = F.regexp_extract(F.to_json(F.struct(F.col("payload").alias("p"))), r'^\{"p":(.*)\}$', 1)
     payload = F.when(is_object, F.col("payload")).when(F.col("payload").isNotNull(), as_string)
