@@ -208,15 +208,26 @@ def raw_feed_redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def message_redeliveries(messages: DataFrame) -> DataFrame:
-    """Broker message ids delivered more than once, with attempts and times."""
+    """Broker message ids delivered more than once, with attempts and times.
+
+    Deliveries are first combined per (message_id, text), which collapses
+    identical copies on each executor, then per message id; both steps are
+    hash aggregations with fixed-width buffers.
+    """
+    per_text = messages.groupBy("message_id", "data").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("attempt").alias("_attempt"),
+        F.min("received_ts").alias("_first"),
+        F.max("received_ts").alias("_last"),
+    )
     return (
-        messages.groupBy("message_id")
+        per_text.groupBy("message_id")
         .agg(
-            F.count(F.lit(1)).alias("n_deliveries"),
-            F.max("attempt").alias("max_attempt"),
-            F.min("received_ts").alias("first_received"),
-            F.max("received_ts").alias("last_received"),
-            (F.min("data") == F.max("data")).alias("same_text"),
+            F.sum("_n").alias("n_deliveries"),
+            F.max("_attempt").alias("max_attempt"),
+            F.min("_first").alias("first_received"),
+            F.max("_last").alias("last_received"),
+            (F.count(F.lit(1)) == 1).alias("same_text"),
         )
         .filter(F.col("n_deliveries") > 1)
     )
@@ -249,3 +260,4 @@ def candle_drift(full: DataFrame, incremental: DataFrame) -> DataFrame:
         F.col("f_n_trades").alias("full_n_trades"),
         F.col("i_n_trades").alias("incr_n_trades"),
     ).filter(F.col("side").isNotNull())
+
