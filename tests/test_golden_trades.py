@@ -120,3 +120,25 @@ def test_empty_target_counts_as_first_run(spark):
     build_trades(spark, raw_trades(spark, BATCH_1).limit(0), tables)
     refresh_trades(spark, raw_trades(spark, BATCH_1 + BATCH_2), tables)
     assert read_trades(spark, tables).count() == 10
+
+
+def test_incremental_rerun_changes_nothing(spark):
+    from tickframe.plans.market import WIDTHS, full_refresh, incremental_run
+
+    tables = MarketTables(new_work_dir(spark, "golden-scheduled"))
+    both = raw_trades(spark, BATCH_1 + BATCH_2)
+    full_refresh(spark, raw_trades(spark, BATCH_1), tables)
+    incremental_run(spark, both, tables)
+
+    def snapshot():
+        out = {"trades": sorted(map(tuple, read_trades(spark, tables).collect()))}
+        for w in WIDTHS:
+            out[w] = sorted(map(tuple, read_candles(spark, tables, w).collect()))
+        return out
+
+    first = snapshot()
+    checks = incremental_run(spark, both, tables)
+    assert snapshot() == first
+    assert checks.count() == 69
+    status = spark.read.parquet(tables.run_status).first()
+    assert status.n_failed == checks.filter("NOT passed").count()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import finance as ops
 from tickframe.operators import quality
+from tickframe.plans.layers import publish_table
 from tickframe.session import new_work_dir
 from tickframe.sources.tables import read_table
 
@@ -67,7 +68,8 @@ def build_mart(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """The whole finance job; returns the key-check results.
 
     Staging and intermediate steps are temporary views; the daily mart is
-    written under ``root``; repeated sales keys are written as a report.
+    written under ``root`` and published as table ``mart.finance_days``;
+    repeated sales keys are written as a report.
     """
     ops.stage_sales(read_table(spark, tables_dir, "order_lines")).createOrReplaceTempView("stg_sales")
     ops.stage_product(read_table(spark, tables_dir, "product_costs")).createOrReplaceTempView("stg_product")
@@ -79,7 +81,8 @@ def build_mart(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     operational = ops.orders_operational(spark.table("int_orders_margin"), spark.table("stg_ship"))
     operational.createOrReplaceTempView("int_orders_operational")
     ops.finance_days(spark.table("int_orders_operational")).write.mode("overwrite").parquet(f"{root}/finance_days")
-    days = spark.read.parquet(f"{root}/finance_days")
+    publish_table(spark, "mart", "finance_days", f"{root}/finance_days")
+    days = spark.table("mart.finance_days")
     ops.sales_key_duplicates(read_table(spark, tables_dir, "order_lines")).write.mode("overwrite").parquet(
         f"{root}/sales_key_duplicates"
     )

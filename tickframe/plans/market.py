@@ -11,6 +11,7 @@ folder of input tables; they return their result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -59,6 +60,8 @@ from tickframe.sources.layout import (
 from tickframe.sources.tables import read_table
 from tickframe.sources.upsert import upsert_table
 
+LOG = logging.getLogger(__name__)
+
 WIDTHS = ("1m", *ROLLUP_WIDTHS)
 TABLE_NAMES = ("trades", *[f"ohlcv_{w}" for w in WIDTHS])
 
@@ -91,6 +94,10 @@ class MarketTables:
     def checks(self) -> str:
         return f"{self.root}/checks"
 
+    @property
+    def run_status(self) -> str:
+        return f"{self.root}/run_status"
+
     def path(self, name: str) -> str:
         return self.trades if name == "trades" else self.candles(name.removeprefix("ohlcv_"))
 
@@ -138,11 +145,19 @@ def quality_suite(spark: SparkSession, raw: DataFrame, tables: MarketTables) ->
 def record_checks(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> DataFrame:
     """Run the suite, keep its results next to the tables and return them.
 
-    A failed check marks the run failed in the stored results; the tables
-    stay in place so the failures can be inspected.
+    Every check is reported, passed or not.  Any failure marks the run
+    failed in ``run_status`` (one row: passed, n_failed) and is logged; the
+    tables stay in place so the failures can be inspected.
     """
     quality_suite(spark, raw, tables).write.mode("overwrite").parquet(tables.checks)
-    return spark.read.parquet(tables.checks)
+    results = spark.read.parquet(tables.checks)
+    failed = quality.failed_checks(results).collect()
+    spark.createDataFrame([(not failed, len(failed))], "passed boolean, n_failed bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(tables.run_status)
+    for row in failed:
+        LOG.warning("check failed: %s %s(%s) found %d rows", row.model, row.check, row.columns, row.failures)
+    return results
 
 
 def table_counts(spark: SparkSession, tables: MarketTables) -> DataFrame:
