@@ -19,33 +19,42 @@ from tickframe.functions.times import epoch_ms_to_ts, floor_ts, millis_between
 from tickframe.operators.trades import dedupe_latest, latest_first
 from tickframe.schemas import PRICE, TRADE_LOOKBACK_SECONDS
 
-# Trade ids per range when ordering the ids of one symbol: a range is the
-# unit one task sorts.
-ID_RANGE = 1 << 16
+# Width in bits of the id blocks used to order trade ids: a window never
+# holds more than 2**16 rows, however a symbol's ids are spread.
+ID_BLOCK_BITS = 16
 
 
-def trade_id_gaps(trades: DataFrame, id_range: int = ID_RANGE) -> DataFrame:
+def trade_id_gaps(trades: DataFrame, bits: int = ID_BLOCK_BITS) -> DataFrame:
     """Per symbol, every pair of consecutive trade ids more than 1 apart.
 
-    Ids are cut into fixed ranges.  Consecutive ids inside a range come from
-    a window over (symbol, range); the pair spanning two non-empty ranges
-    links one range's largest id with the next range's smallest, from a
-    window over one summary row per range.
+    Consecutive ids are found in a hierarchy of id blocks.  Level 0 pairs
+    neighbouring ids inside one block of 2**bits ids; each higher level
+    summarises the non-empty blocks of the level below by their smallest and
+    largest id and pairs neighbouring blocks inside one parent block.  Every
+    pair of consecutive ids shares a block at exactly one level, so each gap
+    is found once, and no window partition holds more than 2**bits rows even
+    when one symbol carries a third of all trades.
     """
-    ids = trades.select("symbol", "trade_id", F.floor(F.col("trade_id") / F.lit(id_range)).alias("_r"))
-    within = (
-        ids.withColumn("_next", F.lead("trade_id").over(Window.partitionBy("symbol", "_r").orderBy("trade_id")))
-        .filter(F.col("_next").isNotNull())
-        .select("symbol", F.col("trade_id").alias("id_before"), F.col("_next").alias("id_after"))
-    )
-    ranges = ids.groupBy("symbol", "_r").agg(F.min("trade_id").alias("_lo"), F.max("trade_id").alias("_hi"))
-    across = (
-        ranges.withColumn("_next_lo", F.lead("_lo").over(Window.partitionBy("symbol").orderBy("_r")))
-        .filter(F.col("_next_lo").isNotNull())
-        .select("symbol", F.col("_hi").alias("id_before"), F.col("_next_lo").alias("id_after"))
-    )
-    pairs = within.unionByName(across)
-    return pairs.withColumn("n_missing", F.col("id_after") - F.col("id_before") - 1).filter(F.col("n_missing") > 0)
+    level = trades.select("symbol", F.col("trade_id").alias("_lo"), F.col("trade_id").alias("_hi"))
+    pairs = []
+    shift = 0
+    while True:
+        parent = shift + bits
+        keys = [F.col("symbol")] if parent >= 64 else [F.col("symbol"), F.shiftright("_lo", parent)]
+        neighbour = F.lead("_lo").over(Window.partitionBy(*keys).orderBy("_lo"))
+        pairs.append(
+            level.withColumn("_next", neighbour)
+            .filter(F.col("_next").isNotNull())
+            .select("symbol", F.col("_hi").alias("id_before"), F.col("_next").alias("id_after"))
+        )
+        if parent >= 64:
+            break
+        level = level.groupBy("symbol", F.shiftright("_lo", parent).alias("_block")).agg(
+            F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
+        )
+        shift = parent
+    gaps = reduce(DataFrame.unionByName, pairs)
+    return gaps.withColumn("n_missing", F.col("id_after") - F.col("id_before") - 1).filter(F.col("n_missing") > 0)
 
 
 def late_trades(trades: DataFrame, lookback_seconds: int = TRADE_LOOKBACK_SECONDS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.times import floor_ts
 from tickframe.operators.joins import bounded_broadcast
 
 TRADING = "TRADING"
@@ -91,33 +92,47 @@ def status_changes(snapshots: DataFrame) -> DataFrame:
     return both.filter(changed).select("snapshot_id", "taken_ts", "symbol", "old_status", "new_status")
 
 
-def trading_intervals(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot and TRADING symbol, the time span the snapshot governs:
-    from its taken_ts up to the next snapshot's (open-ended for the latest)."""
+def governing_snapshot(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Trades with ``snapshot_id`` of the latest snapshot taken at or before
+    their ``event_ts``; trades without a time or older than every snapshot
+    are left out.
+
+    Each closed snapshot span is cut into the UTC hours it covers (one small
+    row per hour of the snapshots' time range), so a trade is joined on its
+    hour and compared with the few spans of that hour only; trades at or
+    after the latest snapshot take its id.  The hour table is broadcast after
+    a size check.
+    """
     seq = snapshot_sequence(snapshots)
     # Of snapshots taken at the same instant only the greatest id governs.
     seq = seq.filter(F.col("next_taken_ts").isNull() | (F.col("next_taken_ts") > F.col("taken_ts")))
-    listed = listed_symbols(snapshots).filter(F.col("status") == TRADING).select("snapshot_id", "symbol").distinct()
-    return seq.join(listed, "snapshot_id").select(
-        "snapshot_id", "symbol", F.col("taken_ts").alias("valid_from"), F.col("next_taken_ts").alias("valid_to")
+    hour = F.expr("INTERVAL 1 HOUR")
+    last_micro = F.timestamp_micros(F.unix_micros("next_taken_ts") - 1)
+    spans = seq.filter(F.col("next_taken_ts").isNotNull()).select(
+        "snapshot_id",
+        "taken_ts",
+        "next_taken_ts",
+        F.explode(F.sequence(floor_ts(F.col("taken_ts"), 3600), floor_ts(last_micro, 3600), hour)).alias("_hour"),
     )
+    timed = trades.filter(F.col("event_ts").isNotNull()).withColumn("_hour", floor_ts(F.col("event_ts"), 3600))
+    within = timed.join(bounded_broadcast(spans), "_hour").filter(
+        (F.col("event_ts") >= F.col("taken_ts")) & (F.col("event_ts") < F.col("next_taken_ts"))
+    )
+    latest = F.broadcast(seq.filter(F.col("next_taken_ts").isNull()).select("snapshot_id", "taken_ts"))
+    after = timed.join(latest, timed["event_ts"] >= latest["taken_ts"])
+    cols = [*[c for c in trades.columns], "snapshot_id"]
+    return within.select(*cols).unionByName(after.select(*cols))
 
 
 def only_active_trades(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Trades whose symbol was TRADING in the latest snapshot taken at or before
     the trade; trades without a time or older than every snapshot are left out.
 
-    The interval table is snapshots x symbols, checked before broadcast; each
-    trade matches at most one interval of its symbol.
+    After the governing snapshot is found, each trade matches at most one
+    (snapshot_id, symbol) listing, so the join never multiplies rows.
     """
-    intervals = bounded_broadcast(trading_intervals(snapshots))
-    t = trades.filter(F.col("event_ts").isNotNull()).alias("t")
-    i = intervals.alias("i")
-    cond = (
-        (F.col("t.symbol") == F.col("i.symbol"))
-        & (F.col("t.event_ts") >= F.col("i.valid_from"))
-        & (F.col("i.valid_to").isNull() | (F.col("t.event_ts") < F.col("i.valid_to")))
-    )
-    return t.join(i, cond, "inner").select(
-        "t.symbol", "t.trade_id", "t.event_ts", "t.price", "t.qty", "i.snapshot_id"
+    governed = governing_snapshot(trades.select("symbol", "trade_id", "event_ts", "price", "qty"), snapshots)
+    trading = listed_symbols(snapshots).filter(F.col("status") == TRADING).select("snapshot_id", "symbol").distinct()
+    return governed.join(bounded_broadcast(trading), ["snapshot_id", "symbol"]).select(
+        "symbol", "trade_id", "event_ts", "price", "qty", "snapshot_id"
     )

@@ -44,7 +44,7 @@ from tickframe.schemas import (
     TRADE_KEY,
     TRADE_LOOKBACK_SECONDS,
 )
-from tickframe.session import new_work_dir, use_utc
+from tickframe.session import new_work_dir, shared_root, use_utc
 from tickframe.sources.layout import (
     CANDLES_LAYOUT,
     TRADES_LAYOUT,
@@ -386,8 +386,14 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_id_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing trade ids per symbol among the clean trades."""
-    return trade_id_gaps(clean_trades(_raw(spark, tables_dir)))
+    """Missing trade ids per symbol among the clean trades.
+
+    The id pairs are read at several block levels; a reliable checkpoint in
+    the shared folder keeps the raw decoding and deduplication to one pass.
+    """
+    shared_root(spark)
+    ids = clean_trades(_raw(spark, tables_dir)).select("symbol", "trade_id").checkpoint()
+    return trade_id_gaps(ids)
 
 
 def late_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
