@@ -151,11 +151,10 @@ def record_checks(spark: SparkSession, raw: DataFrame, tables: MarketTables) ->
     """
     quality_suite(spark, raw, tables).write.mode("overwrite").parquet(tables.checks)
     results = spark.read.parquet(tables.checks)
-    failed = quality.failed_checks(results).collect()
-    spark.createDataFrame([(not failed, len(failed))], "passed boolean, n_failed bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(tables.run_status)
-    for row in failed:
+    n_failed = F.count_if(~F.col("passed"))
+    status = results.agg((n_failed == 0).alias("passed"), n_failed.alias("n_failed"))
+    status.coalesce(1).write.mode("overwrite").parquet(tables.run_status)
+    for row in quality.failed_checks(results).collect():
         LOG.warning("check failed: %s %s(%s) found %d rows", row.model, row.check, row.columns, row.failures)
     return results
 

@@ -163,5 +163,6 @@ def partition_path(path: str, layout: TableLayout, values: dict) -> str:
 
 def clear_partition(spark: SparkSession, path: str, layout: TableLayout, values: dict) -> None:
     """Overwrite one partition with no rows (a merge moved all its rows away)."""
-    stored = StructType([f for f in layout.schema.fields if f.name not in layout.partition_names])
-    spark.createDataFrame([], stored).write.mode("overwrite").parquet(partition_path(path, layout, values))
+    stored = [f for f in layout.schema.fields if f.name not in layout.partition_names]
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
+    empty.write.mode("overwrite").parquet(partition_path(path, layout, values))
