@@ -88,3 +88,16 @@ def test_stream_candles_emit_closed_windows(spark):
     first = out[0]
     assert (str(first.open), str(first.close), first.n_trades, str(first.volume)) == (
         "10.000000000", "11.000000000", 3, "4.000000000")
+
+
+def test_topic_fanout_stream_keeps_every_message(spark, tables_dir):
+    from tickframe.sources.raw import read_topics
+    from tickframe.sources.tables import stream_path
+    from tickframe.streaming.landing import start_topic_fanout
+
+    work = new_work_dir(spark, "fanout")
+    stream = read_message_stream(spark, stream_path(tables_dir, "feed_messages"))
+    start_topic_fanout(stream, f"{work}/topics", f"{work}/ck").awaitTermination()
+    got = read_topics(spark, f"{work}/topics")
+    want = feed_ops.topic_messages(read_table(spark, tables_dir, "feed_messages"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

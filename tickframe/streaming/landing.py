@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.operators import feeds as ops
-from tickframe.schemas import FEED_MESSAGES
+from tickframe.sources.messages import read_messages
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream of (message_id, subscription, received_ts, attempt, data)."""
-    reader = spark.readStream.schema(FEED_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return read_messages(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
 def start_landing(
@@ -42,3 +39,20 @@ def start_landing(
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         queries.append(writer.start())
     return queries
+
+
+def start_topic_fanout(
+    messages: DataFrame, path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Continuously fan messages out to one folder per topic (text lines,
+    the message text unchanged), committed exactly once per micro-batch."""
+    writer = (
+        ops.topic_messages(messages)
+        .writeStream.format("text")
+        .partitionBy("topic")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
