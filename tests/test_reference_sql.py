@@ -98,3 +98,47 @@ def test_lag_quantiles_are_within_one_percent_of_exact_rank(spark, duck, tables_
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+ODD_CASES = [
+    (market.clean_trades_query, "clean_trades"),
+    (market.ohlcv_1m, "candles_1m"),
+    (market.ohlcv_1d, "candles_1d"),
+    (market.redelivery_report, "redelivery_summary"),
+    (market.staged_duplicate_keys, "staged_duplicate_keys"),
+    (feeds.decode_envelope, "envelope_kinds"),
+    (feeds.rejected, "rejected_messages"),
+    (feeds.message_redelivery_report, "message_redeliveries"),
+    (feeds.ingest_rate, "ingest_rate_by_minute"),
+    (finance.finance_days, "finance_days"),
+    (symbols.symbol_status_changes, "symbol_status_changes"),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    import os
+
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    import duckdb
+
+    from tests.conftest import TABLES
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd_dir}/{name}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql_name", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, job, sql_name):
+    assert_same_rows(job(spark, odd_dir).collect(), odd_duck.execute(reference_sql(sql_name)).fetchall())
