@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.json import evaluate_once, is_json_object, json_member, json_string, parse_json_text
+from tickframe.functions.json import evaluate_once
 from tickframe.functions.times import epoch_ms_to_ts, floor_ts, unix_day_date
 from tickframe.schemas import PRICE
 
@@ -45,12 +45,28 @@ CLEAN_COLUMNS = (
 )
 
 
-def trade_object(payload: Column) -> Column:
-    """The trade inside a payload: its ``data`` member when that is an object
-    (a combined-stream envelope), else the payload root (a flat trade)."""
-    root = parse_json_text(payload)
-    data = json_member(root, "$.data")
-    return F.when(F.coalesce(is_json_object(data), F.lit(False)), data).otherwise(root)
+# Fields read from a trade object.  The exchange's keys differ only by case
+# (t/T, e/E), so the payload is parsed with the keys as they are and the
+# parsed struct is then renamed by position.  ``s`` is kept as a variant to
+# tell a JSON string from other values; the rest arrive as text (a number's
+# own digits) and are converted exactly afterwards.
+_TRADE_KEYS = "s variant, t string, p string, q string, m string, T string, E string"
+_TRADE_NAMES = "s variant, id string, price string, qty string, maker string, trade_ms string, event_ms string"
+PAYLOAD_SCHEMA = f"struct<{_TRADE_KEYS}, data: struct<{_TRADE_KEYS}>>"
+_RENAMED = f"struct<{_TRADE_NAMES}, data: struct<{_TRADE_NAMES}>>"
+_FIELDS = ("s", "id", "price", "qty", "maker", "trade_ms", "event_ms")
+
+
+def trade_fields(parsed: Column) -> dict[str, Column]:
+    """The trade's fields from a parsed payload (``PAYLOAD_SCHEMA``): those of
+    the ``data`` member when that is an object (a combined-stream envelope),
+    else those of the root.
+
+    ``data`` parses to a non-null struct exactly when it is a JSON object,
+    because every declared field accepts any JSON value.
+    """
+    data = parsed.getField("data")
+    return {name: F.when(data.isNotNull(), data.getField(name)).otherwise(parsed.getField(name)) for name in _FIELDS}
 
 
 def stage_trades(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -61,26 +77,36 @@ def stage_trades(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
     quantity, maker flag, trade time and exchange event time.  A missing key,
     JSON null or an unconvertible value gives null, never an error.
     ``keep_payload`` carries the payload text along for tie-breaking.
+
+    The payload is parsed once per row into a column; every field is then
+    read from that column.
     """
-    parsed = raw.select(
-        "stream", "ingest_ts", "event_ts", "payload", trade_object(F.col("payload")).alias("_trade")
+    parsed = evaluate_once(
+        raw.select(
+            "stream",
+            "ingest_ts",
+            "event_ts",
+            "payload",
+            F.from_json(F.col("payload"), PAYLOAD_SCHEMA).cast(_RENAMED).alias("_parsed"),
+        )
     )
-    trade = F.col("_trade")
+    f = trade_fields(F.col("_parsed"))
+    symbol = F.when(F.schema_of_variant(f["s"]) == "STRING", F.try_variant_get(f["s"], "$", "string"))
     cols = [
         F.lower("stream").alias("stream"),
         "ingest_ts",
         "event_ts",
-        F.upper(json_string(trade, "$.s")).alias("symbol"),
-        F.try_variant_get(trade, "$.t", "bigint").alias("trade_id"),
-        F.try_variant_get(trade, "$.p", "decimal(38,9)").alias("price"),
-        F.try_variant_get(trade, "$.q", "decimal(38,9)").alias("qty"),
-        F.try_variant_get(trade, "$.m", "boolean").alias("is_buyer_maker"),
-        epoch_ms_to_ts(F.try_variant_get(trade, "$.T", "bigint")).alias("trade_ts"),
-        epoch_ms_to_ts(F.try_variant_get(trade, "$.E", "bigint")).alias("event_time_ws"),
+        F.upper(symbol).alias("symbol"),
+        f["id"].try_cast("bigint").alias("trade_id"),
+        f["price"].try_cast("decimal(38,9)").alias("price"),
+        f["qty"].try_cast("decimal(38,9)").alias("qty"),
+        f["maker"].try_cast("boolean").alias("is_buyer_maker"),
+        epoch_ms_to_ts(f["trade_ms"].try_cast("bigint")).alias("trade_ts"),
+        epoch_ms_to_ts(f["event_ms"].try_cast("bigint")).alias("event_time_ws"),
     ]
     if keep_payload:
         cols.append("payload")
-    return evaluate_once(parsed.select(*cols))
+    return parsed.select(*cols)
 
 
 def valid_trades(staged: DataFrame) -> DataFrame:
