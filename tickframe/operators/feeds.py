@@ -78,6 +78,23 @@ def event_time_field(subscription: Column, root: Column) -> Column:
     return expr
 
 
+def stream_key(root: Column) -> Column:
+    """'symbol@eventtype' of a parsed message: lower-cased ``data.s``, '@' and
+    ``data.e`` with its case kept; a missing part is the empty string."""
+    symbol = F.lower(F.coalesce(F.try_variant_get(root, "$.data.s", "string"), F.lit("")))
+    event_type = F.coalesce(F.try_variant_get(root, "$.data.e", "string"), F.lit(""))
+    return F.concat(symbol, F.lit("@"), event_type)
+
+
+def event_time(root: Column, subscription: Column, fallback: Column) -> Column:
+    """The feed's event time: epoch milliseconds from ``data.T`` (trades),
+    ``data.E`` (order book, tickers) or ``data.k.T`` (klines) when that field
+    is a JSON integer in range, else ``fallback``."""
+    field = event_time_field(subscription, root)
+    ms = F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
+    return F.coalesce(epoch_ms_to_ts(ms, 0, MAX_EPOCH_MS), fallback)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode every message once.
 
@@ -96,19 +113,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     data = json_member(r, "$.data")
     data_kind = F.when(is_object, _coarse(json_kind(data)))
     symbol_kind = _coarse(_kind_of_member(data_kind, json_member(r, "$.data.s")))
-    ts_field = event_time_field(F.col("subscription"), r)
-    ts_ms = F.when(F.schema_of_variant(ts_field) == "BIGINT", F.try_variant_get(ts_field, "$", "bigint"))
-    event_ts = epoch_ms_to_ts(ts_ms, 0, MAX_EPOCH_MS)
     symbol = F.lower(F.coalesce(F.try_variant_get(r, "$.data.s", "string"), F.lit("")))
-    event_type = F.coalesce(F.try_variant_get(r, "$.data.e", "string"), F.lit(""))
     decoded = parsed.select(
         *messages.columns,
         is_object.alias("is_object"),
         data_kind.alias("data_kind"),
         symbol_kind.alias("symbol_kind"),
         symbol.alias("symbol"),
-        event_type.alias("event_type"),
-        event_ts.alias("_feed_ts"),
+        stream_key(r).alias("stream_key"),
+        event_time(r, F.col("subscription"), F.lit(None).cast("timestamp")).alias("_feed_ts"),
     )
     decoded = evaluate_once(decoded)
     reason = (
@@ -118,7 +131,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         decoded.withColumn("reason", reason)
-        .withColumn("stream_key", F.concat(F.col("symbol"), F.lit("@"), F.col("event_type")))
         .withColumn("used_fallback", F.col("_feed_ts").isNull())
         .withColumn("event_ts", F.coalesce(F.col("_feed_ts"), F.col("received_ts")))
         .drop("_feed_ts")
@@ -137,6 +149,11 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
+def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted messages, rejected messages with their reason)."""
+    return accepted(decoded), rejected_messages(decoded)
+
+
 def to_raw(decoded: DataFrame, raw_table: str) -> DataFrame:
     """Raw rows of one feed: stream key, event time, load time and the message
     text exactly as received.  Candles and tickers name the key column ``s``."""

@@ -52,3 +52,12 @@ def check_candle_lookback(width: str, lookback_seconds: int) -> None:
     seconds = RESOLUTIONS[width].seconds
     if lookback_seconds % seconds:
         raise ValueError(f"lookback of {lookback_seconds}s is not a whole number of {width} buckets")
+
+
+def since_high_water(
+    src: DataFrame, target: DataFrame | None, src_ts: str, target_ts: str, lookback_seconds: int
+) -> DataFrame:
+    """Source rows at or after the target's latest ``target_ts`` minus the
+    lookback; every source row when the target is missing or empty."""
+    mark = latest_micros(target, target_ts) if target is not None else None
+    return since(src, src_ts, cutoff_from(mark, lookback_seconds))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``column_name`` and its ``null_count`` (zero included)."""
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
     return wide.selectExpr(f"stack({len(columns)}, {stacked}) as (column_name, null_count)")
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values on more than one row, with ``n_rows``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
 
@@ -40,7 +40,7 @@ def check_results(df: DataFrame, checks: TableChecks) -> DataFrame:
     parts = []
     if checks.not_null:
         parts.append(
-            null_counts(df, checks.not_null).select(
+            check_not_null(df, checks.not_null).select(
                 F.lit(checks.model).alias("model"),
                 F.lit("not_null").alias("check"),
                 F.col("column_name").alias("columns"),
@@ -48,7 +48,7 @@ def check_results(df: DataFrame, checks: TableChecks) -> DataFrame:
             )
         )
     if checks.unique:
-        dup = duplicate_keys(df, checks.unique).agg(F.count(F.lit(1)).alias("failures"))
+        dup = check_unique(df, checks.unique).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(
             dup.select(
                 F.lit(checks.model).alias("model"),

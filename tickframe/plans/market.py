@@ -220,29 +220,52 @@ def rebuild_days(spark: SparkSession, raw: DataFrame, tables: MarketTables, days
         clear_partition(spark, tables.trades, TRADES_LAYOUT, {"event_date": day, "event_hour": hour})
 
 
-def refresh_candles(spark: SparkSession, tables: MarketTables, lookbacks: dict[str, int] | None = None) -> None:
-    """Refresh the minute candles from the clean trades, then each rollup from
-    the refreshed minute table, each within its own lookback."""
-    lookbacks = lookbacks or {w: RESOLUTIONS[w].lookback_seconds for w in WIDTHS}
-    for width in WIDTHS:
-        check_candle_lookback(width, lookbacks[width])
+def _candle_cutoff(spark: SparkSession, tables: MarketTables, width: str, lookback_seconds: int) -> int | None:
+    check_candle_lookback(width, lookback_seconds)
+    path = tables.candles(width)
+    exists = table_exists(spark, path, CANDLES_LAYOUT)
+    mark = latest_micros_in(spark, path, CANDLES_LAYOUT, "bucket_ts") if exists else None
+    return cutoff_from(mark, lookback_seconds)
+
+
+def _merge_candles(spark: SparkSession, tables: MarketTables, width: str, updates: DataFrame, first_run: bool) -> None:
+    path = tables.candles(width)
+    if first_run:
+        write_table(updates, path, CANDLES_LAYOUT)
+    else:
+        upsert_table(spark, path, updates, CANDLE_KEY, CANDLES_LAYOUT, keys_fix_partition=True)
+
+
+def refresh_ohlcv(spark: SparkSession, tables: MarketTables, lookback_seconds: int | None = None) -> None:
+    """Recompute one-minute candles from clean trades at or after the minute
+    table's latest bucket minus the lookback (20 minutes by default) and merge
+    them by (symbol, bucket_ts).  A missing or empty table is a first run."""
+    lookback = RESOLUTIONS["1m"].lookback_seconds if lookback_seconds is None else lookback_seconds
+    cutoff = _candle_cutoff(spark, tables, "1m", lookback)
     trades = read_table_at(spark, tables.trades, TRADES_LAYOUT, with_partitions=True)
+    recent = since_in_table(trades, TRADES_LAYOUT, "event_ts", cutoff)
+    _merge_candles(spark, tables, "1m", ohlcv(recent.select(*CLEAN_COLUMNS), "1m"), cutoff is None)
+
+
+def refresh_rollup(spark: SparkSession, tables: MarketTables, width: str, lookback_seconds: int | None = None) -> None:
+    """Recompute ``width`` candles from the (refreshed) minute table at or
+    after the wider table's latest bucket minus its lookback and merge them."""
+    lookback = RESOLUTIONS[width].lookback_seconds if lookback_seconds is None else lookback_seconds
+    cutoff = _candle_cutoff(spark, tables, width, lookback)
+    minutes = read_table_at(spark, tables.candles("1m"), CANDLES_LAYOUT, with_partitions=True)
+    recent = since_in_table(minutes, CANDLES_LAYOUT, "bucket_ts", cutoff)
+    _merge_candles(spark, tables, width, rollup_ohlcv(recent.select(*CANDLE_COLUMNS), width), cutoff is None)
+
+
+def refresh_candles(spark: SparkSession, tables: MarketTables, lookbacks: dict[str, int] | None = None) -> None:
+    """Refresh the minute candles, then every rollup from the refreshed minute
+    table, each within its own lookback."""
+    lookbacks = lookbacks or {}
     for width in WIDTHS:
-        path = tables.candles(width)
-        exists = table_exists(spark, path, CANDLES_LAYOUT)
-        mark = latest_micros_in(spark, path, CANDLES_LAYOUT, "bucket_ts") if exists else None
-        cutoff = cutoff_from(mark, lookbacks[width])
-        if width == "1m":
-            recent = since_in_table(trades, TRADES_LAYOUT, "event_ts", cutoff)
-            updates = ohlcv(recent.select(*CLEAN_COLUMNS), "1m")
-        else:
-            minutes = read_table_at(spark, tables.candles("1m"), CANDLES_LAYOUT, with_partitions=True)
-            recent = since_in_table(minutes, CANDLES_LAYOUT, "bucket_ts", cutoff)
-            updates = rollup_ohlcv(recent.select(*CANDLE_COLUMNS), width)
-        if mark is None:
-            write_table(updates, path, CANDLES_LAYOUT)
-        else:
-            upsert_table(spark, path, updates, CANDLE_KEY, CANDLES_LAYOUT, keys_fix_partition=True)
+        check_candle_lookback(width, lookbacks.get(width, RESOLUTIONS[width].lookback_seconds))
+    refresh_ohlcv(spark, tables, lookbacks.get("1m"))
+    for width in ROLLUP_WIDTHS:
+        refresh_rollup(spark, tables, width, lookbacks.get(width))
 
 
 def incremental_run(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> DataFrame:
@@ -362,8 +385,8 @@ def candle_series_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts per declared column of the raw and staged trade layers."""
     raw = _raw(spark, tables_dir)
-    raw_nulls = quality.null_counts(raw, RAW_CHECKS.not_null).select(F.lit("raw").alias("layer"), "*")
-    staged = quality.null_counts(stage_trades(raw), STAGING_CHECKS.not_null).select(F.lit("staging").alias("layer"), "*")
+    raw_nulls = quality.check_not_null(raw, RAW_CHECKS.not_null).select(F.lit("raw").alias("layer"), "*")
+    staged = quality.check_not_null(stage_trades(raw), STAGING_CHECKS.not_null).select(F.lit("staging").alias("layer"), "*")
     return raw_nulls.unionByName(staged)
 
 
