@@ -5,7 +5,6 @@ from tickframe.functions.json import (
     is_json_object,
     json_kind,
     json_member,
-    json_string,
     json_text_is_object,
     parse_json_text,
 )
@@ -24,7 +23,6 @@ __all__ = [
     "floor_ts",
     "json_kind",
     "json_member",
-    "json_string",
     "json_text_is_object",
     "parse_json_text",
     "text_to_money",

@@ -52,12 +52,6 @@ def json_text_is_object(value: Column) -> Column:
     return F.coalesce(is_json_object(value), F.lit(False))
 
 
-def json_string(value: Column, path: str) -> Column:
-    """The member at ``path`` when it is a JSON string, else null."""
-    member = json_member(value, path)
-    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
-
-
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Return ``df`` with every column computed exactly once per row.
 

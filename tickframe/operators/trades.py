@@ -160,8 +160,12 @@ def with_time_buckets(df: DataFrame, ts: str = "event_ts") -> DataFrame:
     )
 
 
+def clean_from_valid(valid: DataFrame) -> DataFrame:
+    """Clean trades from validated typed rows that still carry their payload:
+    the latest copy of each trade, with its time buckets."""
+    return with_time_buckets(dedupe_latest(valid)).select(*CLEAN_COLUMNS)
+
+
 def clean_trades(raw: DataFrame) -> DataFrame:
     """The clean trade table: stage, validate, keep the latest valid copy, bucket."""
-    staged = stage_trades(raw, keep_payload=True)
-    latest = dedupe_latest(valid_trades(staged))
-    return with_time_buckets(latest).select(*CLEAN_COLUMNS)
+    return clean_from_valid(valid_trades(stage_trades(raw, keep_payload=True)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.operators import feeds as feed_ops
 from tickframe.operators import symbols as ops
