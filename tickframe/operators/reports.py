@@ -201,10 +201,20 @@ def ingest_rate_by_minute(raw: DataFrame, late_seconds: int = TRADE_LOOKBACK_SEC
     )
 
 
+def text_digest(text: str):
+    """Grouping key standing for a text: its length and SHA-256 digest.
+
+    Grouping by the digest moves 40 bytes per row through the shuffle
+    instead of the whole message; two different texts of equal length share
+    a key only on a SHA-256 collision.  A null text keeps a null key.
+    """
+    return F.when(F.col(text).isNotNull(), F.struct(F.octet_length(text).alias("n"), F.sha2(F.col(text), 256).alias("h")))
+
+
 def raw_feed_redeliveries(raw: DataFrame) -> DataFrame:
     """Per feed: rows, distinct payload texts, payloads stored more than once
     and the extra rows they make."""
-    per_payload = raw.groupBy("feed", "payload").agg(F.count(F.lit(1)).alias("_n"))
+    per_payload = raw.groupBy("feed", text_digest("payload").alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_payload.groupBy("feed")
         .agg(
@@ -219,11 +229,11 @@ def raw_feed_redeliveries(raw: DataFrame) -> DataFrame:
 def message_redeliveries(messages: DataFrame) -> DataFrame:
     """Broker message ids delivered more than once, with attempts and times.
 
-    Deliveries are first combined per (message_id, text), which collapses
-    identical copies on each executor, then per message id; both steps are
-    hash aggregations with fixed-width buffers.
+    Deliveries are first combined per (message_id, text digest), which
+    collapses identical copies on each executor, then per message id; both
+    steps are hash aggregations with fixed-width buffers.
     """
-    per_text = messages.groupBy("message_id", "data").agg(
+    per_text = messages.groupBy("message_id", text_digest("data").alias("_d")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("attempt").alias("_attempt"),
         F.min("received_ts").alias("_first"),
