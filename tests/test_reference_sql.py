@@ -26,6 +26,7 @@ CASES = [
     (market.market_full_refresh, "market_table_counts"),
     (market.candle_series_dense, "candle_series_density"),
     (market.null_checks, "trade_layer_null_counts"),
+    (market.run_quality_checks, "declared_check_results"),
     (market.staged_duplicate_keys, "staged_duplicate_keys"),
     (market.trade_id_gap_report, "trade_id_gaps"),
     (market.late_trades_report, "late_trades"),
