@@ -100,9 +100,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Adds ``is_object``, ``data_kind`` ('object', 'missing', 'null', 'other';
     null unless the text is an object), ``symbol_kind`` (same kinds for
-    ``data.s``), the lower-cased ``symbol``, the event type ``event_type``,
-    the stream key, the feed's event time with its fallback flag, and the
-    reject ``reason`` (null for accepted messages).
+    ``data.s``), the lower-cased ``symbol``, the stream key, the feed's
+    event time with its fallback flag, and the reject ``reason`` (null for
+    accepted messages).
     """
     root = parse_json_text(F.col("data"))
     parsed = messages.withColumn("_root", root)
