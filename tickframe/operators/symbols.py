@@ -98,30 +98,41 @@ def governing_snapshot(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     are left out.
 
     Each closed snapshot span is cut into the UTC hours it covers (one small
-    row per hour of the snapshots' time range), so a trade is joined on its
-    hour and compared with the few spans of that hour only; trades at or
-    after the latest snapshot take its id.  The hour table is broadcast after
-    a size check.
+    row per hour of the snapshots' time range, broadcast after a size check),
+    so a trade is joined on its hour and compared with the few spans of that
+    hour only.  Trades at or after the most recent snapshot take its id,
+    which is read once as a single value.  The trades are scanned once and
+    never multiplied: spans do not overlap.
     """
     seq = snapshot_sequence(snapshots)
     # Of snapshots taken at the same instant only the greatest id governs.
     seq = seq.filter(F.col("next_taken_ts").isNull() | (F.col("next_taken_ts") > F.col("taken_ts")))
+    latest = seq.filter(F.col("next_taken_ts").isNull()).select(F.unix_micros("taken_ts"), "snapshot_id").first()
+    if latest is None:
+        # No snapshot at all: no trade has a governing snapshot.
+        return trades.filter(F.lit(False)).withColumn("snapshot_id", F.lit(None).cast("bigint"))
+    latest_from, latest_id = latest
     hour = F.expr("INTERVAL 1 HOUR")
     last_micro = F.timestamp_micros(F.unix_micros("next_taken_ts") - 1)
     spans = seq.filter(F.col("next_taken_ts").isNotNull()).select(
-        "snapshot_id",
-        "taken_ts",
-        "next_taken_ts",
+        F.col("snapshot_id").alias("_span_id"),
+        F.col("taken_ts").alias("_from"),
+        F.col("next_taken_ts").alias("_to"),
         F.explode(F.sequence(floor_ts(F.col("taken_ts"), 3600), floor_ts(last_micro, 3600), hour)).alias("_hour"),
     )
     timed = trades.filter(F.col("event_ts").isNotNull()).withColumn("_hour", floor_ts(F.col("event_ts"), 3600))
-    within = timed.join(bounded_broadcast(spans), "_hour").filter(
-        (F.col("event_ts") >= F.col("taken_ts")) & (F.col("event_ts") < F.col("next_taken_ts"))
+    spans = bounded_broadcast(spans)
+    cond = (
+        (timed["_hour"] == spans["_hour"])
+        & (timed["event_ts"] >= spans["_from"])
+        & (timed["event_ts"] < spans["_to"])
+    )
+    joined = timed.join(spans, cond, "left")
+    after_latest = F.col("event_ts") >= F.timestamp_micros(F.lit(latest_from))
+    snapshot_id = F.coalesce(F.col("_span_id"), F.when(after_latest, F.lit(latest_id)))
+    return joined.withColumn("snapshot_id", snapshot_id.cast("bigint")).filter(F.col("snapshot_id").isNotNull()).select(
+        *trades.columns, "snapshot_id"
     )
-    latest = F.broadcast(seq.filter(F.col("next_taken_ts").isNull()).select("snapshot_id", "taken_ts"))
-    after = timed.join(latest, timed["event_ts"] >= latest["taken_ts"])
-    cols = [*[c for c in trades.columns], "snapshot_id"]
-    return within.select(*cols).unionByName(after.select(*cols))
 
 
 def only_active_trades(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
