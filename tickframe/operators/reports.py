@@ -74,34 +74,35 @@ def late_trades(trades: DataFrame, lookback_seconds: int = TRADE_LOOKBACK_SECOND
 
 
 def redelivery_summary(staged: DataFrame) -> DataFrame:
-    """Per symbol: raw rows, invalid rows, clean trades, repeated and corrected ids."""
+    """Per symbol: raw rows, invalid rows, clean trades, repeated and corrected ids.
+
+    One pass: rows are first combined per (symbol, trade_id) (partial
+    aggregation collapses repeated deliveries on each executor), then per
+    symbol.  A row is valid when it has a symbol, id, price and quantity and
+    both are above zero.
+    """
     zero = F.lit(0).cast(PRICE)
     valid = (
         F.col("trade_id").isNotNull()
         & F.col("symbol").isNotNull()
         & F.coalesce((F.col("price") > zero) & (F.col("qty") > zero), F.lit(False))
     )
-    flagged = staged.select("symbol", "trade_id", "price", valid.alias("_valid"))
-    rows = flagged.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("_valid")).alias("invalid_rows")
-    )
     per_key = (
-        flagged.filter("_valid")
+        staged.select("symbol", "trade_id", "price", valid.alias("_valid"))
         .groupBy("symbol", "trade_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("price").alias("_prices"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("_valid")).alias("_valid_rows"),
+            F.count_distinct(F.when(F.col("_valid"), F.col("price"))).alias("_prices"),
+        )
     )
-    keys = per_key.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("clean_trades"),
-        F.count_if(F.col("_n") > 1).alias("repeated_keys"),
+    return per_key.groupBy("symbol").agg(
+        F.sum("_rows").alias("raw_rows"),
+        (F.sum("_rows") - F.sum("_valid_rows")).alias("invalid_rows"),
+        F.count_if(F.col("_valid_rows") > 0).alias("clean_trades"),
+        F.count_if(F.col("_valid_rows") > 1).alias("repeated_keys"),
         F.count_if(F.col("_prices") > 1).alias("corrected_keys"),
     )
-    out = rows.join(keys, rows["symbol"].eqNullSafe(keys["symbol"]), "left").select(
-        rows["symbol"],
-        "raw_rows",
-        "invalid_rows",
-        *[F.coalesce(keys[c], F.lit(0)).cast("bigint").alias(c) for c in ("clean_trades", "repeated_keys", "corrected_keys")],
-    )
-    return out
 
 
 def final_klines(raw_candles: DataFrame) -> DataFrame:
