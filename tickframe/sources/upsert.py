@@ -67,12 +67,17 @@ def upsert_table(
     if not table_exists(spark, path, layout):
         write_table(updates, path, layout)
         return
-    # Updates are read several times below; materialise them once so the
-    # work that produced them is not repeated and a lost executor cannot
-    # force a recompute from raw data.
-    staged = new_work_dir(spark, "merge-updates")
-    updates.select(*layout.columns).write.parquet(staged)
-    upd = with_partition_columns(spark.read.schema(layout.schema).parquet(staged), layout)
+    if keys_fix_partition:
+        # Candle updates come from tables already written (trades or minute
+        # candles), so reading them twice is cheaper than staging them.
+        upd = with_partition_columns(updates.select(*layout.columns), layout)
+    else:
+        # Trade updates come from decoding raw rows and are read several times
+        # below; materialise them once so that work is not repeated and a lost
+        # executor cannot force a recompute from raw data.
+        staged = new_work_dir(spark, "merge-updates")
+        updates.select(*layout.columns).write.parquet(staged)
+        upd = with_partition_columns(spark.read.schema(layout.schema).parquet(staged), layout)
 
     target = read_table_at(spark, path, layout, with_partitions=True)
     touched = _partition_values(upd, layout)
