@@ -26,6 +26,8 @@ CASES = [
     ("candles-sub", '{"data":{"s":"BBB","e":"kline","E":1,"k":5}}'),
     ("orderbook-sub", '{"data":{"s":"CCC","e":"depthUpdate","E":1764763205000,"T":1}}'),
     ("tickers-sub", '{"data":{"s":"DDD","e":null,"E":1764763205000}}'),
+    ("trades-sub", '{"stream":"x@trade","data":"AAA"}'),
+    ("trades-sub", '{"data":[1,2]}'),
 ]
 RECEIVED = at("2025-12-03 12:30:00").replace(tzinfo=None)
 EVENT = at("2025-12-03 12:00:05").replace(tzinfo=None)
@@ -46,6 +48,7 @@ def test_accept_fallback_and_reject(spark):
     assert keys[16][3] is True
     assert keys[17][2] == EVENT
     assert keys[18][1] == "ddd@"
+    assert keys[19][0] == "bad_data" and keys[20][0] == "bad_data"
 
 
 def test_envelope_kinds(spark):
@@ -64,7 +67,7 @@ def test_raw_rows_keep_text_and_key_column_names(spark):
     assert to_raw(decoded, "raw_candles").columns[0] == "s"
     texts = {r.payload for r in trades.collect()}
     assert CASES[0][1] in texts and "{}" in texts
-    assert trades.count() + rejected_messages(decoded).filter("subscription = 'trades-sub'").count() == 14
+    assert trades.count() + rejected_messages(decoded).filter("subscription = 'trades-sub'").count() == 16
 
 
 def test_routing_ignores_the_text(spark):

@@ -64,8 +64,9 @@ def _kind_of_member(parent_kind: Column, member: Column) -> Column:
     )
 
 
-def _coarse(kind: Column) -> Column:
-    return F.when(kind.isin("object", "missing", "null", "string"), kind).when(kind.isNotNull(), F.lit("other"))
+def _coarse(kind: Column, kept: tuple[str, ...]) -> Column:
+    """``kind`` when it is one of ``kept``, 'other' for any other kind."""
+    return F.when(kind.isin(*kept), kind).when(kind.isNotNull(), F.lit("other"))
 
 
 def event_time_field(subscription: Column, root: Column) -> Column:
@@ -111,8 +112,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # would accept trailing text after the object.
     is_object = json_text_is_object(r) & F.coalesce(F.rtrim(F.col("data")).endswith("}"), F.lit(False))
     data = json_member(r, "$.data")
-    data_kind = F.when(is_object, _coarse(json_kind(data)))
-    symbol_kind = _coarse(_kind_of_member(data_kind, json_member(r, "$.data.s")))
+    data_kind = F.when(is_object, _coarse(json_kind(data), ("object", "missing", "null")))
+    symbol_kind = _coarse(_kind_of_member(data_kind, json_member(r, "$.data.s")), ("string", "missing", "null"))
     symbol = F.lower(F.coalesce(F.try_variant_get(r, "$.data.s", "string"), F.lit("")))
     decoded = parsed.select(
         *messages.columns,
