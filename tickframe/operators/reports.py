@@ -196,7 +196,8 @@ def feed_freshness(raw: DataFrame) -> DataFrame:
 
 def ingest_rate_by_minute(raw: DataFrame, late_seconds: int = TRADE_LOOKBACK_SECONDS) -> DataFrame:
     """Rows loaded per feed per minute of load time, and how many were late."""
-    late = F.coalesce(millis_between(F.col("ingest_ts"), F.col("event_ts")) > late_seconds * 1000, F.lit(False))
+    delay_us = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
+    late = F.coalesce(delay_us > F.lit(late_seconds * 1_000_000), F.lit(False))
     return raw.groupBy("feed", floor_ts(F.col("ingest_ts"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
     )
