@@ -5,15 +5,15 @@ few of each set, whatever global order of n-grams is used. The join therefore
 
 1. sorts each set rare-first and pairs documents that share such a leading
    n-gram (frequent lines and passages come last and pair nobody),
-2. keeps the pairs that also share a leading n-gram under further, unrelated
-   orders,
+2. keeps the pairs that also share enough of their first n-grams under two
+   further orders, by rising and by falling hash,
 3. compares the whole sets of what is left.
 
-Exact copies are folded into one representative beforehand. Groups of near
-copies are first linked through their smallest member; only pairs that this
-leaves in different groups are then compared one by one, so a group of many
-copies costs its size and not the square of it, and no link between groups
-is missed.
+Exact copies are folded into one representative beforehand. Near copies are
+first compared with a few hubs for each leading n-gram, in rounds with other
+hubs; only pairs that this leaves in different groups are then compared one by
+one. So a group of many copies costs its size and not the square of it, and no
+link between groups is missed.
 """
 
 from __future__ import annotations
@@ -31,8 +31,11 @@ from tickframe.llm.text_arrays import LOWER, SpanHasher, mix, text_chunks, word_
 
 #: The share of hash values whose n-grams are counted over the corpus to order them rare-first.
 COUNTED_SHARE = 0.2
-#: Seeds of the further orders that a pair must pass.
-ORDER_SEEDS = (0x51ED270B, 0x2545F491)
+#: Rounds in which documents are compared with hubs before all pairs that are still apart.
+HUB_ROUNDS = 2
+HUBS = 64
+#: Bits of the map of each set that travels with a pair.
+MAP_BITS = 1024
 
 
 def leading(n: int, percent: int) -> int:
@@ -123,19 +126,36 @@ def _leading_postings(unique: DataFrame, percent: int) -> DataFrame:
 
 
 def _compared_sets(docs: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
-    """Whole sets, and the leading n-grams under the further orders, of the documents to compare."""
+    """Whole sets of the documents to compare, and their first n-grams under the further orders.
+
+    Of the first m n-grams of a set, a similar one lacks less than ``leading``;
+    ``need_low`` and ``need_high`` say how many that leaves. Shortened hashes do
+    for this. ``map`` has one bit for each hash modulo its length: of these too a
+    similar set lacks at most ``spare``, one less than ``leading``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = (np.uint64(int(x * 2**64)) for x in (COUNTED_SHARE, 1 - COUNTED_SHARE))
         for batch in batches:
             for rows, data, at in text_chunks(batch):
                 sets = list(shingle_sets(data, at, words))
                 columns = [batch.column("doc_id")[rows], _lists(sets)]
-                for seed in ORDER_SEEDS:
-                    ranks = [np.sort(mix(s ^ np.uint64(seed)))[: leading(len(s), percent)] for s in sets]
-                    columns.append(_lists(ranks))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "lead_1", "lead_2"])
-
-    schema = "doc_id long, grams array<long>, lead_1 array<long>, lead_2 array<long>"
+                for part in ([s[: np.searchsorted(s, low)] for s in sets], [s[np.searchsorted(s, high) :] for s in sets]):
+                    short = [np.unique((x >> np.uint64(16)).astype(np.uint32)) for x in part]
+                    ends = np.cumsum([0, *map(len, short)]).astype(np.int32)
+                    flat = np.concatenate([np.zeros(0, np.uint32), *short]).view(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+                    columns.append(pa.array([len(x) - leading(len(s), percent) + 1 for x, s in zip(short, sets, strict=True)], pa.int32()))
+                bits = np.zeros((len(sets), MAP_BITS), bool)
+                bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets) % np.uint64(MAP_BITS)] = True
+                columns.append(_lists(list(np.packbits(bits, axis=1).view(np.uint64))))
+                columns.append(pa.array([leading(len(s), percent) - 1 for s in sets], pa.int32()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "low", "need_low", "high", "need_high", "map", "spare"])
+
+    schema = (
+        "doc_id long, grams array<long>, low array<int>, need_low int, high array<int>, need_high int,"
+        " map array<long>, spare int"
+    )
     return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -145,13 +165,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def side(name: str, *columns: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
-    orders = ("lead_1", "lead_2")
-    met = pairs.join(side("a", *orders), "a").join(side("b", *orders), "b")
-    for c in orders:
-        met = met.where(F.arrays_overlap(f"a_{c}", f"b_{c}"))
+    met = pairs.join(side("a", "map", "spare"), "a").join(side("b", "map", "spare"), "b")
+    for one, other in ("ab", "ba"):
+        missing = F.zip_with(f"{one}_map", f"{other}_map", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        met = met.where(F.aggregate(missing, F.lit(0), lambda n, x: n + x) <= F.col(f"{one}_spare"))
+    orders = ("low", "need_low", "high", "need_high")
+    whole = met.select("a", "b").join(side("a", "grams", *orders), "a").join(side("b", "grams", *orders), "b")
+    for c in ("low", "high"):
+        whole = whole.where(F.size(F.array_intersect(f"a_{c}", f"b_{c}")) >= F.greatest(f"a_need_{c}", f"b_need_{c}"))
     both = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - both
-    whole = met.select("a", "b").join(side("a", "grams"), "a").join(side("b", "grams"), "b")
     return whole.where(100 * both >= percent * union).select("a", "b")
 
 
@@ -177,32 +200,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     postings = stored(_leading_postings(unique, percent), "postings")
     close = F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-
-    # Every document against the smallest one that shares a leading n-gram.
-    hub = postings.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
-    met = postings.join(hub, "token").select(
-        F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("a_n"), F.col("doc_id").alias("b"), F.col("n").alias("b_n")
-    )
-    tried = stored(met.where("a < b").where(close).select("a", "b").distinct(), "pairs")
-    ids = postings.select("doc_id").distinct()
-    sets = stored(_compared_sets(docs, ids, words, percent), "sets")
-    links = stored(_similar(tried, sets, percent), "links")
-    group = components(links, "a", "b")
-
-    # Then the pairs that are still in different groups.
-    placed = postings.join(group, postings.doc_id == group.id, "left").select(
-        "token", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("c")
-    )
-    mixed = placed.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("token")
-    placed = stored(placed.join(mixed, "token", "left_semi"), "placed")
-    sides = [placed.select("token", *(F.col(x).alias(f"{s}_{x}") for x in ("doc_id", "n", "c"))) for s in "ab"]
-    apart = (
-        sides[0].join(sides[1], "token").where("a_doc_id < b_doc_id and a_c <> b_c").where(close)
-        .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = stored(_similar(apart, sets, percent), "links")
-    group = components(links.unionByName(more), "a", "b")
+    sets = stored(_compared_sets(docs, postings.select("doc_id").distinct(), words, percent), "sets")
+    links = group = None
+    for turn in range(HUB_ROUNDS + 1):
+        placed = postings.withColumn("c", F.col("doc_id"))
+        if group is not None:
+            placed = postings.join(group, postings.doc_id == group.id, "left").select(
+                "token", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("c")
+            )
+        mixed = placed.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
+        placed = stored(placed.join(mixed.select("token"), "token", "left_semi"), "placed")
+        hubs = placed  # in the last round: all pairs that are still in different groups
+        if turn < HUB_ROUNDS:
+            order = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+            hubs = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+        a = hubs.select("token", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("c").alias("a_c"))
+        b = placed.select("token", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("c").alias("b_c"))
+        apart = a.join(b, "token").where("a_c <> b_c").where(close)
+        if turn == HUB_ROUNDS:
+            apart = apart.where("a < b")
+        pairs = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = stored(_similar(pairs, sets, percent), "links")
+        links = found if links is None else links.unionByName(found)
+        group = components(links, "a", "b")
 
     kept = unique.select("doc_id").join(group, F.col("doc_id") == F.col("id"), "left")
     first = profiles.where("n_shingles > 0").groupBy(signature).agg(F.min("doc_id").alias("first"))
