@@ -51,9 +51,9 @@ def _dealt_by_prefix(fragments: DataFrame) -> DataFrame:
     group = F.col("prefix")
     for words in reversed(PREFIX_WORDS[:-1]):
         short = F.substring("prefix", 1, 8 * words)
-        # There are fewer such prefixes than suffixes by the size of a group.
+        # A bounded list: there are at most as many as groups of that size fit into all suffixes.
         large = fragments.groupBy(short.alias(f"large_{words}")).count().where(F.col("count") > GROUP_SUFFIXES).drop("count")
-        fragments = fragments.join(large, short == F.col(f"large_{words}"), "left")
+        fragments = fragments.join(F.broadcast(large), short == F.col(f"large_{words}"), "left")
         group = F.when(F.col(f"large_{words}").isNull(), short).otherwise(group)
     columns = [c.split()[0] for c in FRAGMENT.split(", ")]
     return fragments.select(*columns, group.alias("group")).repartition("group").select(columns)
