@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from collections import Counter
 
 
 def _norm(value):
@@ -25,6 +26,7 @@ def canonical(rows) -> list:
 def assert_same_rows(spark_rows, duck_rows) -> None:
     got, want = canonical(spark_rows), canonical(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
-    only_got = set(got) - set(want)
-    only_want = set(want) - set(got)
+    # Repeated rows count as often as they occur.
+    only_got = Counter(got) - Counter(want)
+    only_want = Counter(want) - Counter(got)
     assert not only_got and not only_want, f"differ: {list(only_got)[:3]} vs {list(only_want)[:3]}"

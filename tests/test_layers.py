@@ -21,6 +21,10 @@ def test_layers_are_published_in_their_namespaces(spark, tables_dir):
         *[("gold", f"ohlcv_{w}") for w in WIDTHS],
     }
     assert listed[("staging", "staged_trades")].kind == "view"
+    # Each published table holds what its files hold.
+    trades = clean_trades(read_table(spark, tables_dir, "raw_trades"))
+    assert listed[("silver", "trades")].n_rows == trades.count() > 0
+    assert listed[("gold", "ohlcv_1m")].n_rows == ohlcv(trades, "1m").count() > 0
     namespaces = {r.namespace for r in spark.sql("SHOW NAMESPACES").collect()}
     assert {"bronze", "staging", "silver", "gold"} <= namespaces
     raw = read_table(spark, tables_dir, "raw_trades")

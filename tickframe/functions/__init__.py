@@ -6,6 +6,7 @@ from tickframe.functions.json import (
     json_kind,
     json_member,
     json_text_is_object,
+    parse_complete_json,
     parse_json_text,
 )
 from tickframe.functions.numbers import text_to_money
@@ -24,6 +25,7 @@ __all__ = [
     "json_kind",
     "json_member",
     "json_text_is_object",
+    "parse_complete_json",
     "parse_json_text",
     "text_to_money",
     "unix_day_date",

@@ -18,6 +18,20 @@ def parse_json_text(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+_END_MARK = "end of text 7f3a"
+
+
+def parse_complete_json(text: Column) -> Column:
+    """Parsed JSON value of a text that is one complete JSON value and nothing more.
+
+    The parser alone ignores what follows a value.  Placed in an array before
+    a mark, the text is complete exactly when the mark comes second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get(pair, F.lit("$[1]"), "string") == F.lit(_END_MARK)
+    return F.when(whole, F.try_variant_get(pair, F.lit("$[0]"), "variant"))
+
+
 def json_member(value: Column, path: str) -> Column:
     """The member at ``path`` (e.g. ``$.data.s``) as a variant; null if missing."""
     return F.try_variant_get(value, F.lit(path), "variant")

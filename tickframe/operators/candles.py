@@ -124,3 +124,12 @@ def series_density(candles: DataFrame) -> DataFrame:
             ).cast("bigint"),
         )
     )
+
+
+def vwap(trades: DataFrame) -> DataFrame:
+    """Volume and volume-weighted average price per symbol and minute, one row for each minute candle."""
+    turnover = F.col("price").cast("double") * F.col("qty").cast("double")
+    sums = trades.groupBy("symbol", F.col("minute_bucket").alias("bucket_ts")).agg(
+        F.sum("qty").cast("decimal(38,9)").alias("volume"), F.sum(turnover).alias("_turnover")
+    )
+    return sums.select("symbol", "bucket_ts", "volume", (F.col("_turnover") / F.col("volume").cast("double")).alias("vwap"))

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.json import evaluate_once, json_kind, json_member, json_text_is_object, parse_json_text
+from tickframe.functions.json import evaluate_once, json_kind, json_member, json_text_is_object, parse_complete_json
 from tickframe.functions.times import MAX_EPOCH_MS, epoch_ms_to_ts
-from tickframe.operators.joins import bounded_broadcast
 
 # Subscription -> feed, broker topic, raw table, stream-key column of that
 # table, and the payload path holding the event time in epoch milliseconds.
@@ -105,12 +104,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     event time with its fallback flag, and the reject ``reason`` (null for
     accepted messages).
     """
-    root = parse_json_text(F.col("data"))
+    root = parse_complete_json(F.col("data"))
     parsed = messages.withColumn("_root", root)
     r = F.col("_root")
-    # A complete object text ends with its closing brace; the parser alone
-    # would accept trailing text after the object.
-    is_object = json_text_is_object(r) & F.coalesce(F.rtrim(F.col("data")).endswith("}"), F.lit(False))
+    is_object = json_text_is_object(r)
     data = json_member(r, "$.data")
     data_kind = F.when(is_object, _coarse(json_kind(data), ("object", "missing", "null")))
     symbol_kind = _coarse(_kind_of_member(data_kind, json_member(r, "$.data.s")), ("string", "missing", "null"))
@@ -170,9 +167,9 @@ def to_raw(decoded: DataFrame, raw_table: str) -> DataFrame:
 def only_active(decoded: DataFrame, active_symbols: DataFrame) -> DataFrame:
     """Messages whose ``data.s`` is a string naming a trading symbol.
 
-    The symbol list is one exchange listing; after a size check it is
-    broadcast, so the message log is never shuffled.
+    The symbol list is one exchange listing, small enough for the planner to
+    broadcast, so the message log is not shuffled.
     """
     keyed = decoded.filter((F.col("data_kind") == "object") & (F.col("symbol_kind") == "string"))
-    symbols = bounded_broadcast(active_symbols.select(F.col("symbol").alias("_active")).distinct())
+    symbols = active_symbols.select(F.col("symbol").alias("_active")).distinct()
     return keyed.join(symbols, keyed["symbol"] == symbols["_active"], "left_semi")

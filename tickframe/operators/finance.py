@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import text_to_money
-from tickframe.operators.joins import bounded_broadcast
 
 MONEY = "decimal(38,2)"
 
@@ -66,7 +65,7 @@ def sales_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The product catalog is a dimension; it is broadcast after a size check.
     """
-    catalog = bounded_broadcast(products.select("products_id", "purchase_price"))
+    catalog = products.select("products_id", "purchase_price")
     lines = sales.join(catalog, "products_id", "left")
     cost = _money(F.col("quantity") * F.col("purchase_price"))
     return lines.select(
@@ -120,7 +119,9 @@ def mean_money(total: Column, n: Column) -> Column:
     across a half-cent boundary.
     """
     cents = (total * 100).cast("decimal(38,0)")
-    half_up = F.floor((F.abs(cents) * 2 + n) / (n * 2))
+    # The remainder goes first, so that the division has no digits to round.
+    doubled = (F.abs(cents) * 2 + n).cast("decimal(38,0)")
+    half_up = F.floor((doubled - doubled % (n * 2)) / (n * 2))
     signed = F.when(cents < 0, -half_up).otherwise(half_up)
     return F.when(n > 0, (signed.cast("decimal(38,0)") / 100).cast(MONEY))
 

@@ -78,13 +78,12 @@ def redelivery_summary(staged: DataFrame) -> DataFrame:
 
     One pass: rows are first combined per (symbol, trade_id) (partial
     aggregation collapses repeated deliveries on each executor), then per
-    symbol.  A row is valid when it has a symbol, id, price and quantity and
-    both are above zero.
+    symbol.  A row is valid when it has an id, price and quantity and both
+    are above zero; rows without a symbol are reported together.
     """
     zero = F.lit(0).cast(PRICE)
     valid = (
         F.col("trade_id").isNotNull()
-        & F.col("symbol").isNotNull()
         & F.coalesce((F.col("price") > zero) & (F.col("qty") > zero), F.lit(False))
     )
     per_key = (

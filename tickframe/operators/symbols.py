@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_ts
-from tickframe.operators.joins import bounded_broadcast
 
 TRADING = "TRADING"
 
@@ -121,7 +120,6 @@ def governing_snapshot(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.explode(F.sequence(floor_ts(F.col("taken_ts"), 3600), floor_ts(last_micro, 3600), hour)).alias("_hour"),
     )
     timed = trades.filter(F.col("event_ts").isNotNull()).withColumn("_hour", floor_ts(F.col("event_ts"), 3600))
-    spans = bounded_broadcast(spans)
     cond = (
         (timed["_hour"] == spans["_hour"])
         & (timed["event_ts"] >= spans["_from"])
@@ -144,6 +142,6 @@ def only_active_trades(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     governed = governing_snapshot(trades.select("symbol", "trade_id", "event_ts", "price", "qty"), snapshots)
     trading = listed_symbols(snapshots).filter(F.col("status") == TRADING).select("snapshot_id", "symbol").distinct()
-    return governed.join(bounded_broadcast(trading), ["snapshot_id", "symbol"]).select(
+    return governed.join(trading, ["snapshot_id", "symbol"]).select(
         "symbol", "trade_id", "event_ts", "price", "qty", "snapshot_id"
     )

@@ -48,10 +48,10 @@ CLEAN_COLUMNS = (
 # Fields read from a trade object.  The exchange's keys differ only by case
 # (t/T, e/E), so the payload is parsed with the keys as they are and the
 # parsed struct is then renamed by position.  ``s`` is kept as a variant to
-# tell a JSON string from other values; the rest arrive as text (a number's
-# own digits) and are converted exactly afterwards.
-_TRADE_KEYS = "s variant, t string, p string, q string, m string, T string, E string"
-_TRADE_NAMES = "s variant, id string, price string, qty string, maker string, trade_ms string, event_ms string"
+# tell a JSON string from other values, ``p`` and ``q`` so that unquoted numbers
+# keep all digits; the rest arrive as text and are converted afterwards.
+_TRADE_KEYS = "s variant, t string, p variant, q variant, m string, T string, E string"
+_TRADE_NAMES = "s variant, id string, price variant, qty variant, maker string, trade_ms string, event_ms string"
 PAYLOAD_SCHEMA = f"struct<{_TRADE_KEYS}, data: struct<{_TRADE_KEYS}>>"
 _RENAMED = f"struct<{_TRADE_NAMES}, data: struct<{_TRADE_NAMES}>>"
 _FIELDS = ("s", "id", "price", "qty", "maker", "trade_ms", "event_ms")
@@ -98,8 +98,8 @@ def stage_trades(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
         "event_ts",
         F.upper(symbol).alias("symbol"),
         f["id"].try_cast("bigint").alias("trade_id"),
-        f["price"].try_cast("decimal(38,9)").alias("price"),
-        f["qty"].try_cast("decimal(38,9)").alias("qty"),
+        F.try_variant_get(f["price"], F.lit("$"), "decimal(38,9)").alias("price"),
+        F.try_variant_get(f["qty"], F.lit("$"), "decimal(38,9)").alias("qty"),
         f["maker"].try_cast("boolean").alias("is_buyer_maker"),
         epoch_ms_to_ts(f["trade_ms"].try_cast("bigint")).alias("trade_ts"),
         epoch_ms_to_ts(f["event_ms"].try_cast("bigint")).alias("event_time_ws"),

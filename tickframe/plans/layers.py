@@ -59,10 +59,30 @@ def publish_table(spark: SparkSession, namespace: str, name: str, path: str) ->
     qualified = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
+    register_partitions(spark, namespace, name)
     return f"{namespace}.{name}"
 
 
+def register_partitions(spark: SparkSession, namespace: str, name: str) -> None:
+    """Make the table list the partitions that its files have now."""
+    qualified = f"`{namespace}`.`{name}`"
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{name}")):
+        spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+    spark.sql(f"REFRESH TABLE {qualified}")
+
+
+def refresh_market_layers(spark: SparkSession, tables) -> None:
+    """After a run that changed the files of ``tables``: bring the published tables over them up to date."""
+    from tickframe.plans.market import WIDTHS
+
+    published = [("silver", "trades", tables.trades), *[("gold", f"ohlcv_{w}", tables.candles(w)) for w in WIDTHS]]
+    for namespace, name, path in published:
+        if spark.catalog.tableExists(f"{namespace}.{name}"):
+            detail = spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{name}`").where("col_name = 'Location'").first()
+            if detail and detail.data_type.split(":")[-1].lstrip("/") == path.split(":")[-1].lstrip("/"):
+                register_partitions(spark, namespace, name)
+
+
 def publish_view(spark: SparkSession, namespace: str, name: str, query: str) -> str:
     """Expose a SQL query as view ``namespace.name``."""
     ensure_namespace(spark, namespace)

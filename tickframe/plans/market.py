@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import quality
-from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density
+from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density, vwap
 from tickframe.operators.incremental import check_candle_lookback, cutoff_from, since
 from tickframe.operators.reports import (
     final_klines,
@@ -197,9 +197,20 @@ def refresh_trades(
 ) -> None:
     """Incremental refresh of the clean trade table from the raw trades.
 
-    Deduplication runs over every raw row before the lookback filter: copies
-    of one trade may carry different event times, so filtering first could
-    let an older copy win."""
+    Copies of one trade may carry different event times, so deduplication must
+    see every copy that can displace a recent one.  All of those were loaded no
+    earlier than the first row that is recent by event time; older loads are
+    not read."""
+    exists = table_exists(spark, tables.trades, TRADES_LAYOUT)
+    mark = latest_micros_in(spark, tables.trades, TRADES_LAYOUT, "event_ts") if exists else None
+    if mark is not None:
+        recent = since(raw, "event_ts", cutoff_from(mark, lookback_seconds))
+        unknown = F.count_if(F.col("ingest_ts").isNull()).alias("unknown")
+        first = recent.agg(F.unix_micros(F.min("ingest_ts")).alias("micros"), unknown).first()
+        if first.micros is None and not first.unknown:
+            return
+        if not first.unknown:
+            raw = raw.filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(first.micros)))
     merge_clean_trades(spark, clean_trades(raw), tables, lookback_seconds)
 
 
@@ -270,9 +281,13 @@ def refresh_candles(spark: SparkSession, tables: MarketTables, lookbacks: dict[s
 
 def incremental_run(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> DataFrame:
     """The scheduled run: merge trades, then candles, within their lookbacks,
-    then run all checks.  Returns the check results."""
+    then bring published tables up to date and run all checks.  Returns the
+    check results."""
+    from tickframe.plans.layers import refresh_market_layers
+
     refresh_trades(spark, raw, tables)
     refresh_candles(spark, tables)
+    refresh_market_layers(spark, tables)
     return record_checks(spark, raw, tables)
 
 
@@ -376,6 +391,11 @@ def market_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_counts(spark, tables)
 
 
+def ohlcv_vwap_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price of each symbol and minute."""
+    return vwap(clean_trades(_raw(spark, tables_dir)))
+
+
 def candle_series_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, minutes with and without a one-minute candle between its
     first and last candle."""

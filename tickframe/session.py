@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Render and parse timestamps in UTC, the zone every table is defined in."""
+    """Render and parse timestamps in UTC, the zone every table is defined in.
+
+    JSON objects that repeat a key are complete JSON; their last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

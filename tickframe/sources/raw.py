@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.functions.json import json_text_is_object
+from tickframe.functions.json import json_text_is_object, parse_complete_json
 from tickframe.schemas import RAW_TRADES
 
 # Written form of times in JSON Lines files: UTC, microseconds, literal 'Z'.
@@ -35,7 +35,8 @@ def write_raw_jsonl(raw: DataFrame, path: str) -> None:
     microseconds, and the payload nested as a JSON object (not a string).
 
     A payload that is a JSON object is embedded as its own text, so it reads
-    back unchanged; any other payload is stored as a JSON string.
+    back unchanged but for line breaks, which become spaces; any other payload
+    is stored as a JSON string.
     """
     head = F.to_json(
         F.struct(
@@ -44,11 +45,9 @@ def write_raw_jsonl(raw: DataFrame, path: str) -> None:
             _iso_utc("ingest_ts").alias("ingest_ts"),
         )
     )
-    is_object = json_text_is_object(F.try_parse_json(F.col("payload"))) & F.coalesce(
-        F.rtrim(F.col("payload")).endswith("}"), F.lit(False)
-    )
+    is_object = json_text_is_object(parse_complete_json(F.col("payload")))
     as_string = F.regexp_extract(F.to_json(F.struct(F.col("payload").alias("p"))), r'^\{"p":(.*)\}$', 1)
-    payload = F.when(is_object, F.col("payload")).when(F.col("payload").isNotNull(), as_string)
+    payload = F.when(is_object, F.translate("payload", "\r\n", "  ")).when(F.col("payload").isNotNull(), as_string)
     raw.select(head.alias("h"), payload.alias("p")).select(
         F.when(
             F.col("p").isNull(), F.col("h")
@@ -61,22 +60,21 @@ def write_raw_jsonl(raw: DataFrame, path: str) -> None:
 
 def read_raw_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines raw rows back; the nested payload returns as its JSON text."""
-    lines = spark.read.text(path)
-    fields = F.json_tuple(F.col("value"), "stream", "event_ts", "ingest_ts", "payload")
-    return lines.select(fields.alias("stream", "_e", "_i", "payload")).select(
+    lines = spark.read.schema("stream string, event_ts string, ingest_ts string, payload string").json(path)
+    return lines.select(
         "stream",
-        F.to_timestamp("_e", ISO_WITH_ZONE).alias("event_ts"),
-        F.to_timestamp("_i", ISO_WITH_ZONE).alias("ingest_ts"),
+        F.to_timestamp("event_ts", ISO_WITH_ZONE).alias("event_ts"),
+        F.to_timestamp("ingest_ts", ISO_WITH_ZONE).alias("ingest_ts"),
         "payload",
     )
 
 
 def publish_by_topic(messages: DataFrame, path: str) -> None:
-    """Fan messages out to one folder per topic; each line is the message
-    text unchanged (UTF-8), with no key and no order."""
-    messages.select("topic", F.col("value")).write.mode("overwrite").partitionBy("topic").text(path)
+    """Fan messages out to one folder per topic; each row is the message text
+    unchanged, line breaks included, with no key and no order."""
+    messages.select("topic", F.col("value")).write.mode("overwrite").partitionBy("topic").parquet(path)
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     """All topic folders read back as (topic, value)."""
-    return spark.read.text(path).select("topic", "value")
+    return spark.read.schema("value string, topic string").parquet(path).select("topic", "value")

@@ -11,11 +11,13 @@ rewritten.  A rerun with the same updates writes the same rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tickframe.operators.joins import bounded_broadcast
 from tickframe.session import new_work_dir
 from tickframe.sources.layout import (
     TableLayout,
@@ -39,14 +41,28 @@ def _partition_values(df: DataFrame, layout: TableLayout) -> list[dict]:
     return [row.asDict() for row in df.select(*layout.partition_names).distinct().collect()]
 
 
-def _in_partitions(layout: TableLayout, values: list[dict]):
-    cond = F.lit(False)
-    for v in values:
-        match = F.lit(True)
-        for name in layout.partition_names:
-            match = match & F.col(name).eqNullSafe(F.lit(v[name]))
-        cond = cond | match
-    return cond
+def only_partitions(df: DataFrame, layout: TableLayout, values: list[dict]) -> DataFrame:
+    """Rows of ``df`` in the listed partitions.
+
+    A plain list of the first partition column's values prunes files; a join
+    with the short list of partitions does the rest, so the plan stays small
+    however many there are.
+    """
+    names = layout.partition_names
+    first = {v[names[0]] for v in values}
+    near = F.col(names[0]).isin([v for v in first if v is not None])
+    if None in first:
+        near = near | F.col(names[0]).isNull()
+    schema = StructType([StructField(f"_{n}", dtype, True) for n, (_, dtype) in layout.partitions])
+    listed = df.sparkSession.createDataFrame([tuple(v[n] for n in names) for v in values], schema)
+    same = reduce(and_, (F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names))
+    return df.filter(near).join(F.broadcast(listed), same, "left_semi")
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def upsert_table(
@@ -82,24 +98,26 @@ def upsert_table(
     target = read_table_at(spark, path, layout, with_partitions=True)
     touched = _partition_values(upd, layout)
     if not keys_fix_partition:
-        upd_keys = bounded_broadcast(upd.select(*keys).distinct())
+        upd_keys = upd.select(*keys).distinct()
         moved_from = target.select(*keys, *layout.partition_names).join(upd_keys, list(keys), "left_semi")
         known = {tuple(v[n] for n in layout.partition_names) for v in touched}
         for v in _partition_values(moved_from, layout):
             if tuple(v[n] for n in layout.partition_names) not in known:
                 touched.append(v)
     if not touched:
+        if not keys_fix_partition:
+            _remove_own_folder(spark, staged)
         return
-    in_touched = _in_partitions(layout, touched)
-    merged = merge_rows(target.filter(in_touched).select(*layout.columns), upd.select(*layout.columns), keys)
+    merged = merge_rows(only_partitions(target, layout, touched).select(*layout.columns), upd.select(*layout.columns), keys)
     overwrite_partitions(merged, path, layout)
     if not keys_fix_partition:
         # A partition whose every row moved to another partition received no
         # rows, so the overwrite left it as it was: clear it explicitly.
-        after = read_table_at(spark, path, layout, with_partitions=True).filter(in_touched)
+        after = only_partitions(read_table_at(spark, path, layout, with_partitions=True), layout, touched)
         stale = after.join(upd.select(*keys, *[F.col(n).alias(f"_u_{n}") for n in layout.partition_names]), list(keys))
         differs = F.lit(False)
         for n in layout.partition_names:
             differs = differs | ~F.col(n).eqNullSafe(F.col(f"_u_{n}"))
         for v in _partition_values(stale.filter(differs), layout):
             clear_partition(spark, path, layout, v)
+        _remove_own_folder(spark, staged)
