@@ -44,11 +44,11 @@ def start_landing(
 def start_topic_fanout(
     messages: DataFrame, path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Continuously fan messages out to one folder per topic (text lines,
+    """Continuously fan messages out to one folder per topic (Parquet rows,
     the message text unchanged), committed exactly once per micro-batch."""
     writer = (
         ops.topic_messages(messages)
-        .writeStream.format("text")
+        .writeStream.format("parquet")
         .partitionBy("topic")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
