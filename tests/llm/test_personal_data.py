@@ -1,9 +1,10 @@
 """Personal data against the same rules written with Python's re; all data is made up for the test."""
 
+import hashlib
 import random
 import re
 
-from tickframe.llm.personal_data import redact, with_personal_spans
+from tickframe.llm.personal_data import document_personal_data, redact, with_personal_spans
 
 
 def luhn(digits):
@@ -58,3 +59,15 @@ def test_redaction_keeps_everything_else(spark):
     assert got.columns == docs.columns
     assert [tuple(r) for r in got.collect()] == [(1, "é mail <email>, card <card>.", 5), *rows[1:]]
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_digest_of_every_document(spark, tmp_path):
+    texts = ["a@b.co 10.0.0.1 call +1 (619) 555-0053", None, "clean", "4111 1111 1111 1111"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        spans = expected(text or "")
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        r, kinds = got[i], [k for k, *_ in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
+        assert (r.base_sha256, r.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)

@@ -32,8 +32,8 @@ from tickframe.llm.text_arrays import LOWER, SpanHasher, mix, text_chunks, word_
 #: The share of hash values whose n-grams are counted over the corpus to order them rare-first.
 COUNTED_SHARE = 0.2
 #: Rounds in which documents are compared with hubs before all pairs that are still apart.
-HUB_ROUNDS = 2
-HUBS = 64
+HUB_ROUNDS = 1
+HUBS = 4
 #: Bits of the map of each set that travels with a pair.
 MAP_BITS = 1024
 

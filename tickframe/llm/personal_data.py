@@ -185,12 +185,12 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         spans = F.filter("spans", lambda x: x["kind"].isin(*kinds))
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS
-    ]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         F.col("doc.doc_id").cast("long").alias("doc_id"),
-        *counts,
+        *(count(kind) for kind in BASE_KINDS),
         F.sha2(listed(BASE_KINDS), 256).alias("base_sha256"),
         listed(KINDS).alias("spans"),
     )
