@@ -54,7 +54,8 @@ def _proposed(units: Units):
             ids = batch.column("doc_id").to_numpy()
             for rows, data, at in text_chunks(batch):
                 parts, ends = units.split(data, at)
-                anchor, key = (lambda a: (np.unique(a[1]), a[2]))(anchors(units, units.symbols(parts), ends))
+                _, anchor, key = anchors(units, units.symbols(parts), ends)
+                anchor = np.unique(anchor)
                 text = np.searchsorted(ends, anchor, "right") - 1
                 key, doc = key[anchor], ids[rows][text]
                 _, first, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
@@ -111,7 +112,7 @@ def _cut(units: Units):
                 for i in np.lexsort((start, doc)).tolist():
                     j = best.setdefault((int(lead[i]), content[i]), i)
                     if (doc[i], start[i]) != (doc[j], start[j]):
-                        content[i], prefix[i] = None, content[i][:0] + int(i).to_bytes(4, "little")
+                        content[i], prefix[i] = None, i.to_bytes(4, "little")  # any partition will do
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(prefix, pa.binary()), pa.array(lead.astype(np.int32)), pa.array(doc), pa.array(start),
