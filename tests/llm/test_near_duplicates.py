@@ -3,6 +3,7 @@
 import random
 import re
 
+from tickframe.llm import jaccard_join
 from tickframe.llm.components import components
 from tickframe.llm.jaccard_join import near_duplicates
 
@@ -68,3 +69,19 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(7, 7), (201, 7)]
     got = {r.id: r.component_id for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
     assert got == {i: 100 for i in range(101, 161)} | {i: 7 for i in range(200, 260)}
+
+
+def test_edited_copies_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(90)]
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for place in rng.sample(range(90), rng.randint(1, 4)):
+            words[place] = f"v{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 4, 85).collect()}
+    assert got == brute_force(rows, 4, 85)
+    assert len({group for _, group in got.values()}) > 3

@@ -10,10 +10,10 @@ few of each set, whatever global order of n-grams is used. The join therefore
 3. compares the whole sets of what is left.
 
 Exact copies are folded into one representative beforehand. Near copies are
-first compared with a few hubs for each leading n-gram, in rounds with other
-hubs; only pairs that this leaves in different groups are then compared one by
-one. So a group of many copies costs its size and not the square of it, and no
-link between groups is missed.
+first compared with a few hubs for each leading n-gram. Documents that this
+leaves in different groups are then compared block by block: bit maps of the
+sets travel to the task of a block, pairs are formed only there, and those that
+the maps rule out are never written. No link between groups is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import components
@@ -31,9 +31,10 @@ from tickframe.llm.text_arrays import LOWER, SpanHasher, mix, text_chunks, word_
 
 #: The share of hash values whose n-grams are counted over the corpus to order them rare-first.
 COUNTED_SHARE = 0.2
-#: Rounds in which documents are compared with hubs before all pairs that are still apart.
-HUB_ROUNDS = 1
+#: Documents of each leading n-gram that all others are compared with first.
 HUBS = 4
+#: Documents in a block; longer lists are dealt over pairs of blocks.
+BLOCK = 4096
 #: Bits of the map of each set that travels with a pair.
 MAP_BITS = 1024
 
@@ -125,13 +126,10 @@ def _leading_postings(unique: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compared_sets(docs: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
+def _compared_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """Whole sets of the documents to compare, and their first n-grams under the further orders.
 
-    Of the first m n-grams of a set, a similar one lacks less than ``leading``;
-    ``need_low`` and ``need_high`` say how many that leaves. Shortened hashes do
-    for this. ``map`` has one bit for each hash modulo its length: of these too a
-    similar set lacks at most ``spare``, one less than ``leading``.
+    Shortened hashes do for the latter. ``map`` has one bit for each hash modulo its length.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,43 +137,96 @@ def _compared_sets(docs: DataFrame, ids: DataFrame, words: int, percent: int) ->
         for batch in batches:
             for rows, data, at in text_chunks(batch):
                 sets = list(shingle_sets(data, at, words))
-                columns = [batch.column("doc_id")[rows], _lists(sets)]
+                columns = [batch.column("doc_id")[rows], pa.array(list(map(len, sets)), pa.int64()), _lists(sets)]
                 for part in ([s[: np.searchsorted(s, low)] for s in sets], [s[np.searchsorted(s, high) :] for s in sets]):
                     short = [np.unique((x >> np.uint64(16)).astype(np.uint32)) for x in part]
                     ends = np.cumsum([0, *map(len, short)]).astype(np.int32)
                     flat = np.concatenate([np.zeros(0, np.uint32), *short]).view(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
-                    columns.append(pa.array([len(x) - leading(len(s), percent) + 1 for x, s in zip(short, sets, strict=True)], pa.int32()))
                 bits = np.zeros((len(sets), MAP_BITS), bool)
                 bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets) % np.uint64(MAP_BITS)] = True
                 columns.append(_lists(list(np.packbits(bits, axis=1).view(np.uint64))))
-                columns.append(pa.array([leading(len(s), percent) - 1 for s in sets], pa.int32()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "grams", "low", "need_low", "high", "need_high", "map", "spare"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "low", "high", "map"])
 
-    schema = (
-        "doc_id long, grams array<long>, low array<int>, need_low int, high array<int>, need_high int,"
-        " map array<long>, spare int"
-    )
+    schema = "doc_id long, n long, grams array<long>, low array<int>, high array<int>, map array<long>"
     return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the candidate pairs (a, b), those that are similar."""
+def _need(percent: int) -> Column:
+    return F.expr(f"ceil({percent} * (a_n + b_n) / {100 + percent})")
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
-    met = pairs.join(side("a", "map", "spare"), "a").join(side("b", "map", "spare"), "b")
+def _maps_alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, b), those that the maps of their sets do not rule out."""
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("map").alias(f"{x}_map")) for x in "ab")
+    met = pairs.join(a, "a").join(b, "b")
     for one, other in ("ab", "ba"):
         missing = F.zip_with(f"{one}_map", f"{other}_map", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
-        met = met.where(F.aggregate(missing, F.lit(0), lambda n, x: n + x) <= F.col(f"{one}_spare"))
-    orders = ("low", "need_low", "high", "need_high")
-    whole = met.select("a", "b").join(side("a", "grams", *orders), "a").join(side("b", "grams", *orders), "b")
+        met = met.where(F.aggregate(missing, F.lit(0), lambda n, x: n + x) <= F.col(f"{one}_n") - _need(percent))
+    return met.select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the candidate pairs (a, b), those that are similar.
+
+    Similar sets have at least ``need`` n-grams in common, so of any part of one
+    set at most its size less ``need`` may be missing in the other.
+    """
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "grams", "low", "high")))
+
+    need = _need(percent)
+    whole = pairs.join(side("a"), "a").join(side("b"), "b")
     for c in ("low", "high"):
-        whole = whole.where(F.size(F.array_intersect(f"a_{c}", f"b_{c}")) >= F.greatest(f"a_need_{c}", f"b_need_{c}"))
+        least = F.greatest(F.size(f"a_{c}") - F.col("a_n"), F.size(f"b_{c}") - F.col("b_n")) + need
+        whole = whole.where(F.size(F.array_intersect(f"a_{c}", f"b_{c}")) >= least)
     both = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - both
-    return whole.where(100 * both >= percent * union).select("a", "b")
+    return whole.where(100 * both >= percent * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
+
+
+def _block_pairs(percent: int):
+    """Candidate pairs of the blocks in one partition.
+
+    A row is compared with those of the other block, or of its own where both
+    are one, if the two are in different groups and their sizes and maps allow
+    them to be similar.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        token, lo, hi, own, doc, n, c = (table.column(x).to_numpy() for x in ("token", "lo", "hi", "own", "doc_id", "n", "c"))
+        maps = np.concatenate([x.flatten().to_numpy() for x in table.column("map").chunks]).view(np.uint64).reshape(len(doc), -1)
+        bits = np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+        order = np.lexsort((n, own, hi, lo, token))
+        new = np.r_[True, np.any([x[order][1:] != x[order][:-1] for x in (token, lo, hi)], axis=0)]
+        for rows in np.split(order, np.flatnonzero(new)[1:]):
+            two = lo[rows[0]] != hi[rows[0]]
+            left = rows[own[rows] == lo[rows]]
+            right = rows[own[rows] == hi[rows]]
+            found = []
+            for at in range(0, len(left), 64):
+                a = left[at : at + 64]
+                # Both sides are sorted by size.
+                first = np.searchsorted(n[right], -(-percent * n[a[0]] // 100))
+                last = np.searchsorted(n[right], 100 * n[a[-1]] // percent, "right")
+                b = right[first:last]
+                i, j = np.nonzero((c[a][:, None] != c[b]) & (two | (doc[a][:, None] < doc[b])))
+                i, j = a[i], b[j]
+                both = np.zeros(len(i), np.int64)
+                for word in maps.T:
+                    both += np.bitwise_count(word[i] & word[j])
+                need = -(-percent * (n[i] + n[j]) // (100 + percent))
+                fit = (bits[i] - both <= n[i] - need) & (bits[j] - both <= n[j] - need)
+                found.append(np.stack([doc[i[fit]], doc[j[fit]]]))
+            if found:
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -199,30 +250,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("first.doc_id", F.col("n_shingles").alias("n"), "first.counted")
     )
     postings = stored(_leading_postings(unique, percent), "postings")
-    close = F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
-    sets = stored(_compared_sets(docs, postings.select("doc_id").distinct(), words, percent), "sets")
-    links = group = None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = postings.withColumn("c", F.col("doc_id"))
-        if group is not None:
-            placed = postings.join(group, postings.doc_id == group.id, "left").select(
-                "token", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("c")
-            )
-        mixed = placed.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi")
-        placed = stored(placed.join(mixed.select("token"), "token", "left_semi"), "placed")
-        hubs = placed  # in the last round: all pairs that are still in different groups
-        if turn < HUB_ROUNDS:
-            order = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
-            hubs = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
-        a = hubs.select("token", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("c").alias("a_c"))
-        b = placed.select("token", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("c").alias("b_c"))
-        apart = a.join(b, "token").where("a_c <> b_c").where(close)
-        if turn == HUB_ROUNDS:
-            apart = apart.where("a < b")
-        pairs = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = stored(_similar(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        group = components(links, "a", "b")
+    sets = stored(_compared_sets(docs, postings.select("doc_id").distinct(), words), "sets")
+
+    order = Window.partitionBy("token").orderBy(F.xxhash64("doc_id"), "doc_id")
+    hubs = postings.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+    a = hubs.select("token", F.col("doc_id").alias("a"), F.col("n").alias("a_n"))
+    b = postings.select("token", F.col("doc_id").alias("b"), F.col("n").alias("b_n"))
+    close = F.expr(f"a <> b and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+    pairs = a.join(b, "token").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = stored(_similar(_maps_alike(pairs, sets, percent), sets, percent), "links")
+    group = components(links, "a", "b")
+
+    placed = postings.join(group, postings.doc_id == group.id, "left").select(
+        "token", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("c")
+    )
+    # Hubs have met everyone, which settles short lists.
+    open_lists = (
+        placed.groupBy("token")
+        .agg(F.count("*").alias("size"), F.min("c").alias("first"), F.max("c").alias("last"))
+        .where(f"first < last and size > {HUBS + 1}")
+        .select("token", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    )
+    dealt = (
+        placed.join(open_lists, "token")
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .join(sets.select("doc_id", "map"), "doc_id")
+        .select("token", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "doc_id", "n", "c", "map")
+    )
+    apart = dealt.repartition("token", "lo", "hi").mapInArrow(_block_pairs(percent), "a long, b long").distinct()
+    links = links.unionByName(stored(_similar(apart, sets, percent), "links"))
+    group = components(links, "a", "b")
 
     kept = unique.select("doc_id").join(group, F.col("doc_id") == F.col("id"), "left")
     first = profiles.where("n_shingles > 0").groupBy(signature).agg(F.min("doc_id").alias("first"))
