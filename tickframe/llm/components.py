@@ -18,7 +18,8 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     task. Repeated links, links in both directions and links of a node with
     itself are harmless.
 
-    Returns ``id`` and ``component_id``, without ids that stand alone.
+    Returns ``id`` and ``component_id``, without ids that stand alone or are the
+    smallest of their component.
     """
     edges = stored(
         links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct(), "links"

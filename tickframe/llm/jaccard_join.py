@@ -11,9 +11,10 @@ few of each set, whatever global order of n-grams is used. The join therefore
 
 Exact copies are folded into one representative beforehand. Near copies are
 first compared with a few hubs for each leading n-gram. Documents that this
-leaves in different groups are then compared block by block: bit maps of the
-sets travel to the task of a block, pairs are formed only there, and those that
-the maps rule out are never written. No link between groups is missed.
+leaves in different groups are then compared block by block, first by small bit
+maps of their sets, then, where the maps allow a link, by the whole sets. Pairs
+are formed only inside a task, which returns no more links than it takes to join
+its documents. So no link between groups is missed and no list of pairs written.
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def _leading_postings(unique: DataFrame, percent: int) -> DataFrame:
 def _compared_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """Whole sets of the documents to compare, and their first n-grams under the further orders.
 
-    Shortened hashes do for the latter. ``map`` has one bit for each hash modulo its length.
+    Shortened hashes do for the latter. ``map`` has a bit for each range of hashes,
+    so it begins with the first n-grams by rising hash and ends with those by falling hash.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def _compared_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     flat = np.concatenate([np.zeros(0, np.uint32), *short]).view(np.int32)
                     columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
                 bits = np.zeros((len(sets), MAP_BITS), bool)
-                bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets) % np.uint64(MAP_BITS)] = True
+                bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), (np.concatenate(sets) >> np.uint64(32)) * np.uint64(MAP_BITS) >> np.uint64(32)] = True
                 columns.append(_lists(list(np.packbits(bits, axis=1).view(np.uint64))))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "low", "high", "map"])
 
@@ -185,50 +187,99 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return whole.where(100 * both >= percent * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
 
 
-def _block_pairs(percent: int):
-    """Candidate pairs of the blocks in one partition.
+def _by_map(maps: list[np.ndarray], size: np.ndarray):
+    """Whether the maps of a set and of those from ``first`` to ``last`` allow them to have ``need`` n-grams in common."""
+    maps = np.stack(maps)
+    bits = np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+
+    def alike(i: int, first: int, last: int, need: np.ndarray) -> np.ndarray:
+        both = np.bitwise_count(maps[first:last] & maps[i]).sum(axis=1, dtype=np.int64)
+        return (bits[i] - both <= size[i] - need) & (bits[first:last] - both <= size[first:last] - need)
+
+    return alike
+
+
+def _by_set(sets: list[np.ndarray], size: np.ndarray):
+    """Whether a set and those from ``first`` to ``last`` have ``need`` n-grams in common."""
+    at = np.r_[0, np.cumsum(size)]
+    grams, code = np.unique(np.concatenate(sets), return_inverse=True)
+    mark = np.zeros(len(grams), np.int8)
+
+    def alike(i: int, first: int, last: int, need: np.ndarray) -> np.ndarray:
+        own = code[at[i] : at[i + 1]]
+        mark[own] = 1
+        both = np.add.reduceat(mark[code[at[first] : at[last]]], at[first:last] - at[first], dtype=np.int64)
+        mark[own] = 0
+        return both >= need
+
+    return alike
 
-    A row is compared with those of the other block, or of its own where both
-    are one, if the two are in different groups and their sizes and maps allow
-    them to be similar.
-    """
+
+def _joined(percent: int, test):
+    """Links that join the groups ``c`` of the documents in each pair of blocks, by ``test``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held)
-        token, lo, hi, own, doc, n, c = (table.column(x).to_numpy() for x in ("token", "lo", "hi", "own", "doc_id", "n", "c"))
-        maps = np.concatenate([x.flatten().to_numpy() for x in table.column("map").chunks]).view(np.uint64).reshape(len(doc), -1)
-        bits = np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
-        order = np.lexsort((n, own, hi, lo, token))
-        new = np.r_[True, np.any([x[order][1:] != x[order][:-1] for x in (token, lo, hi)], axis=0)]
-        for rows in np.split(order, np.flatnonzero(new)[1:]):
-            two = lo[rows[0]] != hi[rows[0]]
-            left = rows[own[rows] == lo[rows]]
-            right = rows[own[rows] == hi[rows]]
-            found = []
-            for at in range(0, len(left), 64):
-                a = left[at : at + 64]
-                # Both sides are sorted by size.
-                first = np.searchsorted(n[right], -(-percent * n[a[0]] // 100))
-                last = np.searchsorted(n[right], 100 * n[a[-1]] // percent, "right")
-                b = right[first:last]
-                i, j = np.nonzero((c[a][:, None] != c[b]) & (two | (doc[a][:, None] < doc[b])))
-                i, j = a[i], b[j]
-                both = np.zeros(len(i), np.int64)
-                for word in maps.T:
-                    both += np.bitwise_count(word[i] & word[j])
-                need = -(-percent * (n[i] + n[j]) // (100 + percent))
-                fit = (bits[i] - both <= n[i] - need) & (bits[j] - both <= n[j] - need)
-                found.append(np.stack([doc[i[fit]], doc[j[fit]]]))
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        table = pa.Table.from_batches(held).combine_chunks()
+        key, lo, hi, own, doc, n, c = (table.column(x).to_numpy() for x in ("key", "lo", "hi", "own", "doc_id", "n", "c"))
+        values = table.column("values").combine_chunks()
+        at, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)
+        order = np.lexsort((n, own, hi, lo, key))
+        new = np.any([x[order][1:] != x[order][:-1] for x in (key, lo, hi)], axis=0)
+        for rows in np.split(order, np.flatnonzero(new) + 1):
+            group, size = c[rows], n[rows]
+            if (group == group[0]).all():
+                continue
+            alike = test([flat[at[r] : at[r + 1]] for r in rows], size)
+            left = int((own[rows] == lo[rows]).sum())
+            start = left if lo[rows[0]] != hi[rows[0]] else 0
+            # Each side is sorted by size; inside one block a set is compared with those after it.
+            first = start + np.searchsorted(size[start:], -(-percent * size[:left] // 100))
+            last = start + np.searchsorted(size[start:], 100 * size[:left] // percent, "right")
+            if not start:
+                first = np.arange(1, left + 1)
+            links = []
+            for i, (a, b) in enumerate(zip(first.tolist(), last.tolist(), strict=True)):
+                apart = group[a:b] != group[i]
+                if not apart.any():
+                    continue
+                need = -(-percent * (size[i] + size[a:b]) // (100 + percent))
+                met = a + np.flatnonzero(apart & alike(i, a, b, need))
+                if len(met):
+                    joined, one = np.unique(group[met], return_index=True)
+                    links += [(doc[rows[i]], doc[rows[j]]) for j in met[one]]
+                    group[np.isin(group, joined)] = group[i]
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return run
 
 
+def _links_between_groups(lists: DataFrame, values: DataFrame, percent: int, test, settled: int = 1) -> DataFrame:
+    """Compare the documents of each list (``key``, ``doc_id``, ``c``) that are in different groups ``c``.
+
+    ``values`` has what ``test`` compares. Lists of up to ``settled`` documents are left out; long
+    ones are dealt over pairs of blocks.
+    """
+    mixed = (
+        lists.groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("c").alias("first"), F.max("c").alias("last"))
+        .where(F.expr("first < last") & (F.col("size") > settled))
+        .select("key", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    )
+    dealt = (
+        lists.join(mixed, "key")
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .join(values, "doc_id")
+        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "doc_id", "n", "c", "values")
+    )
+    return stored(dealt.repartition("key", "lo", "hi").mapInArrow(_joined(percent, test), "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word n-grams are at least ``percent`` % alike.
 
@@ -261,25 +312,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(_similar(_maps_alike(pairs, sets, percent), sets, percent), "links")
     group = components(links, "a", "b")
 
-    placed = postings.join(group, postings.doc_id == group.id, "left").select(
-        "token", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("c")
-    )
+    def with_group(lists: DataFrame) -> DataFrame:
+        known = group.select(F.col("id").alias("doc_id"), F.col("component_id").alias("c"))
+        return lists.join(known, "doc_id", "left").select("key", "doc_id", F.coalesce("c", "doc_id").alias("c"))
+
     # Hubs have met everyone, which settles short lists.
-    open_lists = (
-        placed.groupBy("token")
-        .agg(F.count("*").alias("size"), F.min("c").alias("first"), F.max("c").alias("last"))
-        .where(f"first < last and size > {HUBS + 1}")
-        .select("token", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    )
-    dealt = (
-        placed.join(open_lists, "token")
-        .withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .join(sets.select("doc_id", "map"), "doc_id")
-        .select("token", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "doc_id", "n", "c", "map")
-    )
-    apart = dealt.repartition("token", "lo", "hi").mapInArrow(_block_pairs(percent), "a long, b long").distinct()
-    links = links.unionByName(stored(_similar(apart, sets, percent), "links"))
+    lists = with_group(postings.select(F.col("token").alias("key"), "doc_id"))
+    maps = sets.select("doc_id", "n", F.col("map").alias("values"))
+    possible = _links_between_groups(lists, maps, percent, _by_map, settled=HUBS + 1)
+    joined = components(links.unionByName(possible), "a", "b").select(F.col("component_id").alias("key"), F.col("id").alias("doc_id"))
+    lists = with_group(joined.unionByName(joined.select("key", F.col("key").alias("doc_id")).distinct()))
+    whole = sets.select("doc_id", "n", F.col("grams").alias("values"))
+    links = links.unionByName(_links_between_groups(lists, whole, percent, _by_set))
     group = components(links, "a", "b")
 
     kept = unique.select("doc_id").join(group, F.col("doc_id") == F.col("id"), "left")
