@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.json import evaluate_once, json_member, parse_json_text
 from tickframe.functions.times import epoch_ms_to_ts, floor_ts, millis_between
+from tickframe.operators.candles import CANDLE_COLUMNS
 from tickframe.operators.trades import dedupe_latest, latest_first
 from tickframe.schemas import PRICE, TRADE_LOOKBACK_SECONDS
 
@@ -78,12 +79,14 @@ def redelivery_summary(staged: DataFrame) -> DataFrame:
 
     One pass: rows are first combined per (symbol, trade_id) (partial
     aggregation collapses repeated deliveries on each executor), then per
-    symbol.  A row is valid when it has an id, price and quantity and both
-    are above zero; rows without a symbol are reported together.
+    symbol.  A row is valid when it has a symbol, id, price and quantity
+    and both numbers are above zero; rows without a symbol are reported
+    together, all as invalid.
     """
     zero = F.lit(0).cast(PRICE)
     valid = (
-        F.col("trade_id").isNotNull()
+        F.col("symbol").isNotNull()
+        & F.col("trade_id").isNotNull()
         & F.coalesce((F.col("price") > zero) & (F.col("qty") > zero), F.lit(False))
     )
     per_key = (
@@ -104,6 +107,48 @@ def redelivery_summary(staged: DataFrame) -> DataFrame:
     )
 
 
+def exchange_candles(raw_candles: DataFrame) -> DataFrame:
+    """The exchange's own final one-minute candles, in the columns of ours.
+
+    The latest delivery counts; rows that lack a value, or count no trades, are ignored.
+    """
+    root = parse_json_text(F.col("payload"))
+    v = F.col("_v")
+    k = json_member(v, "$.data.k")
+    numbers = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
+    fields = evaluate_once(
+        raw_candles.select("ingest_ts", "payload", root.alias("_v")).select(
+            "ingest_ts",
+            "payload",
+            F.try_variant_get(k, "$.x", "boolean").alias("_final"),
+            F.upper(F.try_variant_get(v, "$.data.s", "string")).alias("symbol"),
+            epoch_ms_to_ts(F.try_variant_get(k, "$.t", "bigint")).alias("bucket_ts"),
+            *[F.try_variant_get(k, f"$.{key}", "decimal(38,9)").alias(name) for name, key in numbers.items()],
+            F.try_variant_get(k, "$.n", "bigint").alias("n_trades"),
+        )
+    )
+    whole = fields.filter("_final and n_trades > 0").dropna(subset=list(CANDLE_COLUMNS))
+    return dedupe_latest(whole, ("symbol", "bucket_ts"), latest_first("payload")).select(*CANDLE_COLUMNS)
+
+
+def backfilled_candles(own: DataFrame, exchange: DataFrame) -> DataFrame:
+    """Own minute candles, replaced whole by the exchange's where that one counts more trades.
+
+    ``source`` says which was taken: 'trades' or 'exchange'.
+    """
+    key = ["symbol", "bucket_ts"]
+    values = [c for c in CANDLE_COLUMNS if c not in key]
+    ours = own.filter("bucket_ts is not null").select(*key, F.struct(*values).alias("_own"))
+    both = ours.join(exchange.select(*key, F.struct(*values).alias("_exchange")), key, "full")
+    lost = F.col("_own").isNull() | F.coalesce(F.col("_exchange.n_trades") > F.col("_own.n_trades"), F.lit(False))
+    taken = both.select(
+        *key,
+        F.when(lost, F.col("_exchange")).otherwise(F.col("_own")).alias("_candle"),
+        F.when(lost, F.lit("exchange")).otherwise(F.lit("trades")).alias("source"),
+    )
+    return taken.select(*key, "_candle.*", "source")
+
+
 def final_klines(raw_candles: DataFrame) -> DataFrame:
     """Final one-minute klines from raw candle rows, latest delivery per
     (symbol, bucket_ts): symbol, bucket_ts, close, volume, n."""

@@ -23,9 +23,10 @@ from tickframe.operators.reports import (
     raw_feed_redeliveries,
     union_raw_feeds,
 )
+from tickframe.plans.market import MarketTables, all_candles, build_candles, build_trades
 from tickframe.schemas import RAW_FEED_TABLES
 from tickframe.session import new_work_dir, use_utc
-from tickframe.sources.raw import append_raw, publish_by_topic, read_topics
+from tickframe.sources.raw import append_raw, publish_by_topic, read_raw, read_topics
 from tickframe.sources.tables import read_table
 
 DESTINATIONS = (*ops.RAW_TABLES, ops.REJECTED)
@@ -69,6 +70,16 @@ def land_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return destination_counts(spark, paths)
 
 
+def feed_to_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the message log to candles: land all feeds, clean the trades that
+    arrived and build the five candle tables; returns every candle with its width."""
+    root = new_work_dir(spark, "feed-to-candles")
+    paths = land(_decoded(spark, tables_dir), f"{root}/raw")
+    tables = MarketTables(root)
+    build_candles(spark, build_trades(spark, read_raw(spark, paths["raw_trades"]), tables), tables)
+    return all_candles(spark, tables)
+
+
 def route_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed, topic and raw table of every delivery."""
     return ops.route_feeds(_messages(spark, tables_dir))

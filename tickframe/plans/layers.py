@@ -104,6 +104,21 @@ def publish_market_layers(spark: SparkSession, tables_dir: str, tables) -> list[
     return names
 
 
+def published_summary(spark: SparkSession) -> DataFrame:
+    """Rows, latest time and volume of every published view and table of trades
+    and candles, read by name: (layer, name, n_rows, last_ts, volume)."""
+    from tickframe.plans.market import WIDTHS
+
+    names = [("staging", "staged_trades", "event_ts", "qty"), ("silver", "trades", "event_ts", "qty")]
+    names += [("gold", f"ohlcv_{w}", "bucket_ts", "volume") for w in WIDTHS]
+    query = " UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS name, count(*) AS n_rows, max({ts}) AS last_ts,"
+        f" CAST(sum({amount}) AS DECIMAL(38,9)) AS volume FROM {layer}.{name}"
+        for layer, name, ts, amount in names
+    )
+    return spark.sql(query)
+
+
 def published_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the market tables, publish every layer and list what each holds:
     (layer, name, kind, n_rows)."""

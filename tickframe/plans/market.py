@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from tickframe.operators import quality
 from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density, vwap
 from tickframe.operators.incremental import check_candle_lookback, cutoff_from, since
+from tickframe.operators.quotes import ticker_quotes, top_of_book, with_quotes
 from tickframe.operators.reports import (
+    backfilled_candles,
+    exchange_candles,
     final_klines,
     kline_reconciliation,
     late_trades,
@@ -448,6 +451,23 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery_summary(stage_trades(_raw(spark, tables_dir)))
 
 
+def ohlcv_1m_backfilled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute candles from trades, with the exchange's own where trades were lost."""
+    exchange = exchange_candles(read_table(spark, tables_dir, "raw_candles"))
+    return backfilled_candles(ohlcv_1m(spark, tables_dir), exchange)
+
+
+def trades_with_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trades with the bid and ask quoted when they happened."""
+    return with_quotes(clean_trades(_raw(spark, tables_dir)), ticker_quotes(read_table(spark, tables_dir, "raw_tickers")))
+
+
+def orderbook_top_of_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best bid and ask per symbol after every order-book update."""
+    use_utc(spark)
+    return top_of_book(read_table(spark, tables_dir, "raw_depth"))
+
+
 def kline_vs_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final exchange klines against minute candles built from trades."""
     use_utc(spark)

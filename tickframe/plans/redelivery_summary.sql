@@ -1,6 +1,6 @@
 WITH s AS (
   SELECT symbol, trade_id, price,
-    coalesce(trade_id IS NOT NULL AND price > 0 AND qty > 0, false) AS ok
+    coalesce(symbol IS NOT NULL AND trade_id IS NOT NULL AND price > 0 AND qty > 0, false) AS ok
   FROM {{staged_trades}}
 ), rows AS (
   SELECT symbol, count(*) AS raw_rows, count_if(NOT ok) AS invalid_rows FROM s GROUP BY symbol

@@ -125,6 +125,7 @@ TABLE_SCHEMAS = {
     "feed_messages": FEED_MESSAGES,
     "raw_trades": RAW_TRADES,
     "raw_orderbook": RAW_ORDERBOOK,
+    "raw_depth": RAW_ORDERBOOK,
     "raw_candles": RAW_CANDLES,
     "raw_tickers": RAW_TICKERS,
     "symbol_snapshots": SYMBOL_SNAPSHOTS,
