@@ -16,7 +16,7 @@ def words(text):
 
 
 def plain_model(texts):
-    """Every word of a short corpus is frequent enough to be part of an arc."""
+    """Every n-gram that was seen twice has an arc."""
     count, grams = Counter(), Counter()
     for text in texts:
         tokens = ["", *words(text), ""]
@@ -60,6 +60,16 @@ def test_equals_the_plain_models(spark):
         assert math.isclose(r.score, model(t), rel_tol=1e-4), t
 
 
+def test_rare_phrases_keep_their_arcs_in_a_large_corpus(spark):
+    texts = ["so it is " * 100_000, "blue moon rises", "a blue moon rises", "blue moon sets", "one blue moon", "the blue moon rises so late"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = plain_model(texts[:-1])
+    for block_bytes in (1 << 20, 50_000):
+        got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 5, block_bytes).collect()}
+        for i in range(1, 6):
+            assert math.isclose(got[i], model(texts[i]), rel_tol=1e-9), texts[i]
+
+
 def test_held_out_texts_are_likelier_than_by_words_alone(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = document_scores(spark, tables).toPandas()

@@ -2,20 +2,20 @@
 
 The model is a smoothed trigram model over lower-cased words. Its contexts are
 the states of an automaton: a state has arcs with probabilities for the words
-that often followed it, and a weighted failure arc to the next shorter context
-for all others. The root has an arc for every word that was learnt, and one
-for new words together. A text is read from left to right; the state after
+that followed it at least twice, and a weighted failure arc to the next shorter
+context for all others. The root has an arc for every word that was learnt, and
+one for new words together. A text is read from left to right; the state after
 each word is the longest context that its last words form.
 
-Arcs are kept for n-grams with a fixed share of all words, so their number is
-bounded and every task gets them. Rare words have arcs at the root only; their
-counts are dealt out by word over the cluster, together with the words to
-score. A plain word model with add-one smoothing is scored beside it.
+The automaton grows with the corpus, so no task holds all of it. Texts are
+dealt into blocks. A block asks once for each of its n-grams, and the counts
+come back in the order of the questions; the weights of the failure arcs are
+asked for in the same way. A common n-gram is thus one row per block, however
+often it occurs. A plain word model with add-one smoothing is scored beside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,41 +23,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.inputs import corpus_table, fold
+from tickframe.llm.inputs import corpus_table, fold, stored
 from tickframe.llm.text_arrays import LOWER, mix, text_chunks, word_hashes, word_spans
 
-#: A word with at least this share of all words is frequent: there are at most 65,536.
-FREQUENT_SHARE = 2.0**-16
-#: N-grams of frequent words with at least this share get an arc: at most 1,048,576 of each length.
-ARC_SHARE = 2.0**-20
+#: N-grams of two and three words that were seen so often get an arc.
+LEAST_COUNT = 2
 #: What smoothing takes off each count.
 DISCOUNT = 0.75
-#: Text bytes that one task gathers before it passes counts on, and bytes of text per part of the words.
-GATHERED_BYTES = 16 << 20
+#: Bytes of text per block, and per part of the n-grams.
+BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text, which is also what comes before its first word.
 END_WORD = np.uint64(0)
-_BITS = np.uint64(17)
+_ODD = np.uint64(1)
 
 
-def _dealt(parts: int, key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Deal rows out to parts by their key."""
-    part = ((mix(key) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for p in range(parts):
-        if cuts[p] < cuts[p + 1]:
-            rows = order[cuts[p] : cuts[p + 1]]
-            yield p, [c[rows] for c in (key, *columns)]
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return key, np.bincount(where, np.concatenate(counts), len(key)).astype(np.int64)
-
-
-def _list(values: np.ndarray) -> pa.ListArray:
+def _list(values: np.ndarray, at: np.ndarray | None = None) -> pa.ListArray:
     flat = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), flat)
+    return pa.ListArray.from_arrays(pa.array([0, len(values)] if at is None else at, pa.int32()), flat)
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -65,257 +47,168 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text of every word and, after them, of one end for each text."""
+    """Hash and text of every word, with one end after the words of each text."""
     start, end, word_at = word_spans(data, at)
-    texts = np.arange(len(at) - 1)
-    word = np.r_[word_hashes(LOWER[data], start, end), np.full(len(texts), END_WORD)]
-    return word, np.r_[np.repeat(texts, np.diff(word_at)), texts]
+    word = np.insert(word_hashes(LOWER[data], start, end) & ~_ODD, word_at[1:], END_WORD)
+    return word, np.repeat(np.arange(len(at) - 1), np.diff(word_at) + 1)
+
+
+def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of n-grams by those of their contexts: odd, while those of words are even."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word) | _ODD
 
 
 @dataclass
-class Automaton:
-    """States and arcs, of bounded size whatever the corpus.
+class Block:
+    """The n-grams that end at each word of some texts.
 
-    Frequent words are numbered from 1 in the order of ``words``; an n-gram is
-    its numbers packed into one, the last word lowest.
+    ``keys`` holds the distinct n-grams in order. Row n - 1 of ``own`` has the
+    place in it of the n-gram of n words that ends at each word, and row n - 1
+    of ``context`` that of the n words before; -1 where the text is too short.
     """
 
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    types: int
-    arcs: np.ndarray
-    chances: np.ndarray
-    states: np.ndarray
-    failures: np.ndarray
+    text: np.ndarray
+    keys: np.ndarray
+    own: np.ndarray
+    context: np.ndarray
 
     @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, tokens: int, types: int, grams: np.ndarray, seen: np.ndarray) -> Automaton:
-        """From counts of frequent words and of their frequent n-grams, both sorted."""
-        model = cls(words, counts, tokens, types, grams, np.zeros(len(grams)), np.zeros(0, np.uint64), np.zeros(0))
-        if not len(grams):
-            return model
-        pairs = grams < np.uint64(1 << 34)
-        context, last = grams >> _BITS, (grams & np.uint64((1 << 17) - 1)).astype(np.int64)
-        shorter = grams & np.uint64((1 << 34) - 1)
-        total = np.where(pairs, counts[np.where(pairs, context, 1).astype(np.int64) - 1], seen[np.searchsorted(grams, context) % len(grams)])
-        model.chances = (seen - DISCOUNT) / total
-        lower = np.where(pairs, model.root(counts[last - 1]), model.chances[np.searchsorted(grams, shorter) % len(grams)])
-        model.states, where = np.unique(context, return_inverse=True)
-        kept, replaced = np.bincount(where, model.chances), np.bincount(where, lower)
-        model.failures = np.maximum(1 - kept, 1e-9) / np.maximum(1 - replaced, 1e-9)
-        return model
-
-    def root(self, count: np.ndarray) -> np.ndarray:
-        """Chance of words by their counts; a count of 0 stands for all new words together."""
-        return np.where(count > 0, count - DISCOUNT, DISCOUNT * self.types or 1) / max(self.tokens, 1)
-
-    def numbers(self, word: np.ndarray) -> np.ndarray:
-        """The numbers of frequent words, 0 for others."""
-        return _found(self.words, word, np.arange(1, len(self.words) + 1), 0).astype(np.uint64)
-
-    def read(self, number: np.ndarray, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each word from the state that ``history`` leads to.
-
-        Returns the log10 weight of the arcs taken, and whether the last of
-        them led through the root, whose arc is not in it.
-        """
-        weight, open_ = np.zeros(len(number)), np.ones(len(number), bool)
-        for context in (history, history & np.uint64((1 << 17) - 1)):
-            if context is history:
-                usable = history >= np.uint64(1 << 17)
-            else:
-                usable = context > 0
-            at = np.flatnonzero(open_ & usable)
-            arc = np.where(number[at] > 0, (context[at] << _BITS) | number[at], np.uint64(0))
-            chance = _found(self.arcs, arc, self.chances, 0.0)
-            hit = chance > 0
-            weight[at[hit]] += np.log10(chance[hit])
-            open_[at[hit]] = False
-            weight[at[~hit]] += np.log10(_found(self.states, context[at[~hit]], self.failures, 1.0))
-        return weight, open_
-
-
-def _found(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
-    """Values by sorted keys."""
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def _histories(number: np.ndarray, text: np.ndarray, end: np.uint64) -> np.ndarray:
-    """The last two words before each word of a sequence, back to the end before its text; 0 where one is not frequent."""
-    before = np.r_[end, number[:-1]]
-    fresh = np.r_[True, text[1:] != text[:-1]][: len(text)]
-    before = np.where(fresh, end, before)[: len(number)]
-    second = np.where(fresh, np.uint64(0), np.r_[np.uint64(0), before[:-1]][: len(number)])
-    return np.where(before > 0, (second << _BITS) | before, np.uint64(0))
-
-
-def _tally(parts: int, model: Automaton | None = None):
-    """Counts of words, or of the n-grams of a model's frequent words, packed by part."""
-
-    def flush(keys: list, counts: list) -> Iterator[pa.RecordBatch]:
-        if keys:
-            for part, columns in _dealt(parts, *_summed(keys, counts)):
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *map(_list, columns)], ["part", "key", "n"])
-            keys.clear()
-            counts.clear()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
-        size = 0
-        for batch in batches:
+    def read(cls, table: pa.Table) -> Block:
+        words, texts, rows = [], [], 0
+        for batch in table.select(["text"]).to_batches():
             for _, data, at in text_chunks(batch):
-                found, text = _words(data, at)
-                if model:
-                    order = np.argsort(text, kind="stable")
-                    number = model.numbers(found[order])
-                    history = _histories(number, text[order], model.numbers(np.array([END_WORD]))[0])
-                    own = (number > 0) & (history > 0)
-                    triple = (history[own] << _BITS) | number[own]
-                    pair = triple & np.uint64((1 << 34) - 1)
-                    found = np.r_[pair, triple[triple != pair]]
-                key, n = np.unique(found, return_counts=True)
-                keys.append(key)
-                counts.append(n)
-                size += len(data)
-                if size > GATHERED_BYTES:
-                    yield from flush(keys, counts)
-                    size = 0
-        yield from flush(keys, counts)
+                word, text = _words(data, at)
+                words.append(word)
+                texts.append(text + rows)
+                rows += len(at) - 1
+        word, text = np.concatenate(words), np.concatenate(texts)
+        first = np.r_[True, text[1:] != text[:-1]]
+        pair = _longer(np.where(first, END_WORD, np.roll(word, 1)), word)
+        triple = np.where(first, pair, _longer(np.roll(pair, 1), word))
+        keys, where = np.unique(np.concatenate([word, pair, triple]), return_inverse=True)
+        own = where.reshape(3, -1)
+        # The end has the smallest key, and every text has one.
+        context = np.stack([np.where(first, 0, np.roll(own[0], 1)), np.where(first, -1, np.roll(own[1], 1))])
+        own[2, first] = -1
+        return cls(text, keys, own, context)
+
+    def contexts(self, count: np.ndarray) -> np.ndarray:
+        """The places of all contexts that may have arcs."""
+        used = np.zeros(len(self.keys), bool)
+        used[self.context[self.context >= 0]] = True
+        return np.flatnonzero(used & (count >= LEAST_COUNT))
+
+
+def _dealt(parts: int, block: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """One row for each part with its share of the sorted keys; the order of parts is that of keys."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    found, first = np.unique(part, return_index=True)
+    at = np.r_[first, len(keys)]
+    columns = {"key": keys, **values}
+    return pa.table(
+        {"part": pa.array(found, pa.int32()), "block": pa.array(np.full(len(found), block), pa.int32())}
+        | {name: _list(column, at) for name, column in columns.items()}
+    )
 
-    return run
 
+def _answers(table: pa.Table, name: str) -> np.ndarray:
+    """Answers to the questions of one block, in the order of its keys."""
+    return _flat(table.filter(table.column(name).is_valid()).sort_by("part"), name)
 
-def _totals(parts: int, least: float | None = None):
-    """Adds up one part and lists what is frequent; of words also their total, and how many differ."""
+
+def _asked(parts: int):
+    """The n-grams of one block, and how often they occur in texts to learn from."""
 
     def run(table: pa.Table) -> pa.Table:
-        key, n = _summed([_flat(table, "key").view(np.uint64)], [_flat(table, "n")])
-        often = n >= (n.sum() * parts * FREQUENT_SHARE if least is None else least)
-        kind = np.full(int(often.sum()), "frequent", object)
-        if least is None:
-            return pa.table(
-                {
-                    "kind": pa.array([*kind, "tokens", "types"], pa.string()),
-                    "key": np.r_[key[often], np.zeros(2, np.uint64)].view(np.int64),
-                    "n": np.r_[n[often], n.sum(), len(n)],
-                }
-            )
-        return pa.table({"kind": pa.array(kind, pa.string()), "key": key[often].view(np.int64), "n": n[often]})
+        block = Block.read(table)
+        learnt = table.column("learnt").to_numpy()[block.text]
+        n = sum(np.bincount(own[learnt & (own >= 0)], minlength=len(block.keys)) for own in block.own)
+        return _dealt(parts, table.column("block")[0].as_py(), block.keys, n=n)
 
     return run
 
 
-def _parts(docs: DataFrame) -> int:
-    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GATHERED_BYTES) + 1
-
-
-def train(docs: DataFrame, parts: int | None = None) -> Automaton:
-    """Count the words and n-grams of every ``text``, and build the automaton."""
-    parts = parts or _parts(docs)
+def _counted(table: pa.Table) -> pa.Table:
+    """Adds up the counts of one part's n-grams and answers each block.
 
-    def counted(model: Automaton | None, least: float | None) -> tuple[np.ndarray, np.ndarray, dict[str, int]]:
-        packed = docs.select("text").mapInArrow(_tally(parts, model), "part int, key array<long>, n array<long>")
-        rows = packed.groupBy("part").applyInArrow(_totals(parts, least), "kind string, key long, n long").toArrow()
-        kind, n = np.array(rows.column("kind").to_pylist(), object), rows.column("n").to_numpy()
-        own = kind == "frequent"
-        key = rows.column("key").to_numpy().view(np.uint64)[own]
-        order = np.argsort(key)
-        return key[order], n[own][order], {k: int(n[kind == k].sum()) for k in ("tokens", "types")}
-
-    words, counts, sums = counted(None, None)
-    plain = Automaton.build(words, counts, **sums, grams=words[:0], seen=counts[:0])
-    grams, seen, _ = counted(plain, max(2.0, sums["tokens"] * ARC_SHARE))
-    return Automaton.build(words, counts, **sums, grams=grams, seen=seen)
-
-
-_PARTIAL = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
-
-
-def _scored(model: Automaton, parts: int):
-    """Scores of each text but for its rare words, and those words packed by part."""
-    columns = ["part", "doc_id", "word", "n", "n_tokens", "n_known", "log_counts", "score"]
-    finished = [pa.nulls(1, pa.list_(t)) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-    open_ = [pa.nulls(1, pa.list_(pa.int64()))] * 2
+    Of the blocks that ask for an n-gram one gets its count as a negative
+    number: that one passes the arc on to its context.
+    """
+    key = _flat(table, "key").view(np.uint64)
+    found, first, where = np.unique(key, return_index=True, return_inverse=True)
+    total = np.bincount(where, _flat(table, "n"), len(found)).astype(np.int64)
+    count = total[where]
+    count[first] *= -1
+    words = total[found & _ODD == 0]
+    rest = np.zeros(table.num_rows - 1, np.int64)
+    at = np.r_[0, np.cumsum(table.column("key").combine_chunks().value_lengths().to_numpy())]
+    return pa.table(
+        {
+            "part": table.column("part"), "block": table.column("block"), "count": _list(count, at),
+            "tokens": np.r_[words.sum(), rest], "types": np.r_[(words > 0).sum(), rest],
+        }
+    )
 
-    def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        if held:
-            for part, (w, d, n) in _dealt(parts, *(np.concatenate(c) for c in zip(*held, strict=True))):
-                order = np.argsort(w, kind="stable")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), *(_list(c[order]) for c in (d, w, n)), *finished], columns
-                )
-            held.clear()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        size, end = 0, model.numbers(np.array([END_WORD]))[0]
-        for number, batch in enumerate(batches):
-            for rows, data, at in text_chunks(batch):
-                ids = batch.column("doc_id")[rows].to_numpy()
-                learnt = batch.column("learnt")[rows].to_numpy(zero_copy_only=False)
-                word, text = _words(data, at)
-                order = np.argsort(text, kind="stable")  # the end of each text after its words
-                word, text = word[order], text[order]
-                own = model.numbers(word)
-                weight, through_root = model.read(own, _histories(own, text, end))
-                often = own > 0
-                count = model.counts[own[often].astype(np.int64) - 1]
-                weight[often] += np.where(through_root[often], np.log10(model.root(count)), 0)
-                known, logs, scores = (
-                    np.bincount(t, w, len(ids)).astype(float)
-                    for t, w in ((text[often], None), (text[often], np.log10(count + 1.0)), (text, weight))
-                    for w in [np.ones(len(t)) if w is None else w]
-                )
-                # Parts below zero hold finished numbers and are spread evenly.
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([-1 - (int(ids[0]) + number) % parts], pa.int32()), _list(ids), *open_,
-                        _list(np.bincount(text, minlength=len(ids))), _list(known.astype(np.int64)), _list(logs), _list(scores),
-                    ],
-                    columns,
-                )
-                word, text = word[~often], text[~often]
-                order = np.lexsort((text, word))
-                word, text = word[order], text[order]
-                first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (text[1:] != text[:-1])][: len(word)])
-                times = np.diff(np.r_[first, len(word)])
-                held.append((word[first], ids[text[first]], np.where(learnt[text[first]], times, -times)))
-                size += len(data)
-                if size > GATHERED_BYTES:
-                    yield from flush(held)
-                    size = 0
-        yield from flush(held)
+def _contexts(parts: int, tokens: int):
+    """The contexts of one block, with what the arcs it passes on take there and in the next shorter context."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block, signed = Block.read(texts), _answers(answers, "count")
+        count = np.abs(signed)
+        taken, lower = np.zeros(len(count)), np.zeros(len(count))
+        for n in (1, 2):
+            own, context = block.own[n], block.context[n - 1]
+            arc, at = np.unique(own, return_index=True)
+            at = at[(arc >= 0) & (signed[arc] <= -LEAST_COUNT)]
+            into = context[at]
+            shorter = tokens if n == 1 else count[block.context[0][at]]
+            taken += np.bincount(into, (count[own[at]] - DISCOUNT) / count[into], len(count))
+            lower += np.bincount(into, (count[block.own[n - 1][at]] - DISCOUNT) / shorter, len(count))
+        asked = block.contexts(count)
+        return _dealt(parts, texts.column("block")[0].as_py(), block.keys[asked], taken=taken[asked], lower=lower[asked])
 
     return run
 
 
-def _looked_up(tokens: int, types: int):
-    """Looks up the counts of one part's words and adds up their scores by document; finished numbers pass through."""
-    root = Automaton.build(*(np.zeros(0, np.uint64),) * 2, tokens, types, *(np.zeros(0, np.uint64),) * 2).root
-
-    def run(table: pa.Table) -> pa.Table:
-        doc = _flat(table, "doc_id")
-        if table.column("part")[0].as_py() < 0:
-            return pa.table({"doc_id": doc} | {c: _flat(table, c) for c in ("n_tokens", "n_known", "log_counts", "score")})
-        word, n = _flat(table, "word"), _flat(table, "n")
-        _, where = np.unique(word, return_inverse=True)
-        count = np.bincount(where, np.maximum(n, 0))[where]
-        ids, text = np.unique(doc, return_inverse=True)
-        known, logs, scores = (
-            np.bincount(text, np.abs(n) * x, len(ids)) for x in (count > 0, np.log10(count + 1), np.log10(root(count)))
+def _weighed(table: pa.Table) -> pa.Table:
+    """The log10 weights of the failure arcs of one part's contexts, for each block that asks."""
+    found, where = np.unique(_flat(table, "key"), return_inverse=True)
+    taken, lower = (np.bincount(where, _flat(table, c), len(found)) for c in ("taken", "lower"))
+    at = np.r_[0, np.cumsum(table.column("key").combine_chunks().value_lengths().to_numpy())]
+    weight = np.log10((1 - taken) / (1 - lower))[where]
+    return pa.table({"part": table.column("part"), "block": table.column("block"), "weight": _list(weight, at)})
+
+
+def _scored(tokens: int, types: int):
+    """Follows the texts of one block through the automaton."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block, count = Block.read(texts), np.abs(_answers(answers, "count"))
+        failure = np.zeros(len(count))
+        failure[block.contexts(count)] = _answers(answers, "weight")
+        word = count[block.own[0]]
+        # New words share what smoothing took off the others.
+        weight = np.log10(np.where(word > 0, word - DISCOUNT, DISCOUNT * types or 1) / max(tokens, 1))
+        for own, context in zip(block.own[1:], block.context, strict=True):
+            arc = (own >= 0) & (count[own] >= LEAST_COUNT)
+            weight += np.where(context >= 0, failure[context], 0)
+            weight[arc] = np.log10((count[own[arc]] - DISCOUNT) / count[context[arc]])
+        rows = texts.num_rows
+        return pa.table(
+            {
+                "doc_id": texts.column("doc_id"),
+                "n_tokens": np.bincount(block.text, minlength=rows),
+                "n_known": np.bincount(block.text[word > 0], minlength=rows),
+                "log_counts": np.bincount(block.text, np.log10(word + 1.0), rows),
+                "score": np.bincount(block.text, weight, rows),
+            }
         )
-        zero = np.zeros(len(ids), np.int64)
-        return pa.table({"doc_id": ids, "n_tokens": zero, "n_known": known.astype(np.int64), "log_counts": logs, "score": scores})
 
     return run
 
 
-def score_texts(docs: DataFrame, learnt: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learnt: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every ``text`` by models learnt from the rows where ``learnt`` holds.
 
     A null text is an empty one: its end sign alone. Rows that share a
@@ -326,20 +219,32 @@ def score_texts(docs: DataFrame, learnt: Column) -> DataFrame:
     ``base_score`` (log10 probability under the add-one word model) and
     ``score`` (log10 probability under the automaton, where any new word is the same event).
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learnt.alias("learnt")).where("doc_id is not null")
-    parts = _parts(docs)
-    model = train(docs.where("learnt"), parts)
-    packed = docs.mapInArrow(
-        _scored(model, parts),
-        "part int, doc_id array<long>, word array<long>, n array<long>, n_tokens array<long>, n_known array<long>,"
-        " log_counts array<double>, score array<double>",
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learnt, F.lit(False)).alias("learnt")
+    ).where("doc_id is not null")
+    parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
+    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    asked = texts.groupBy("block").applyInArrow(_asked(parts), "part int, block int, key array<long>, n array<long>")
+    counts = stored(
+        asked.groupBy("part").applyInArrow(_counted, "part int, block int, count array<long>, tokens long, types long"),
+        "ngram-counts",
+    )
+    tokens, types = (n or 0 for n in counts.agg(F.sum("tokens"), F.sum("types")).first())
+    counts = counts.select("part", "block", "count")
+    weights = (
+        texts.groupBy("block").cogroup(counts.groupBy("block"))
+        .applyInArrow(_contexts(parts, tokens), "part int, block int, key array<long>, taken array<double>, lower array<double>")
+        .groupBy("part").applyInArrow(_weighed, "part int, block int, weight array<double>")
     )
-    totals = packed.groupBy("part").applyInArrow(_looked_up(model.tokens, model.types), _PARTIAL).groupBy("doc_id").agg(
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "score"))
+    answers = counts.unionByName(weights, allowMissingColumns=True)
+    totals = (
+        texts.groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(_scored(tokens, types), "doc_id long, n_tokens long, n_known long, log_counts double, score double")
+        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "score")))
     )
     return totals.select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + types + 1)))).alias("base_score"),
         "score",
     )
 
