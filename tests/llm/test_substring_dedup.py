@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 
+from tickframe.llm import repeats, substring_dedup, suffix_array_dedup
 from tickframe.llm.substring_dedup import drop_repeated_words
 from tickframe.llm.suffix_array_dedup import drop_repeated_bytes
 
@@ -63,6 +65,38 @@ def test_bytes(docs):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == (len(own), sum(gone[i]), spans, kept)
 
 
+@pytest.mark.parametrize("module, drop, phrase", [(substring_dedup, "drop_repeated_words", 12), (suffix_array_dedup, "drop_repeated_bytes", 10)])
+def test_no_task_compares_all_texts_around_one_phrase(spark, monkeypatch, tmp_path, module, drop, phrase):
+    rng = random.Random(5)
+    prose = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    middle, long = prose(phrase), prose(40)
+    texts = {i: f"{prose(30)} {long if i % 9 == 0 else middle} {prose(30)}" for i in range(300)}
+    texts |= {300 + i: texts[i] for i in range(0, 40, 2)}
+    by_words = module is substring_dedup
+    gone = brute_force({i: t.split() if by_words else t.encode() for i, t in texts.items()}, 20 if by_words else 100)
+    usual = module.later_windows
+
+    def watched(*args):
+        run = usual(*args)
+
+        def counted(batches):
+            held = list(batches)
+            prefixes = [p for b in held for p, c in zip(b.column("prefix").to_pylist(), b.column("content").to_pylist(), strict=True) if c]
+            most = max(map(prefixes.count, set(prefixes)), default=0)
+            (tmp_path / str(TaskContext.get().partitionId())).write_text(str(most))
+            yield from run(iter(held))
+
+        return counted
+
+    monkeypatch.setattr(module, "later_windows", watched)
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    # Twice the first row: copies of a document count once.
+    docs = spark.createDataFrame([*texts.items(), (0, texts[0])], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.n_removed for r in getattr(module, drop)(docs).collect()}
+    assert got == {i: sum(x) for i, x in gone.items()}
+    assert max(int(f.read_text()) for f in tmp_path.iterdir()) <= 50
+
+
 def test_empty_table_and_repeated_rows(spark):
     passage = " ".join(map(str, range(60)))
     rows = spark.createDataFrame([(1, passage), (1, passage), (2, passage)], "doc_id long, text string")

@@ -197,6 +197,59 @@ def later_windows(units: Units, dtype: type, refine: Callable[[np.ndarray, np.nd
 
 
 LATER = "doc_id long, begin long, end long"
+#: Of n-grams with more different fragments than this, each window is dealt out by itself.
+CROWD = 10_000
+
+
+def by_crowd(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments that one task can compare by n-gram, and those of n-grams that have more than ``CROWD``."""
+    # A bounded list: one n-gram for so many fragments.
+    many = F.broadcast(
+        fragments.where("content is not null").groupBy(F.col("prefix").alias("crowded")).count().where(F.col("count") > CROWD).select("crowded")
+    )
+    own = (F.col("prefix") == F.col("crowded")) & F.col("content").isNotNull()
+    return fragments.join(many, own, "left_anti"), fragments.join(many, own, "left_semi")
+
+
+def _window_hashes(units: Units, dtype: type):
+    """A 128-bit hash of every window; of equal ones at hand only the first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc, start, count = (batch.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "start", "windows"))
+            symbols = units.symbols(np.frombuffer(b"".join(batch.column("content").to_pylist()), dtype))
+            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            at = np.repeat(np.r_[0, np.cumsum(count + units.window - 1)[:-1]], count) + step
+            high, low = (SpanHasher(x)(at, at + units.window) for x in (symbols, mix(~symbols)))
+            ids, place = np.repeat(doc, count), np.repeat(start, count) + step
+            order = np.lexsort((place, ids, low, high))
+            high, low, ids, place = (x[order] for x in (high, low, ids, place))
+            first = np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[first]) for x in (high.view(np.int64), low.view(np.int64), ids, place)], ["high", "low", "doc_id", "place"]
+            )
+
+    return run
+
+
+def later_in_crowds(units: Units, dtype: type, fragments: DataFrame) -> DataFrame:
+    """Which windows of crowded n-grams also start earlier: all of them, less the first of each kind.
+
+    To take a window back, its range is given with the ends exchanged, so that
+    it lowers what ``covered`` adds up. No task needs all windows of a kind.
+    """
+    every = fragments.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows")).alias("end")).distinct()
+    hashes = fragments.select("doc_id", "start", "windows", "content").mapInArrow(
+        _window_hashes(units, dtype), "high long, low long, doc_id long, place long"
+    )
+    first = hashes.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    return every.unionByName(
+        first.select(
+            "first.doc_id", (F.col("first.place") + units.window).alias("begin"), (F.col("first.place") - (units.window - 1)).alias("end")
+        )
+    )
 
 
 def with_later(docs: DataFrame, later: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 Suffixes are dealt out by their leading words: one word where few suffixes
 start with it, more words where one would make a group too large for a task.
 Each group's suffix tree is built from the root down, word by word; inner
-nodes as deep as the window are passages that occur more than once.
+nodes as deep as the window are passages that occur more than once. Suffixes
+that are too many even by their longest prefix are dealt out by a hash of the
+whole window instead.
 """
 
 from __future__ import annotations
@@ -16,7 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table
-from tickframe.llm.repeats import FRAGMENT, LATER, Units, covered, later_windows, repeated_fragments, split_groups, with_later
+from tickframe.llm.repeats import (
+    FRAGMENT,
+    LATER,
+    Units,
+    by_crowd,
+    covered,
+    later_in_crowds,
+    later_windows,
+    repeated_fragments,
+    split_groups,
+    with_later,
+)
 from tickframe.llm.text_arrays import text_chunks, word_hashes, word_spans
 
 #: Leading words of a suffix that may decide its group, and how many suffixes a group may have before the next length is taken.
@@ -72,8 +85,9 @@ def drop_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     units = word_units(window)
-    fragments = _dealt_by_prefix(repeated_fragments(docs, units))
-    later = fragments.mapInArrow(later_windows(units, np.uint64, grow_tree(window)), LATER)
+    grown, crowded = by_crowd(repeated_fragments(docs, units))
+    later = _dealt_by_prefix(grown).mapInArrow(later_windows(units, np.uint64, grow_tree(window)), LATER)
+    later = later.unionByName(later_in_crowds(units, np.uint64, crowded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,8 @@ Suffixes are range-partitioned by their leading bytes at sampled splitters.
 Each partition sorts its suffixes by multikey quicksort, eight bytes at a
 time, and goes on only with those that are still equal to another. Splitters
 fall between different leading bytes, so equal suffixes never lie on both
-sides of a boundary.
+sides of a boundary. Where very many different suffixes share their leading
+bytes, they are dealt out by a hash of the whole window instead.
 """
 
 from __future__ import annotations
@@ -17,7 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table
-from tickframe.llm.repeats import LATER, Units, covered, later_windows, repeated_fragments, split_groups, with_later
+from tickframe.llm.repeats import (
+    LATER,
+    Units,
+    by_crowd,
+    covered,
+    later_in_crowds,
+    later_windows,
+    repeated_fragments,
+    split_groups,
+    with_later,
+)
 from tickframe.llm.text_arrays import byte_symbols, text_chunks
 
 LEADING_BYTES = 32
@@ -59,8 +70,9 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     units = byte_units(window)
-    dealt = repeated_fragments(docs, units).repartitionByRange("prefix")
-    later = dealt.mapInArrow(later_windows(units, np.uint8, multikey_sort(window)), LATER)
+    sorted_, crowded = by_crowd(repeated_fragments(docs, units))
+    later = sorted_.repartitionByRange("prefix").mapInArrow(later_windows(units, np.uint8, multikey_sort(window)), LATER)
+    later = later.unionByName(later_in_crowds(units, np.uint8, crowded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
