@@ -1,5 +1,7 @@
 """Language models: proper probabilities, and held-out accuracy."""
 
+import random
+
 import numpy as np
 
 from tickframe.llm.language_id import ORDER, Model, document_languages, identify, train, word_ngrams
@@ -24,6 +26,14 @@ def test_held_out_accuracy(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in held) >= 0.97 * len(held)
 
 
+def test_new_texts_of_a_small_language_are_accepted(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("aeioudlmnrst", k=rng.randint(3, 8))) for _ in range(60))
+    known = train(spark.createDataFrame([(i, text(), "xx") for i in range(200)], "doc_id long, text string, lang string"))
+    new = identify(spark.createDataFrame([(i, text()) for i in range(100)], "doc_id long, text string"), known)
+    assert new.where("accepted").count() >= 85
+
+
 def test_odd_texts(spark):
     docs = [(i, t, lang) for i, (t, lang) in enumerate([("the house and the tree", "en"), ("das Haus und der Baum", "de")] * 30)]
     known = train(spark.createDataFrame([*docs, (None, None, None), (99, "x", None), (98, "", "fr")], "doc_id long, text string, lang string"))

@@ -25,6 +25,10 @@ from tickframe.llm.text_arrays import spaced, text_chunks
 ORDER = 6
 #: About so many texts of each language are learnt from, and a quarter as many set the limit of acceptance.
 TEXTS_PER_LANGUAGE = 1500
+#: The part of each language's texts to learn from; the limit comes from the others.
+LEARNT_PART = 0.8
+#: A language with fewer texts is learnt from all of them and has no limit.
+LEAST_FOR_LIMIT = 20
 #: The share of a language's own texts that the limit accepts.
 ACCEPTED_SHARE = 0.999
 UNKNOWN = "und"
@@ -147,12 +151,12 @@ class Identifier:
     limits: np.ndarray
 
 
-def _part(docs: DataFrame, sizes: dict[str, int], low: float, high: float) -> DataFrame:
-    """Texts whose id hashes into a range; ``low`` and ``high`` count expected texts of each language."""
+def _part(docs: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """Texts whose id hashes into the range of their language, from 0 to 1."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen: Column = F.lit(False)
-    for lang, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == lang) & (place >= low / max(n, high)) & (place < high / max(n, high)))
+    for lang, (low, high) in ranges.items():
+        chosen = chosen | ((F.col("lang") == lang) & (place >= low) & (place < high))
     return docs.where(chosen)
 
 
@@ -163,8 +167,11 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Identifier
     """
     docs = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null and doc_id is not null")
     sizes = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    limited = {lang: n for lang, n in sizes.items() if n >= LEAST_FOR_LIMIT}
+    learnt = {lang: (0.0, min(LEARNT_PART if lang in limited else 1.0, per_language / n)) for lang, n in sizes.items()}
+    others = {lang: (LEARNT_PART, LEARNT_PART + min(1 - LEARNT_PART, per_language / 4 / n)) for lang, n in limited.items()}
     rows = (
-        _part(docs, sizes, 0, per_language).select("text", "lang").mapInArrow(_counts, "lang string, key long, n long")
+        _part(docs, learnt).select("text", "lang").mapInArrow(_counts, "lang string, key long, n long")
         .groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
     )
     lang, key, count = rows.column("lang"), rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy()
@@ -173,10 +180,11 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Identifier
     models = [Model.fit(key[x], count[x].astype(float)) for x in own]
     found = Identifier(languages, models, np.full(len(languages), np.inf))
     if languages:
-        later = identify(_part(docs, sizes, per_language, 1.25 * per_language), found)
+        later = identify(_part(docs, others), found)
         limit = later.groupBy("language").agg(F.percentile("bits", F.lit(ACCEPTED_SHARE)).alias("bits"))
         for r in limit.where("bits > 0").collect():
-            found.limits[languages.index(r.language)] = r.bits
+            if r.language in limited:
+                found.limits[languages.index(r.language)] = r.bits
     return found
 
 
