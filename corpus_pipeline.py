@@ -18,10 +18,7 @@ from tickframe.llm.decontamination import benchmark_passages
 from tickframe.llm.inputs import corpus_table, stored
 from tickframe.llm.jaccard_join import near_duplicates
 from tickframe.llm.personal_data import redact
-from tickframe.llm.toxicity import labelled_bags, score_texts, train
-
-#: Documents that are more likely toxic than this are rejected.
-MAX_TOXICITY = 0.5
+from tickframe.llm.toxicity import TOXIC_FROM, labelled_bags, score_texts, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     Rows without an id stay; texts that are null or empty are not toxic.
     """
     pull, offset = train(labelled_bags(docs, corpus_table(spark, tables_dir, "labels")))
-    rejected = score_texts(docs, pull, offset).where(F.col("toxicity") > MAX_TOXICITY).select("doc_id").distinct()
+    scored = score_texts(docs.where("text <> ''"), pull, offset)
+    rejected = scored.where(F.col("toxicity") >= TOXIC_FROM).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,7 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
+from tickframe.llm import toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +46,15 @@ def test_each_stage_takes_out_its_own(spark, tmp_path):
     assert result[900] == result[901] == 0 < result[clean[0]]
 
 
+def test_documents_marked_as_toxic_are_those_dropped(spark, tmp_path, monkeypatch):
+    for module in (corpus_pipeline, toxicity):
+        monkeypatch.setattr(module, "score_texts", lambda docs, *_: docs.select("doc_id", (F.col("doc_id") / 100).alias("toxicity")))
+    write_tables(spark, tmp_path, [(i, "some words", "en", None, 10) for i in (5, 29, 30, 45, 50, 90)], [], [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {r.doc_id for r in toxicity.document_toxicity(spark, str(tmp_path)).where("predicted = 0").collect()} == {5, 29}
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")

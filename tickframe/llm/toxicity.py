@@ -28,6 +28,8 @@ GAIN = 50.0
 DECAY = 0.02
 #: At most this many labelled texts of each class are fitted.
 EXAMPLES_PER_CLASS = 4000
+#: From this probability on a text counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def subwords(data: np.ndarray, at: np.ndarray) -> tuple[Iterator[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -182,5 +184,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
