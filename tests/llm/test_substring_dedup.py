@@ -97,6 +97,22 @@ def test_no_task_compares_all_texts_around_one_phrase(spark, monkeypatch, tmp_pa
     assert max(int(f.read_text()) for f in tmp_path.iterdir()) <= 50
 
 
+@pytest.mark.parametrize("drop, unit", [(drop_repeated_words, str.split), (drop_repeated_bytes, str.encode)])
+def test_a_common_passage_goes_although_its_surroundings_differ(spark, monkeypatch, drop, unit):
+    monkeypatch.setattr(repeats, "CROWD", 40)
+    rng = random.Random(9)
+    prose = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    before, phrase, after = prose(25), prose(22), prose(25)
+    # Some texts share more than the phrase, and not all share the same part of it.
+    texts = {
+        i: " ".join(prose(9) + before[rng.randrange(26) if i % 3 else 25 :] + phrase[rng.randrange(4) :] + after[: rng.randrange(26) if i % 5 else 0] + prose(9))
+        for i in range(250)
+    }
+    gone = brute_force({i: unit(t) for i, t in texts.items()}, 20 if unit is str.split else 100)
+    got = {r.doc_id: r.n_removed for r in drop(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4)).collect()}
+    assert got == {i: sum(x) for i, x in gone.items()}
+
+
 def test_empty_table_and_repeated_rows(spark):
     passage = " ".join(map(str, range(60)))
     rows = spark.createDataFrame([(1, passage), (1, passage), (2, passage)], "doc_id long, text string")

@@ -13,7 +13,7 @@ import hashlib
 import heapq
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table
-from tickframe.llm.text_arrays import text_chunks
+from tickframe.llm.text_arrays import spaced_words, text_chunks
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens a task remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 
 class Vocabulary:
@@ -117,20 +117,36 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
 
 
 class Encoder:
-    """Encodes texts; remembers the tokens of words that it has seen."""
+    """Encodes texts; remembers the tokens of words, and of the parts into which the pattern splits them.
+
+    The pattern always splits before a single space between two other
+    characters. Texts are cut there first, so only new words are matched with it.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: Iterable[str]) -> list[bytes]:
-        parts = [self.split(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        self.known.update(zip(new, self.vocabulary.encode([w.encode() for w in new]), strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> list[bytes]:
+        """The tokens of some words, which may begin with a space."""
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts.clear()
+        parts = [self.split(w) for w in words]
+        new = list(set().union(*parts).difference(self.parts))
+        self.parts.update(zip(new, self.vocabulary.encode([p.encode() for p in new]), strict=True))
+        return [b"".join(map(self.parts.__getitem__, p)) for p in parts]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        words, distinct = spaced_words(texts)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        new = list(distinct.difference(self.words))
+        self.words.update(zip(new, self.learn([f" {w}" for w in new]), strict=True))
+        # No space comes before the first word of a text.
+        first = self.learn([w[0] for w in words])
+        return [b"".join([head, *map(self.words.__getitem__, w[1:])]) for head, w in zip(first, words, strict=True)]
 
 
 def read_ranks(path: str) -> bytes:

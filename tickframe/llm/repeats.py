@@ -245,11 +245,7 @@ def later_in_crowds(units: Units, dtype: type, fragments: DataFrame) -> DataFram
         _window_hashes(units, dtype), "high long, low long, doc_id long, place long"
     )
     first = hashes.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    return every.unionByName(
-        first.select(
-            "first.doc_id", (F.col("first.place") + units.window).alias("begin"), (F.col("first.place") - (units.window - 1)).alias("end")
-        )
-    )
+    return every.unionByName(first.select("first.doc_id", (F.col("first.place") + 1).alias("begin"), F.col("first.place").alias("end")))
 
 
 def with_later(docs: DataFrame, later: DataFrame) -> DataFrame:
@@ -261,10 +257,14 @@ def with_later(docs: DataFrame, later: DataFrame) -> DataFrame:
 def covered(batch: pa.RecordBatch, rows: slice, ends: np.ndarray, window: int) -> np.ndarray:
     """Marks the units that a later window covers."""
     change = np.zeros(int(ends[-1]) + 1, np.int64)
-    for name, sign, more in (("begins", 1, 0), ("ends", -1, window - 1)):
+    for name, sign in (("begins", 1), ("ends", -1)):
         own = batch.column(name)[rows].fill_null(pa.scalar([], pa.list_(pa.int64()))) if batch.column(name)[rows].null_count else batch.column(name)[rows]
         size = np.diff(own.offsets.to_numpy())
-        np.add.at(change, own.flatten().to_numpy() + np.repeat(ends[:-1], size) + more, sign)
+        np.add.at(change, own.flatten().to_numpy() + np.repeat(ends[:-1], size), sign)
+    starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    change[:] = 0
+    change[starts] += 1
+    change[starts + window] -= 1
     return np.cumsum(change[:-1]) > 0
 
 

@@ -6,6 +6,7 @@ memory is a small multiple of ``CHUNK_BYTES`` or of the longest single text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -133,3 +134,18 @@ def spaced(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
         out[a + i + 1 : b + i + 1] = data[a:b]
     return PLAIN[out], at + np.arange(1, len(at) + 1)
+
+
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+
+
+def spaced_words(texts: list[str]) -> tuple[list[list[str]], set[str]]:
+    """Cut texts at each single space that has no white space beside it; returns their pieces and all different ones."""
+    words = [t.split(" ") for t in texts]
+    distinct = set().union(*words)
+    # A piece with white space at its end shows that a text has more than single spaces.
+    odd = {w for w in distinct if not w or w[0].isspace() or w[-1].isspace()}
+    if odd:
+        words = [w if odd.isdisjoint(w) else _BETWEEN_WORDS.split(t) for t, w in zip(texts, words, strict=True)]
+        distinct = set().union(*words)
+    return words, distinct
