@@ -66,6 +66,32 @@ def run_checks(tables: Sequence[tuple[DataFrame, TableChecks]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [check_results(df, checks) for df, checks in tables])
 
 
+@dataclass(frozen=True)
+class Measured:
+    """What one look at a table found: its rows, and the failures of each check in declared order."""
+
+    n_rows: int
+    results: tuple[tuple[str, str, str, int], ...]
+
+    @property
+    def n_failed(self) -> int:
+        """Checks, not rows, that failed."""
+        return sum(failures > 0 for *_, failures in self.results)
+
+
+def measure(df: DataFrame, checks: TableChecks) -> Measured:
+    """Count the rows of a table and the violations of its checks.
+
+    Rows and nulls take one pass; only these counts reach the driver.
+    """
+    nulls = [F.count_if(F.col(c).isNull()) for c in checks.not_null]
+    n_rows, *found = df.agg(F.count(F.lit(1)), *nulls).first()
+    results = [(checks.model, "not_null", c, n) for c, n in zip(checks.not_null, found, strict=True)]
+    if checks.unique:
+        results.append((checks.model, "unique", ",".join(checks.unique), check_unique(df, checks.unique).count()))
+    return Measured(n_rows, tuple(results))
+
+
 def failed_checks(results: DataFrame) -> DataFrame:
     """Checks that found violations."""
     return results.filter(~F.col("passed"))

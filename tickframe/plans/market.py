@@ -119,18 +119,24 @@ def build_trades(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> D
     return read_trades(spark, tables)
 
 
+def build_candle_table(spark: SparkSession, tables: MarketTables, width: str) -> DataFrame:
+    """Full build of one candle table, partitioned by day: minutes from the
+    clean trade table, wider candles from the minute table."""
+    if width == "1m":
+        candles = ohlcv(read_trades(spark, tables), "1m")
+    else:
+        candles = rollup_ohlcv(read_candles(spark, tables, "1m"), width)
+    write_table(candles, tables.candles(width), CANDLES_LAYOUT)
+    return read_candles(spark, tables, width)
+
+
 def build_candles(spark: SparkSession, trades: DataFrame, tables: MarketTables) -> dict[str, DataFrame]:
     """Full build of all five candle tables, each partitioned by day.
 
     The minute table is written first and re-read by the four rollups.
     """
     write_table(ohlcv(trades, "1m"), tables.candles("1m"), CANDLES_LAYOUT)
-    m1 = read_candles(spark, tables, "1m")
-    out = {"1m": m1}
-    for width in ROLLUP_WIDTHS:
-        write_table(rollup_ohlcv(m1, width), tables.candles(width), CANDLES_LAYOUT)
-        out[width] = read_candles(spark, tables, width)
-    return out
+    return {"1m": read_candles(spark, tables, "1m")} | {w: build_candle_table(spark, tables, w) for w in ROLLUP_WIDTHS}
 
 
 def quality_suite(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> DataFrame:

@@ -36,7 +36,7 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(updates.select(*target.columns))
 
 
-def _partition_values(df: DataFrame, layout: TableLayout) -> list[dict]:
+def partition_values(df: DataFrame, layout: TableLayout) -> list[dict]:
     """Distinct partition values of ``df`` (one small row per partition)."""
     return [row.asDict() for row in df.select(*layout.partition_names).distinct().collect()]
 
@@ -59,7 +59,7 @@ def only_partitions(df: DataFrame, layout: TableLayout, values: list[dict]) -> D
     return df.filter(near).join(F.broadcast(listed), same, "left_semi")
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has made."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
@@ -96,17 +96,17 @@ def upsert_table(
         upd = with_partition_columns(spark.read.schema(layout.schema).parquet(staged), layout)
 
     target = read_table_at(spark, path, layout, with_partitions=True)
-    touched = _partition_values(upd, layout)
+    touched = partition_values(upd, layout)
     if not keys_fix_partition:
         upd_keys = upd.select(*keys).distinct()
         moved_from = target.select(*keys, *layout.partition_names).join(upd_keys, list(keys), "left_semi")
         known = {tuple(v[n] for n in layout.partition_names) for v in touched}
-        for v in _partition_values(moved_from, layout):
+        for v in partition_values(moved_from, layout):
             if tuple(v[n] for n in layout.partition_names) not in known:
                 touched.append(v)
     if not touched:
         if not keys_fix_partition:
-            _remove_own_folder(spark, staged)
+            remove_own_folder(spark, staged)
         return
     merged = merge_rows(only_partitions(target, layout, touched).select(*layout.columns), upd.select(*layout.columns), keys)
     overwrite_partitions(merged, path, layout)
@@ -118,6 +118,46 @@ def upsert_table(
         differs = F.lit(False)
         for n in layout.partition_names:
             differs = differs | ~F.col(n).eqNullSafe(F.col(f"_u_{n}"))
-        for v in _partition_values(stale.filter(differs), layout):
+        for v in partition_values(stale.filter(differs), layout):
+            clear_partition(spark, path, layout, v)
+        remove_own_folder(spark, staged)
+
+
+def same_keys(keys: Sequence[str], other: str = "_key_"):
+    """Null-safe equality of keys with the same columns under a prefix."""
+    return reduce(and_, (F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in keys))
+
+
+def replace_keys(
+    spark: SparkSession, path: str, changed: DataFrame, updates: DataFrame, keys: Sequence[str], layout: TableLayout
+) -> None:
+    """Put ``updates`` in the place of all rows whose key is among ``changed``.
+
+    A changed key without an update is removed. Keys must fix their partition;
+    nulls are equal. Only partitions of changed keys are rewritten.
+    """
+    if not table_exists(spark, path, layout):
+        write_table(updates, path, layout)
+        return
+    touched = partition_values(with_partition_columns(changed, layout), layout)
+    if not touched:
+        return
+    gone = changed.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+    target = only_partitions(read_table_at(spark, path, layout, with_partitions=True), layout, touched)
+    merged = target.select(*layout.columns).join(gone, same_keys(keys), "left_anti").unionByName(updates.select(*layout.columns))
+    staged = new_work_dir(spark, "replaced-keys")
+    write_table(merged, staged, layout)
+    replace_partitions(spark, path, staged, touched, layout)
+    remove_own_folder(spark, staged)
+
+
+def replace_partitions(spark: SparkSession, path: str, source: str, values: list[dict], layout: TableLayout) -> None:
+    """Give the listed partitions of the table at ``path`` the rows that the table at ``source`` has there."""
+    if not values:
+        return
+    rows = only_partitions(read_table_at(spark, source, layout, with_partitions=True), layout, values)
+    filled = {tuple(v[n] for n in layout.partition_names) for v in partition_values(rows, layout)}
+    overwrite_partitions(rows.select(*layout.columns), path, layout)
+    for v in values:
+        if tuple(v[n] for n in layout.partition_names) not in filled:
             clear_partition(spark, path, layout, v)
-        _remove_own_folder(spark, staged)
