@@ -57,19 +57,20 @@ def test_numbers_keep_all_digits(spark):
 
 def test_files_keep_line_breaks_and_number_text(spark):
     work = new_work_dir(spark, "exact")
-    rows = [("s", NOON, NOON, '{"p":1.10,\n"q":2}'), ("s", None, NOON, "a\nb"), ("s", NOON, NOON, None)]
+    padded = [' {"a":1.10}', '{"a":1} ', '{"a":1}\n']
+    rows = [("s", NOON, NOON, '{"p":1.10,\n"q":2}'), ("s", None, NOON, "a\nb"), ("s", NOON, NOON, None), *[("s", NOON, NOON, p) for p in padded]]
     write_raw_jsonl(spark.createDataFrame(rows, RAW), f"{work}/jsonl")
     got = {r.payload for r in read_raw_jsonl(spark, f"{work}/jsonl").collect()}
-    assert got == {'{"p":1.10, "q":2}', "a\nb", None}
+    assert got == {'{"p":1.10, "q":2}', "a\nb", None, *padded}
     messages = [("t", "one\ntwo"), ("t", ""), ("u", "x")]
     publish_by_topic(spark.createDataFrame(messages, "topic string, value string"), f"{work}/topics")
     assert sorted(tuple(r) for r in read_topics(spark, f"{work}/topics").collect()) == sorted(messages)
 
 
-def test_rows_without_a_symbol_are_valid_in_the_redelivery_summary(spark):
+def test_rows_without_a_symbol_are_invalid_in_the_redelivery_summary(spark):
     raw = spark.createDataFrame([trade(0, 0, 1, "5", None), trade(0, 1, 1, "5", None), trade(0, 0, 2, "0", None)], RAW)
     row = redelivery_summary(stage_trades(raw)).first()
-    assert (row.symbol, row.raw_rows, row.invalid_rows, row.clean_trades, row.repeated_keys) == (None, 3, 1, 1, 1)
+    assert (row.symbol, row.raw_rows, row.invalid_rows, row.clean_trades, row.repeated_keys) == (None, 3, 3, 0, 0)
 
 
 def test_pruned_refresh_equals_a_full_one_and_is_published(spark):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tickframe.plans import feeds, finance, market, storage, symbols
+from tickframe.plans import feeds, finance, gates, market, storage, symbols
 from tickframe.plans.reference import reference_sql
+from tickframe.streaming import jobs as streaming_jobs
 
 from tests.rows import assert_same_rows
 
@@ -24,6 +25,10 @@ CASES = [
     (market.ohlcv_1d, "candles_1d"),
     (market.build_candles_full, "all_candles"),
     (market.market_full_refresh, "market_table_counts"),
+    (gates.market_gated_build, "gated_build"),
+    (streaming_jobs.stream_refresh_market, "all_candles"),
+    (streaming_jobs.stream_active_feeds, "active_feed_rows"),
+    (streaming_jobs.live_market, "live_candles"),
     (market.candle_series_dense, "candle_series_density"),
     (market.null_checks, "trade_layer_null_counts"),
     (market.run_quality_checks, "declared_check_results"),

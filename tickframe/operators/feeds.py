@@ -35,6 +35,11 @@ def _by_subscription(subscription: Column, field: int) -> Column:
     return expr
 
 
+def route_table(subscription: Column) -> Column:
+    """The raw table that a subscription's messages land in."""
+    return _by_subscription(subscription, 3)
+
+
 def route_feeds(messages: DataFrame) -> DataFrame:
     """Tag each delivery with its feed, topic and raw table, by subscription only
     (the text is not read, so broken messages are routed too)."""

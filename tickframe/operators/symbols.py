@@ -91,9 +91,9 @@ def status_changes(snapshots: DataFrame) -> DataFrame:
     return both.filter(changed).select("snapshot_id", "taken_ts", "symbol", "old_status", "new_status")
 
 
-def governing_snapshot(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Trades with ``snapshot_id`` of the latest snapshot taken at or before
-    their ``event_ts``; trades without a time or older than every snapshot
+def governing_snapshot(trades: DataFrame, snapshots: DataFrame, ts: str = "event_ts") -> DataFrame:
+    """Rows with ``snapshot_id`` of the latest snapshot taken at or before
+    their time ``ts``; rows without a time or older than every snapshot
     are left out.
 
     Each closed snapshot span is cut into the UTC hours it covers (one small
@@ -119,14 +119,14 @@ def governing_snapshot(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.col("next_taken_ts").alias("_to"),
         F.explode(F.sequence(floor_ts(F.col("taken_ts"), 3600), floor_ts(last_micro, 3600), hour)).alias("_hour"),
     )
-    timed = trades.filter(F.col("event_ts").isNotNull()).withColumn("_hour", floor_ts(F.col("event_ts"), 3600))
+    timed = trades.filter(F.col(ts).isNotNull()).withColumn("_hour", floor_ts(F.col(ts), 3600))
     cond = (
         (timed["_hour"] == spans["_hour"])
-        & (timed["event_ts"] >= spans["_from"])
-        & (timed["event_ts"] < spans["_to"])
+        & (timed[ts] >= spans["_from"])
+        & (timed[ts] < spans["_to"])
     )
     joined = timed.join(spans, cond, "left")
-    after_latest = F.col("event_ts") >= F.timestamp_micros(F.lit(latest_from))
+    after_latest = F.col(ts) >= F.timestamp_micros(F.lit(latest_from))
     snapshot_id = F.coalesce(F.col("_span_id"), F.when(after_latest, F.lit(latest_id)))
     return joined.withColumn("snapshot_id", snapshot_id.cast("bigint")).filter(F.col("snapshot_id").isNotNull()).select(
         *trades.columns, "snapshot_id"
@@ -145,3 +145,15 @@ def only_active_trades(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     return governed.join(trading, ["snapshot_id", "symbol"]).select(
         "symbol", "trade_id", "event_ts", "price", "qty", "snapshot_id"
     )
+
+
+def trading_when_received(decoded: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Accepted messages whose symbol was TRADING in the symbol list that held
+    when they were received, with that list's ``snapshot_id``.
+
+    ``decoded`` comes from ``decode_messages``. Messages without a symbol or older than
+    the first list are left out; symbols are compared lower-cased.
+    """
+    named = decoded.filter(F.col("reason").isNull() & (F.col("data_kind") == "object") & (F.col("symbol_kind") == "string"))
+    listed = active_symbols(snapshots).select("snapshot_id", "symbol")
+    return governing_snapshot(named, snapshots, "received_ts").join(listed, ["snapshot_id", "symbol"], "left_semi")

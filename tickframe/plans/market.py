@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions.times import floor_ts
 from tickframe.operators import quality
 from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density, vwap
 from tickframe.operators.incremental import check_candle_lookback, cutoff_from, since
@@ -61,7 +62,7 @@ from tickframe.sources.layout import (
     write_table,
 )
 from tickframe.sources.tables import read_table
-from tickframe.sources.upsert import upsert_table
+from tickframe.sources.upsert import only_partitions, partition_values, replace_keys, same_keys, upsert_table
 
 LOG = logging.getLogger(__name__)
 
@@ -101,6 +102,11 @@ class MarketTables:
     def run_status(self) -> str:
         return f"{self.root}/run_status"
 
+    @property
+    def changes(self) -> str:
+        """Per micro-batch, the symbols and minutes whose trades it touched."""
+        return f"{self.root}/changes"
+
     def path(self, name: str) -> str:
         return self.trades if name == "trades" else self.candles(name.removeprefix("ohlcv_"))
 
@@ -288,6 +294,35 @@ def refresh_candles(spark: SparkSession, tables: MarketTables, lookbacks: dict[s
         refresh_rollup(spark, tables, width, lookbacks.get(width))
 
 
+def refresh_changed_candles(spark: SparkSession, tables: MarketTables, changed: DataFrame) -> None:
+    """Compute the candles of the ``changed`` (symbol, minute_bucket) anew at every width.
+
+    Only partitions with a changed candle are read and rewritten. A candle
+    whose trades are all gone is removed.
+    """
+    minutes = changed.select("symbol", F.col("minute_bucket").alias("bucket_ts")).distinct()
+    for width in WIDTHS:
+        bucket = floor_ts(F.col("bucket_ts"), RESOLUTIONS[width].seconds)
+        keys = minutes.select("symbol", bucket.alias("bucket_ts")).distinct()
+        wanted = keys.select(*[F.col(k).alias(f"_key_{k}") for k in CANDLE_KEY])
+        if width == "1m":
+            source, layout, timed = tables.trades, TRADES_LAYOUT, minutes.withColumnRenamed("bucket_ts", "event_ts")
+        else:
+            source, layout, timed = tables.candles("1m"), CANDLES_LAYOUT, keys
+        rows = only_partitions(
+            read_table_at(spark, source, layout, with_partitions=True),
+            layout,
+            partition_values(with_partition_columns(timed, layout), layout),
+        )
+        if width == "1m":
+            same = same_keys(("symbol",)) & F.col("minute_bucket").eqNullSafe(F.col("_key_bucket_ts"))
+            candles = ohlcv(rows.join(wanted, same, "left_semi"), "1m")
+        else:
+            same = same_keys(("symbol",)) & bucket.eqNullSafe(F.col("_key_bucket_ts"))
+            candles = rollup_ohlcv(rows.join(wanted, same, "left_semi"), width)
+        replace_keys(spark, tables.candles(width), keys, candles, CANDLE_KEY, CANDLES_LAYOUT)
+
+
 def incremental_run(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> DataFrame:
     """The scheduled run: merge trades, then candles, within their lookbacks,
     then bring published tables up to date and run all checks.  Returns the

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from tickframe.functions.times import hour_of_day, unix_day_date
@@ -60,6 +60,14 @@ TRADES_LAYOUT = TableLayout(
     cluster_by=("symbol", "event_ts", "trade_id"),
 )
 
+# The same table with the payload of each trade, which settles ties between copies that
+# arrive in different batches. Readers of the clean trades don't see it.
+TRADES_WITH_PAYLOAD_LAYOUT = TableLayout(
+    schema=StructType([*CLEAN_TRADES.fields, StructField("payload", StringType(), True)]),
+    partitions=TRADES_LAYOUT.partitions,
+    cluster_by=TRADES_LAYOUT.cluster_by,
+)
+
 CANDLES_LAYOUT = TableLayout(
     schema=CANDLES,
     partitions=(("bucket_date", (lambda: unix_day_date(F.col("bucket_ts")), DateType())),),

@@ -45,7 +45,9 @@ def write_raw_jsonl(raw: DataFrame, path: str) -> None:
             _iso_utc("ingest_ts").alias("ingest_ts"),
         )
     )
-    is_object = json_text_is_object(parse_complete_json(F.col("payload")))
+    # An object's own text begins and ends with a brace; white space around it would be lost in a line.
+    bare = F.col("payload").startswith("{") & F.col("payload").endswith("}")
+    is_object = bare & json_text_is_object(parse_complete_json(F.col("payload")))
     as_string = F.regexp_extract(F.to_json(F.struct(F.col("payload").alias("p"))), r'^\{"p":(.*)\}$', 1)
     payload = F.when(is_object, F.translate("payload", "\r\n", "  ")).when(F.col("payload").isNotNull(), as_string)
     raw.select(head.alias("h"), payload.alias("p")).select(
