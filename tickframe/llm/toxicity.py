@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table, fold
-from tickframe.llm.text_arrays import spaced, text_chunks
+from tickframe.llm.text_arrays import arrow_bytes, spaced, text_chunks
 
 BITS = 16
 GRAM_BYTES = (3, 4, 5, 6)
@@ -113,11 +113,21 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.searchsorted(ends, start + 1, "right") - 1
             cell, count = np.unique((np.clip(text, 0, None) << BITS) | bucket, return_counts=True)
             cuts = np.searchsorted(cell, np.arange(len(at)) << BITS)
-            out = []
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                share = (count[a:b] / max(1, count[a:b].sum())).astype(np.float32)
-                out.append((cell[a:b] & ((1 << BITS) - 1)).astype(np.uint16).tobytes() + share.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("toxic")[rows], pa.array(out, pa.binary())], ["toxic", "bag"])
+            size = np.diff(cuts)
+            all_of_text = np.diff(np.r_[0, np.cumsum(count)][cuts])
+            share = (count / np.repeat(np.maximum(all_of_text, 1), size)).astype(np.float32)
+            packed = lambda values: [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic")[rows], pa.array(packed((cell & ((1 << BITS) - 1)).astype(np.uint16)), pa.binary()), pa.array(packed(share), pa.binary())],
+                ["toxic", "bucket", "share"],
+            )
+
+
+def _together(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in all rows of a column, copied once, and how many each row has."""
+    parts = [arrow_bytes(chunk) for chunk in column.chunks]
+    values = np.concatenate([np.zeros(0, np.uint8), *(data for data, _ in parts)]).view(kind)
+    return values, np.concatenate([np.zeros(0, np.int64), *(np.diff(at) for _, at in parts)]) // values.itemsize
 
 
 def labelled_bags(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> Examples:
@@ -130,18 +140,14 @@ def labelled_bags(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_
     chosen = F.broadcast(parts[0].unionByName(parts[1]))  # bounded by per_class
     rows = (
         docs.select("doc_id", "text").join(chosen, "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"))
-        .mapInArrow(_bags, "toxic long, bag binary").toArrow()
+        .mapInArrow(_bags, "toxic long, bucket binary, share binary").toArrow()
     )
     toxic = rows.column("toxic").to_numpy().astype(float)
-    bags = rows.column("bag").to_pylist()
-    size = np.array([len(b) // 6 for b in bags], np.int64)
-    return Examples(
-        bucket=np.frombuffer(b"".join(b[: 2 * n] for b, n in zip(bags, size, strict=True)), np.uint16),
-        share=np.frombuffer(b"".join(b[2 * n :] for b, n in zip(bags, size, strict=True)), np.float32) * np.float32(GAIN),
-        at=np.r_[0, np.cumsum(size)],
-        toxic=toxic,
-        weight=_weights(toxic, known),
-    )
+    bucket, size = _together(rows.column("bucket"), np.uint16)
+    share, _ = _together(rows.column("share"), np.float32)
+    del rows  # The sample is held once while the model is fitted.
+    share *= np.float32(GAIN)
+    return Examples(bucket=bucket, share=share, at=np.r_[0, np.cumsum(size)], toxic=toxic, weight=_weights(toxic, known))
 
 
 def _weights(toxic: np.ndarray, known: dict[int, int]) -> np.ndarray:
