@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from tickframe.operators import feeds as ops
 from tickframe.operators.feeds import decode_messages, rejected_messages, route_feeds, to_raw
+from tickframe.plans.feeds import destination_counts, land, read_destination
+from tickframe.session import new_work_dir
+from tickframe.sources.tables import read_table
 
 from tests.builders import at, messages
 
@@ -78,3 +82,15 @@ def test_routing_ignores_the_text(spark):
         ("orderbook", "orderbook-topic", "raw_orderbook"),
         ("tickers", "tickers-topic", "raw_tickers"),
     }
+
+
+def test_one_write_lands_every_destination(spark, tables_dir):
+    decoded = ops.decode_messages(read_table(spark, tables_dir, "feed_messages").unionByName(messages(spark, CASES)))
+    root = new_work_dir(spark, "landing-test")
+    land(decoded, root)
+    wanted = {t: ops.to_raw(decoded, t) for t in ops.RAW_TABLES} | {ops.REJECTED: ops.rejected_messages(decoded)}
+    for dest, want in wanted.items():
+        got = read_destination(spark, root, dest)
+        assert got.columns == want.columns and got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+    land(decoded.filter("reason is null"), f"{root}-clean")
+    assert {r.dest: r.n_rows for r in destination_counts(spark, f"{root}-clean").collect()}[ops.REJECTED] == 0

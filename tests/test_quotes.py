@@ -20,7 +20,7 @@ START = at("2025-12-03 10:00:00")
 def test_book_after_each_update_over_several_stretches(spark, monkeypatch):
     monkeypatch.setattr(quotes, "REPLAYED_UPDATES", 7)
     rng = random.Random(3)
-    rows, expected = [], {}
+    rows, expected, books = [], {}, {}
     for symbol in ("AAA", "BBB"):
         book = {"b": {}, "a": {}}
         for update in range(10, 70, 2):
@@ -42,12 +42,21 @@ def test_book_after_each_update_over_several_stretches(spark, monkeypatch):
             rows.append(("x@depthUpdate", event_ts, event_ts - dt.timedelta(seconds=1), text.replace("1.5", "77")))
             bid, ask = max(book["b"], default=None), min(book["a"], default=None)
             expected[symbol, update] = (bid, book["b"].get(bid), ask, book["a"].get(ask))
+            books[symbol, update] = {("bid", p, q) for p, q in book["b"].items()} | {("ask", p, q) for p, q in book["a"].items()}
     rows.append(("x@depthUpdate", START, START, "{}"))
     rng.shuffle(rows)
     got = quotes.top_of_book(spark.createDataFrame(rows, RAW_ORDERBOOK)).collect()
     assert len(got) == len(expected)
     assert {(r.symbol, r.update_id): (r.bid_price, r.bid_qty, r.ask_price, r.ask_qty) for r in got} == expected
     assert all(r.event_ts.replace(tzinfo=dt.timezone.utc) == START + dt.timedelta(seconds=r.update_id) for r in got)
+    history = quotes.level_history(spark.createDataFrame(rows, RAW_ORDERBOOK)).collect()
+    for (symbol, update), book in books.items():
+        held = [r for r in history if r.symbol == symbol and r.from_update_id <= update and (r.to_update_id is None or r.to_update_id > update)]
+        assert len(held) == len(book) and {(r.side, r.price, r.qty) for r in held} == book
+    starts = {(r.symbol, r.side, r.price, r.from_update_id): r for r in history}
+    assert len(starts) == len(history)
+    # A run ends only where the quantity changes.
+    assert all((n := starts.get((r.symbol, r.side, r.price, r.to_update_id))) is None or n.qty != r.qty for r in history)
 
 
 def test_latest_quote_of_each_trade(spark):
@@ -94,3 +103,11 @@ def test_exchange_candle_replaces_one_with_fewer_trades(spark):
     assert sorted((r.bucket_ts.minute, r.source, r.n_trades, int(r.close)) for r in got) == [
         (0, "trades", 2, 2), (1, "exchange", 2, 5), (2, "exchange", 4, 5), (3, "trades", 1, 2)
     ]
+
+
+def test_an_enormous_price_spoils_no_other_trade(spark):
+    day = "2025-12-03 10:00:"
+    trades = [("AAA", 1, "1e28", "1", f"{day}10", f"{day}10"), ("AAA", 2, "5.5", "1", f"{day}11", f"{day}11")]
+    ticker = spark.createDataFrame([("x", START, START, json.dumps({"s": "AAA", "b": "5", "a": "6.5"}))], RAW_TICKERS)
+    got = quotes.with_quotes(clean_trades(raw_trades(spark, trades)), quotes.ticker_quotes(ticker)).collect()
+    assert {r.trade_id: r.effective_spread for r in got} == {1: Decimal("19999999999999999999999999988.5"), 2: Decimal("0.5")}

@@ -30,6 +30,7 @@ CASES = [
     (streaming_jobs.stream_active_feeds, "active_feed_rows"),
     (streaming_jobs.live_market, "live_candles"),
     (market.candle_series_dense, "candle_series_density"),
+    (market.rolling_24h_stats, "rolling_day"),
     (market.null_checks, "trade_layer_null_counts"),
     (market.run_quality_checks, "declared_check_results"),
     (market.staged_duplicate_keys, "staged_duplicate_keys"),

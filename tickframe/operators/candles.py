@@ -11,7 +11,7 @@ never keeps a list of prices.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_ts, unix_day_date
@@ -133,3 +133,35 @@ def vwap(trades: DataFrame) -> DataFrame:
         F.sum("qty").cast("decimal(38,9)").alias("volume"), F.sum(turnover).alias("_turnover")
     )
     return sums.select("symbol", "bucket_ts", "volume", (F.col("_turnover") / F.col("volume").cast("double")).alias("vwap"))
+
+
+DAY_SECONDS = 86_400
+
+
+def rolling_day(candles: DataFrame) -> DataFrame:
+    """For each minute candle, the figures of its symbol's last 24 hours.
+
+    The window follows the clock: it holds candles later than the row's own
+    minute less 24 hours, up to that minute. A task gets one day of one symbol
+    and the day before it, however long the history is. Candles without a
+    time are left out. The change in price is null if it exceeds its type.
+    """
+    seconds = F.unix_seconds("bucket_ts")
+    day = F.floor(seconds / DAY_SECONDS)
+    timed = candles.filter(F.col("bucket_ts").isNotNull()).withColumns({"_at": seconds, "_own": day})
+    dealt = timed.withColumn("_day", F.explode(F.array("_own", F.col("_own") + 1)))
+    last_day = Window.partitionBy("symbol", "_day").orderBy("_at").rangeBetween(1 - DAY_SECONDS, 0)
+    rolled = dealt.select(
+        "symbol", "bucket_ts", "_own", "_day", "close",
+        F.first("open").over(last_day).alias("open"),
+        F.max("high").over(last_day).alias("high"),
+        F.min("low").over(last_day).alias("low"),
+        F.sum("volume").over(last_day).cast("decimal(38,9)").alias("volume"),
+        F.sum("n_trades").over(last_day).alias("n_trades"),
+    ).filter("_own = _day")
+    change = (F.col("close").try_cast("decimal(37,9)") - F.col("open").try_cast("decimal(37,9)")).try_cast("decimal(38,9)")
+    return rolled.withColumn("price_change", change).select(
+        *CANDLE_COLUMNS,
+        "price_change",
+        (F.lit(100.0) * F.col("price_change").cast("double") / F.col("open").cast("double")).alias("price_change_pct"),
+    )

@@ -64,8 +64,12 @@ def with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = events.withColumn("_quote", F.last("_quote", ignorenulls=True).over(so_far)).filter("_trade is not null")
-    # Two places less leave room for exact sums.
-    price, bid, ask = (F.col(c).cast("decimal(36,9)") for c in ("_trade.price", "_quote.bid", "_quote.ask"))
+    # Two places less leave room for exact sums. The rare amounts that need all places lose their last decimals instead.
+    amounts = [F.col(c) for c in ("_trade.price", "_quote.bid", "_quote.ask")]
+    price, bid, ask = (c.try_cast("decimal(36,9)") for c in amounts)
+    exact = F.abs((price - bid) + (price - ask)).try_cast(DECIMAL)
+    price, bid, ask = (c.try_cast("decimal(38,7)") for c in amounts)
+    rounded = F.abs(F.try_add(F.try_subtract(price, bid), F.try_subtract(price, ask))).try_cast(DECIMAL)
     return met.select(
         "symbol",
         "_trade.trade_id",
@@ -75,7 +79,7 @@ def with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         F.col("_quote.event_ts").alias("quote_ts"),
         "_quote.bid",
         "_quote.ask",
-        F.abs((price - bid) + (price - ask)).cast(DECIMAL).alias("effective_spread"),
+        F.coalesce(exact, rounded).alias("effective_spread"),
     )
 
 
@@ -106,13 +110,10 @@ def _replay(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns).astype({"micros": "Int64"})
 
 
-def top_of_book(raw_depth: DataFrame) -> DataFrame:
-    """Best bid and ask of a symbol after each order-book update.
+def depth_updates(raw_depth: DataFrame) -> DataFrame:
+    """Order-book updates by symbol and ``update_id``: event_ts and the named levels ``b`` and ``a``.
 
-    Updates apply in the order of their ids to a book that starts empty; a
-    repeated id counts once, by its latest load. Each symbol's updates are cut
-    into stretches. A level lives until its price is named again, so the book
-    at the start of a stretch is known without replaying the ones before.
+    A repeated id counts once, by its latest load.
     """
     v = F.col("_v")
     parsed = raw_depth.select("event_ts", "ingest_ts", "payload", _event("payload").alias("_v")).select(
@@ -124,20 +125,59 @@ def top_of_book(raw_depth: DataFrame) -> DataFrame:
         *[F.try_variant_get(v, f"$.{side}", "array<array<string>>").alias(side) for side in "ba"],
     )
     usable = evaluate_once(parsed).filter("symbol is not null and update_id is not null")
-    latest = dedupe_latest(usable, ("symbol", "update_id"), latest_first("event_ts", "payload")).drop("payload", "ingest_ts")
-    number = F.row_number().over(Window.partitionBy("symbol").orderBy("update_id"))
-    updates = latest.withColumn("part", F.floor((number - 1) / REPLAYED_UPDATES))
+    return dedupe_latest(usable, ("symbol", "update_id"), latest_first("event_ts", "payload")).drop("payload", "ingest_ts")
+
 
+def named_levels(updates: DataFrame, *keep: str) -> DataFrame:
+    """The levels that each update names: its columns ``keep``, side ('b' or 'a'), price and the last qty given for it."""
     sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("levels")) for side in "ba"])
-    levels = (
-        updates.select("symbol", "update_id", "part", F.inline(sides))
-        .select("symbol", "update_id", "part", "side", F.posexplode("levels").alias("place", "level"))
+    return (
+        updates.select(*keep, F.inline(sides))
+        .select(*keep, "side", F.posexplode("levels").alias("place", "level"))
         .withColumn("price", F.get("level", F.lit(0)).try_cast(DECIMAL))
         .withColumn("qty", F.get("level", F.lit(1)).try_cast(DECIMAL))
         .filter("price is not null and qty is not null")
-        .groupBy("symbol", "part", "update_id", "side", "price")
+        .groupBy(*keep, "side", "price")
         .agg(F.max_by("qty", "place").alias("qty"))
     )
+
+
+def level_history(raw_depth: DataFrame) -> DataFrame:
+    """How long each price level of the order books held which quantity.
+
+    One row per run of updates with the same quantity above 0. The book after
+    update u is the rows with ``from_update_id`` <= u and ``to_update_id`` null or above u.
+    Only the updates that name one price are ordered together.
+    """
+    levels = named_levels(depth_updates(raw_depth), "symbol", "update_id", "event_ts")
+    level = Window.partitionBy("symbol", "side", "price").orderBy("update_id")
+    changes = levels.withColumn("_before", F.lag("qty", 1, 0).over(level)).filter("qty <> _before")
+    runs = changes.withColumns({"to_update_id": F.lead("update_id").over(level), "to_ts": F.lead("event_ts").over(level)})
+    return runs.filter("qty > 0").select(
+        "symbol",
+        F.when(F.col("side") == "b", "bid").otherwise("ask").alias("side"),
+        "price",
+        "qty",
+        F.col("update_id").alias("from_update_id"),
+        "to_update_id",
+        F.col("event_ts").alias("from_ts"),
+        "to_ts",
+    )
+
+
+def top_of_book(raw_depth: DataFrame) -> DataFrame:
+    """Best bid and ask of a symbol after each order-book update.
+
+    Updates apply in the order of their ids to a book that starts empty; a
+    repeated id counts once, by its latest load. Each symbol's updates are cut
+    into stretches. A level lives until its price is named again, so the book
+    at the start of a stretch is known without replaying the ones before.
+    """
+    latest = depth_updates(raw_depth)
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("update_id"))
+    updates = latest.withColumn("part", F.floor((number - 1) / REPLAYED_UPDATES))
+
+    levels = named_levels(updates, "symbol", "part", "update_id")
     named_again = F.lead("part").over(Window.partitionBy("symbol", "side", "price").orderBy("update_id"))
     last = updates.groupBy("symbol").agg(F.max("part").alias("last"))
     opening = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.json import evaluate_once, json_member, parse_json_text
@@ -182,9 +182,14 @@ def kline_reconciliation(klines: DataFrame, candles: DataFrame) -> DataFrame:
     joined = k.join(c.withColumn("_in_c", F.lit(True)), ["symbol", "bucket_ts"], "full_outer")
     in_k = F.coalesce(F.col("_in_k"), F.lit(False))
     in_c = F.coalesce(F.col("_in_c"), F.lit(False))
-    narrow = "decimal(37,9)"
-    close_diff = (F.col("close").cast(narrow) - F.col("_c_close").cast(narrow)).cast(PRICE)
-    volume_diff = (F.col("volume").cast(narrow) - F.col("_c_volume").cast(narrow)).cast(PRICE)
+    # One place less leaves room for an exact difference; larger amounts lose their last decimals instead.
+    narrow, rounded = "decimal(37,9)", "decimal(38,7)"
+
+    def diff(a: str, b: str) -> Column:
+        exact = (F.col(a).try_cast(narrow) - F.col(b).try_cast(narrow)).try_cast(PRICE)
+        return F.coalesce(exact, F.try_subtract(F.col(a).try_cast(rounded), F.col(b).try_cast(rounded)).try_cast(PRICE))
+
+    close_diff, volume_diff = diff("close", "_c_close"), diff("volume", "_c_volume")
     trades_diff = F.col("n") - F.col("n_trades")
     both = in_k & in_c
     matches = both & F.coalesce((close_diff == 0) & (volume_diff == 0) & (trades_diff == 0), F.lit(False))

@@ -1,20 +1,21 @@
 """Feed landing jobs: message log to raw tables.
 
-``land`` decodes the log once, keeps the decoded rows for the five writes
-(four raw tables and the quarantine of rejected messages) and appends each
-destination.  Redelivered copies are kept: the raw layer is at-least-once,
-and the clean layer removes duplicates later.
+``land`` decodes the log once and writes it once, partitioned by destination
+(four raw tables and the quarantine of rejected messages). Redelivered copies
+are kept: the raw layer is at-least-once, and the clean layer removes
+duplicates later.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickframe.operators import feeds as ops
+from tickframe.operators.drift import feed_schema
 from tickframe.operators.reports import (
     feed_freshness,
     feed_lag_quantiles,
@@ -24,9 +25,9 @@ from tickframe.operators.reports import (
     union_raw_feeds,
 )
 from tickframe.plans.market import MarketTables, all_candles, build_candles, build_trades
-from tickframe.schemas import RAW_FEED_TABLES
+from tickframe.schemas import RAW_FEED_TABLES, REJECTED_MESSAGES, TABLE_SCHEMAS
 from tickframe.session import new_work_dir, use_utc
-from tickframe.sources.raw import append_raw, publish_by_topic, read_raw, read_topics
+from tickframe.sources.raw import publish_by_topic, read_topics
 from tickframe.sources.tables import read_table
 
 DESTINATIONS = (*ops.RAW_TABLES, ops.REJECTED)
@@ -41,42 +42,56 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.decode_messages(_messages(spark, tables_dir))
 
 
-def land(decoded: DataFrame, root: str) -> dict[str, str]:
-    """Append accepted rows to the four raw tables and rejected ones to the
-    quarantine, all under ``root``; returns the destination paths."""
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {dest: f"{root}/{dest}" for dest in DESTINATIONS}
-    try:
-        for table in ops.RAW_TABLES:
-            append_raw(ops.to_raw(decoded, table), paths[table])
-        append_raw(ops.rejected_messages(decoded), paths[ops.REJECTED])
-    finally:
-        decoded.unpersist()
-    return paths
-
-
-def destination_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows stored in each destination: (dest, n_rows)."""
-    parts = [
-        spark.read.parquet(path).select(F.lit(dest).alias("dest"), F.count(F.lit(1)).alias("n_rows"))
-        for dest, path in paths.items()
-    ]
+def land(decoded: DataFrame, root: str) -> None:
+    """Append accepted messages to their raw tables and rejected ones to the quarantine, all under ``root``.
+
+    One write serves all destinations: each message fills the columns of its
+    own, and a reader asks only for those of one table.
+    """
+    rejected = F.col("reason").isNotNull()
+    dest = F.when(rejected, F.lit(ops.REJECTED)).otherwise(ops.route_table(F.col("subscription")))
+    keys = {
+        key: F.when(~rejected & F.col("subscription").isin([r[0] for r in ops.FEED_ROUTES if r[4] == key]), F.col("stream_key"))
+        for key in ("stream", "s")
+    }
+    accepted = {"event_ts": "event_ts", "ingest_ts": "received_ts", "payload": "data"}
+    refused = ("message_id", "attempt", "subscription", "received_ts", "data", "reason")
+    rows = decoded.select(
+        *[column.alias(key) for key, column in keys.items()],
+        *[F.when(~rejected, F.col(c)).alias(name) for name, c in accepted.items()],
+        *[F.when(rejected, F.col(c)).alias(c) for c in refused],
+        dest.alias("dest"),
+    )
+    rows.filter(F.col("dest").isNotNull()).write.mode("append").partitionBy("dest").parquet(root)
+
+
+def read_destination(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """One raw table or the quarantine, as ``land`` wrote it under ``root``."""
+    schema = REJECTED_MESSAGES if dest == ops.REJECTED else TABLE_SCHEMAS[dest]
+    rows = spark.read.schema(StructType([*schema.fields, StructField("dest", StringType())])).parquet(root)
+    return rows.filter(F.col("dest") == dest).select(*schema.names)
+
+
+def destination_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored in each destination, those without any included: (dest, n_rows)."""
+    parts = [read_destination(spark, root, d).select(F.lit(d).alias("dest"), F.count(F.lit(1)).alias("n_rows")) for d in DESTINATIONS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def land_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch landing of the whole message log; returns rows per destination."""
-    paths = land(_decoded(spark, tables_dir), new_work_dir(spark, "landing"))
-    return destination_counts(spark, paths)
+    root = new_work_dir(spark, "landing")
+    land(_decoded(spark, tables_dir), root)
+    return destination_counts(spark, root)
 
 
 def feed_to_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the message log to candles: land all feeds, clean the trades that
     arrived and build the five candle tables; returns every candle with its width."""
     root = new_work_dir(spark, "feed-to-candles")
-    paths = land(_decoded(spark, tables_dir), f"{root}/raw")
+    land(_decoded(spark, tables_dir), f"{root}/raw")
     tables = MarketTables(root)
-    build_candles(spark, build_trades(spark, read_raw(spark, paths["raw_trades"]), tables), tables)
+    build_candles(spark, build_trades(spark, read_destination(spark, f"{root}/raw", "raw_trades"), tables), tables)
     return all_candles(spark, tables)
 
 
@@ -130,6 +145,11 @@ def publish_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topics(spark, path)
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of every feed's messages, with the time of the first and last of each."""
+    return feed_schema(_messages(spark, tables_dir))
+
+
 def message_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker message ids delivered more than once."""
     return message_redeliveries(_messages(spark, tables_dir))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.times import floor_ts
 from tickframe.operators import quality
-from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rollup_ohlcv, series_density, vwap
+from tickframe.operators.candles import CANDLE_COLUMNS, ohlcv, rolling_day, rollup_ohlcv, series_density, vwap
 from tickframe.operators.incremental import check_candle_lookback, cutoff_from, since
-from tickframe.operators.quotes import ticker_quotes, top_of_book, with_quotes
+from tickframe.operators.quotes import level_history, ticker_quotes, top_of_book, with_quotes
 from tickframe.operators.reports import (
     backfilled_candles,
     exchange_candles,
@@ -509,6 +509,17 @@ def orderbook_top_of_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_of_book(read_table(spark, tables_dir, "raw_depth"))
 
 
+def orderbook_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each price level of the order books held which quantity."""
+    use_utc(spark)
+    return level_history(read_table(spark, tables_dir, "raw_depth"))
+
+
+def rolling_24h_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and traded minute, the price range, volume and price change of the last 24 hours."""
+    return rolling_day(ohlcv_1m(spark, tables_dir))
+
+
 def kline_vs_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final exchange klines against minute candles built from trades."""
     use_utc(spark)

@@ -38,6 +38,16 @@ FEED_MESSAGES = _schema(
     ("data", StringType()),
 )
 
+# Messages the loader can't store, with the reason.
+REJECTED_MESSAGES = _schema(
+    ("message_id", LongType()),
+    ("attempt", IntegerType()),
+    ("subscription", StringType()),
+    ("received_ts", TimestampType()),
+    ("data", StringType()),
+    ("reason", StringType()),
+)
+
 RAW_TRADES = _schema(
     ("stream", StringType()),
     ("event_ts", TimestampType()),
