@@ -46,6 +46,9 @@ def test_checksums_and_context(spark):
         "IBAN GB82 WEST 1234 5698 7654 33 today": [],
         "please call 619 555-0053": ["tel"],
         "part 619 555-0053": [],
+        'TOKEN = "1beb58b8af68854f0e01b4ad40cdbb6a"': ["secret"],
+        "api_key: Ab3-defghijklmn": ["secret"],
+        "password=short1 token: internationally tokens=abcdefgh12345678": [],
     }
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     for r in with_personal_spans(docs).collect():

@@ -17,7 +17,7 @@ from tickframe.llm.inputs import corpus_table
 _JOINT = "\x01"
 
 #: Kinds in the order in which their spans are listed. The first four are found wherever their checks pass.
-KINDS = ("email", "ip", "card", "phone", "iban", "tel")
+KINDS = ("email", "ip", "card", "phone", "iban", "tel", "secret")
 BASE_KINDS = KINDS[:4]
 
 _LOCAL = rf"[A-Za-z0-9._%+{_JOINT}-]"
@@ -28,9 +28,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9\x20]{11,40}(?![a-z0-9])",
     "tel": r"(?<![0-9+().-])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
+    "secret": r"(?i)(?<![a-z0-9])(?:pass(?:word|wd)?|pwd|secret|token|api[_-]?key|access[_-]?key)[\x22']?\x20{0,3}[=:]\x20{0,3}[\x22']?[a-z0-9+/_.~-]{12,}+",
 }
 #: Score of a span whose check passed, and what a context word within ``CONTEXT_CHARS`` before it adds.
-SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.9, "tel": 0.4}
+SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.8, "iban": 0.9, "tel": 0.4, "secret": 0.8}
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
 CONTEXT = {
@@ -40,6 +41,7 @@ CONTEXT = {
     "phone": r"(?i)\b(?:call|phone|tel|mobile|fax|contact)\b",
     "iban": r"(?i)\b(?:iban|account|bank|konto)\b",
     "tel": r"(?i)\b(?:call|phone|tel|mobile|fax|contact)\b",
+    "secret": r"(?i)\b(?:login|user|auth|config)\b",
 }
 MIN_SCORE = 0.6
 
@@ -70,6 +72,8 @@ CHECKS = {
     "phone": lambda m: F.length(_digits(m)).between(9, 15),
     "iban": _mod_97_is_1,
     "tel": lambda m: F.lit(True),
+    # Keys are drawn at random and all but surely hold a digit; words that merely follow "password:" don't.
+    "secret": lambda m: F.regexp_like(m, F.lit("[0-9]")),
 }
 
 
@@ -114,7 +118,7 @@ def with_personal_spans(docs: DataFrame) -> DataFrame:
     Returns ``doc`` (the whole input row), ``text`` (null is empty) and
     ``spans``: kind, start, end and score of each span, by kind and then by
     start. Positions count characters, from 0, the end is exclusive. Further
-    kinds (``iban``, ``tel``) are left out where they touch one of the first
+    kinds (``iban``, ``tel``, ``secret``) are left out where they touch one of the first
     four. Rows are neither dropped nor merged.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
