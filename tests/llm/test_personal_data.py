@@ -55,6 +55,31 @@ def test_checksums_and_context(spark):
         assert [s.kind for s in r.spans] == texts[r.text]
 
 
+def test_texts_with_very_many_matches(spark):
+    rng = random.Random(3)
+    parts = ["10.0.0.1", "é a@b.co", "300.1.1.1", "call 619 555-0053", "+1 619 555 0053", "4111 1111 1111 1111", "tel 619.555.0053"]
+    text = "\n".join(rng.choices(parts, k=60_000))
+    docs = spark.createDataFrame([(text,), ("10.0.0.1 " * 200_000,)], "text string")
+    mixed, log = with_personal_spans(docs).collect()
+    assert len(log.spans) == 200_000 and (log.spans[-1].start, log.spans[-1].end) == (1_799_991, 1_799_999)
+    base = [(s.kind, s.start, s.end) for s in mixed.spans if s.kind in ("email", "ip", "card", "phone")]
+    assert base == expected(text)
+    taken = bytearray(len(text))
+    for _, start, end in base:
+        taken[start:end] = b"\1" * (end - start)
+    local = [(m.start(), m.end()) for m in re.finditer(r"(?<![0-9+().-])[0-9]{3}[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9-])", text)]
+    assert [(s.start, s.end) for s in mixed.spans if s.kind == "tel"] == [(a, b) for a, b in local if not any(taken[a:b])]
+
+    out, at = [], 0
+    for start, end, kind in sorted((s.start, s.end, s.kind) for s in mixed.spans):
+        if start >= at:
+            out += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    hidden = redact(docs).collect()
+    assert hidden[0].text == "".join(out) + text[at:]
+    assert hidden[1].text == "<ip> " * 200_000
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [(1, "é mail a@b.co, card 4111 1111 1111 1111.", 5), (2, "clean", None), (3, None, 1), (None, "", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")

@@ -4,10 +4,14 @@ Everything here is a built-in Spark expression. A pattern's matches and the
 text between them give the position of each match, so no text is sent to
 Python. Patterns use single character classes and possessive repeats only:
 their time grows with the text's length, also on very long runs of digits.
+Nothing looks up a place by counting characters from the start of the text, so
+log files with hundreds of thousands of addresses take seconds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,10 @@ CONTEXT = {
     "secret": r"(?i)\b(?:login|user|auth|config)\b",
 }
 MIN_SCORE = 0.6
+#: So many matches with the text before each fill ``CONTEXT_CHARS``: the shortest match has four characters.
+_REACH = CONTEXT_CHARS // 4
+#: Long texts are cut into pieces of so many characters before parts are taken out of them.
+_PIECE = 1024
 
 
 def _digits(match: Column) -> Column:
@@ -77,39 +85,95 @@ CHECKS = {
 }
 
 
-def _spans(kind: str, text: Column, gaps: Column, found: Column) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _before(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all earlier ones taken together by ``add``, beginning with 0.
+
+    An array is copied for each element that it grows by. Results are therefore
+    listed in blocks, about as many as there are numbers in each.
+    """
+
+    def listed(first: Column, block: Column) -> Column:
+        every = F.aggregate(block, F.array(first), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+        return F.slice(every, 1, F.size(block))
+
+    def run(numbers: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.size(numbers) - 1, size), lambda at: F.slice(numbers, at + 1, size))
+        return _let(
+            blocks,
+            lambda blocks: F.flatten(
+                F.zip_with(
+                    listed(F.lit(0), F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), add))),
+                    blocks,
+                    listed,
+                )
+            ),
+        )
+
+    return _let(numbers, lambda n: F.when(F.size(n) > 0, run(n)).otherwise(F.expr("cast(array() as array<int>)")))
+
+
+def _spans(kind: str, gaps: Column, found: Column) -> Column:
     """Checked and scored spans of one kind: what lies between matches and the matches give their positions."""
-    start = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match")),
-        F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,match:string>>) as out)"),
-        lambda s, x: F.struct(
-            (s["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-            F.concat(
-                s["out"],
-                F.array(
-                    F.struct(
-                        (s["at"] + F.length(x["gap"])).alias("start"),
-                        (s["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-                        x["match"].alias("match"),
-                    )
+    last = lambda text: F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+    def score(x: Column, tails: Column) -> Column:
+        earlier = F.slice(tails, F.greatest(x["nth"] - _REACH + 1, F.lit(1)), F.least(x["nth"], F.lit(_REACH)))
+        context = last(F.concat(F.array_join(earlier, ""), x["gap"]))
+        return F.lit(SCORES[kind]) + F.when(F.regexp_like(context, F.lit(CONTEXT[kind])), CONTEXT_BONUS).otherwise(0.0)
+
+    def scored(pairs: Column) -> Column:
+        at = _before(F.transform(pairs, lambda x: F.length(x["gap"]) + F.length(x["match"])), lambda a, b: a + b)
+        placed = F.transform(
+            F.zip_with(pairs, at, lambda x, at: F.struct(x["gap"], x["match"], (at + F.length(x["gap"])).alias("start"))),
+            lambda x, nth: F.struct(nth.alias("nth"), last(x["gap"]).alias("gap"), x["match"], x["start"]),
+        )
+        return _let(
+            F.transform(pairs, lambda x: last(F.concat(x["gap"], x["match"]))),
+            lambda tails: F.transform(
+                F.filter(placed, lambda x: CHECKS[kind](x["match"])),
+                lambda x: F.struct(
+                    F.lit(kind).alias("kind"),
+                    x["start"].alias("start"),
+                    (x["start"] + F.length(x["match"])).alias("end"),
+                    score(x, tails).alias("score"),
                 ),
-            ).alias("out"),
-        ),
-        lambda s: s["out"],
-    )
+            ),
+        )
 
-    def score(x: Column) -> Column:
-        before = F.substr(text, F.greatest(F.lit(1), x["start"] + 1 - CONTEXT_CHARS), F.least(x["start"], F.lit(CONTEXT_CHARS)))
-        return F.lit(SCORES[kind]) + F.when(F.regexp_like(before, F.lit(CONTEXT[kind])), CONTEXT_BONUS).otherwise(0.0)
+    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"))
+    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
+    return F.when(F.size(found) > 0, F.filter(_let(pairs, scored), lambda x: x["score"] >= MIN_SCORE)).otherwise(none)
 
-    passed = F.transform(
-        F.filter(start, lambda x: CHECKS[kind](x["match"])),
-        lambda x: F.struct(
-            F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), score(x).alias("score")
-        ),
+
+def _apart(spans: Column, base: Column) -> Column:
+    """Those of the spans of one kind that share no character with any span of ``base``."""
+
+    def run(events: Column) -> Column:
+        # What starts before the end of a span touches it if it also reaches over the span's start.
+        reached = _before(F.transform(events, lambda e: e["reach"]), _larger)
+        free = F.zip_with(events, reached, lambda e, r: F.when((e["base"] == 0) & (r <= e["span"]["start"]), e["span"]))
+        return F.filter(free, lambda x: x.isNotNull())
+
+    def event(at: Column, is_base: int, reach: Column, span: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(is_base).alias("base"), reach.alias("reach"), span.alias("span"))
+
+    events = F.array_sort(
+        F.concat(
+            F.transform(base, lambda x: event(x["start"], 1, x["end"], x)),
+            F.transform(spans, lambda x: event(x["end"], 0, F.lit(0), x)),
+        )
     )
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,score:double>>)")
-    return F.when(F.size(found) > 0, F.filter(passed, lambda x: x["score"] >= MIN_SCORE)).otherwise(none)
+    return F.when((F.size(spans) > 0) & (F.size(base) > 0), _let(events, run)).otherwise(spans)
 
 
 def with_personal_spans(docs: DataFrame) -> DataFrame:
@@ -145,13 +209,10 @@ def with_personal_spans(docs: DataFrame) -> DataFrame:
         ),
     )
     rows = rows.select(
-        "doc", "text", *(_spans(k, F.col("text"), F.col(f"gaps_{k}"), F.col(f"found_{k}")).alias(k) for k in KINDS)
+        "doc", "text", *(_spans(k, F.col(f"gaps_{k}"), F.col(f"found_{k}")).alias(k) for k in KINDS)
     )
     base = F.concat(*BASE_KINDS)
-    more = [
-        F.filter(k, lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-        for k in KINDS[len(BASE_KINDS) :]
-    ]
+    more = [_apart(F.col(k), F.col("base")) for k in KINDS[len(BASE_KINDS) :]]
     return rows.select("doc", "text", base.alias("base"), *KINDS[len(BASE_KINDS) :]).select(
         "doc", "text", F.concat("base", *more).alias("spans")
     )
@@ -163,17 +224,27 @@ def redact(docs: DataFrame) -> DataFrame:
     Spans that overlap are replaced together, under the kind of the first.
     Texts without personal data, null ones included, stay as they are.
     """
-    piece = lambda at, end: F.substr("text", at + 1, end - at)
-    hidden = F.aggregate(
-        F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"]))),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(x["start"] < s["at"], s["out"])
-            .otherwise(F.concat(s["out"], piece(s["at"], x["start"]), F.lit("<"), x["kind"], F.lit(">")))
-            .alias("out"),
+
+    def part(pieces: Column, at: Column, end: Column) -> Column:
+        first, last = (F.floor(x / _PIECE).cast("int") for x in (at, end))
+        return F.substr(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), at % _PIECE + 1, end - at)
+
+    def hide(pieces: Column, spans: Column) -> Column:
+        done = _before(F.transform(spans, lambda x: x["end"]), _larger)
+        runs = F.filter(
+            F.zip_with(spans, done, lambda x, done: F.struct(x["start"], x["kind"], done.alias("done"))),
+            lambda x: x["start"] >= x["done"],
+        )
+        shown = F.transform(runs, lambda x: F.concat(part(pieces, x["done"], x["start"]), F.lit("<"), x["kind"], F.lit(">")))
+        rest = part(pieces, F.array_max(F.transform(spans, lambda x: x["end"])), F.length("text"))
+        return F.concat(F.array_join(shown, ""), rest)
+
+    hidden = _let(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)),
+        lambda pieces: _let(
+            F.array_sort(F.transform("spans", lambda x: F.struct(x["start"], x["end"], x["kind"]))),
+            lambda spans: hide(pieces, spans),
         ),
-        lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1)),
     )
     text = F.when(F.size("spans") > 0, hidden).otherwise(F.col("doc.text"))
     return with_personal_spans(docs).select(
