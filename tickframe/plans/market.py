@@ -41,6 +41,7 @@ from tickframe.operators.trades import (
     valid_trades,
     with_time_buckets,
 )
+from tickframe.operators.versions import candle_versions
 from tickframe.schemas import (
     CANDLE_KEY,
     RESOLUTIONS,
@@ -520,6 +521,11 @@ def rolling_24h_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_day(ohlcv_1m(spark, tables_dir))
 
 
+def point_in_time_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each minute candle, with the time during which it was the one known."""
+    return candle_versions(_raw(spark, tables_dir))
+
+
 def kline_vs_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final exchange klines against minute candles built from trades."""
     use_utc(spark)
