@@ -165,6 +165,19 @@ def level_history(raw_depth: DataFrame) -> DataFrame:
     )
 
 
+def _in_stretches(updates: DataFrame) -> DataFrame:
+    """Each update with the number of its stretch, ``part``: fewer than twice ``REPLAYED_UPDATES`` updates of a symbol in a row.
+
+    Updates are counted by ranges of ids, and only these counts are added up
+    in order. The updates of a busy symbol are never sorted in one task.
+    """
+    ranged = updates.withColumn("_range", F.floor(F.col("update_id") / REPLAYED_UPDATES))
+    counts = ranged.groupBy("symbol", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    up_to = F.sum("_n").over(Window.partitionBy("symbol").orderBy("_range"))
+    stretches = counts.select("symbol", "_range", F.floor((up_to - F.col("_n")) / REPLAYED_UPDATES).alias("part"))
+    return ranged.join(stretches, ["symbol", "_range"]).drop("_range")
+
+
 def top_of_book(raw_depth: DataFrame) -> DataFrame:
     """Best bid and ask of a symbol after each order-book update.
 
@@ -173,9 +186,7 @@ def top_of_book(raw_depth: DataFrame) -> DataFrame:
     into stretches. A level lives until its price is named again, so the book
     at the start of a stretch is known without replaying the ones before.
     """
-    latest = depth_updates(raw_depth)
-    number = F.row_number().over(Window.partitionBy("symbol").orderBy("update_id"))
-    updates = latest.withColumn("part", F.floor((number - 1) / REPLAYED_UPDATES))
+    updates = _in_stretches(depth_updates(raw_depth))
 
     levels = named_levels(updates, "symbol", "part", "update_id")
     named_again = F.lead("part").over(Window.partitionBy("symbol", "side", "price").orderBy("update_id"))
