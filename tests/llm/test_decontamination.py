@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tickframe.llm.decontamination import banded_distance, benchmark_passages
+from tickframe.llm.decontamination import banded_distances, benchmark_passages
 
 
 def edit_distance_in(passage: bytes, text: bytes) -> int:
@@ -30,7 +30,7 @@ def test_banded_distance_is_the_edit_distance():
             at = rng.randrange(len(other))
             other[at : at + rng.randint(0, 1)] = rng.choice([b"", b"x", b"a"])
         text = bytes(rng.choices(b"abc", k=6)) + bytes(other) + bytes(rng.choices(b"abc", k=6))
-        got, _ = banded_distance(np.frombuffer(passage, np.uint8), np.frombuffer(text, np.uint8), 30)
+        (got,), _ = banded_distances([np.frombuffer(passage, np.uint8)], [np.frombuffer(text, np.uint8)], 30)
         if edit_distance_in(passage, text) <= 3:
             assert got == edit_distance_in(passage, text)
 
@@ -70,6 +70,30 @@ def test_finds_planted_passages_and_nothing_else(spark):
             assert " ".join(part).strip(".") == items[r.item_id][1].lower().strip(".")
 
 
+def test_equals_the_edit_distance_to_every_text(spark):
+    rng = random.Random(4)
+    opening = "which of the following statements about the answer is true "
+    items = [opening * (i % 2) + prose(rng, rng.randint(3, 12)) for i in range(40)]
+    docs = [opening * 8, opening + prose(rng, 10)]
+    for _ in range(40):
+        part = list(rng.choice(items))
+        for _ in range(rng.randint(0, len(part) // 12)):
+            part[rng.randrange(len(part))] = rng.choice(["", "x", "ab"])
+        docs.append(" ".join(f"{prose(rng, rng.randint(0, 6))} {''.join(part)} {prose(rng, rng.randint(0, 6))}".split()))
+
+    def within(passage, text):
+        allowed = min(len(passage) // 20, (len(passage) - 12) // 12)
+        return edit_distance_in(passage.encode(), text.encode()) <= allowed
+
+    expected = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if len(item) >= 12 and within(item, text)}
+    got = benchmark_passages(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == expected
+    assert 10 < len(expected) < 60
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text that has nothing in it")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -5,7 +5,9 @@ shares m - q + 1 - k * q of its q-grams with the document, all near one
 diagonal (position in the document less position in the passage). Shared
 q-grams are counted in diagonal bands that overlap by half, so every such
 occurrence falls wholly into one band; bands that reach the bound are
-verified by an alignment within the band.
+verified by an alignment within the band. The lemma holds for any choice of a
+passage's q-grams: of n chosen ones, n - k * q remain. Phrases that very many
+passages share are therefore left out of the count.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ BYTES_PER_EDIT = 20
 #: Passages are searched in blocks of about so many bytes, each sent to every task.
 BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
+#: Q-grams that more passages of a block share than this don't vote, as long as so many votes can still be asked for.
+COMMON = 16
+LEAST_VOTES = 4
+#: Passages that are aligned together have about so many bytes.
+ALIGNED_BYTES = 1 << 20
 
 
 def plain_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,10 +82,15 @@ class Passages:
         edits = np.minimum(size // BYTES_PER_EDIT, (size - Q) // Q)
         grams = [qgrams(t) for t in texts]
         key = np.concatenate([np.zeros(0, np.uint64), *grams])
-        order = np.argsort(key, kind="stable")
         item = np.repeat(np.arange(len(texts)), [len(g) for g in grams]).astype(np.int64)
         place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
-        return cls(ids[long], texts, edits, size - Q + 1 - edits * Q, key[order], item[order], place[order])
+        _, same, count = np.unique(key, return_inverse=True, return_counts=True)
+        rarest = np.lexsort((place, count[same], item))
+        nth = np.arange(len(key)) - np.repeat(np.cumsum(size - Q + 1) - (size - Q + 1), size - Q + 1)
+        voting = rarest[(nth < (edits * Q + LEAST_VOTES)[item]) | (count[same][rarest] <= COMMON)]
+        needed = np.bincount(item[voting], minlength=len(texts)) - edits * Q
+        order = voting[np.argsort(key[voting], kind="stable")]
+        return cls(ids[long], texts, edits, needed, key[order], item[order], place[order])
 
     def filter(self) -> np.ndarray:
         seen = np.zeros(1 << _FILTER_BITS, bool)
@@ -86,23 +98,40 @@ class Passages:
         return seen
 
 
-def banded_distance(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
-    """Fewest edits that turn the passage into a part of ``text``, and where that part ends.
+def banded_distances(passages: list[np.ndarray], texts: list[np.ndarray], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each passage into a part of its text, and where that part ends.
 
-    ``text`` starts ``edits`` bytes before the band's first diagonal and ends
-    ``edits`` bytes after its last one; paths stay between those diagonals.
+    A text starts ``edits`` bytes before its band's first diagonal and ends
+    ``edits`` bytes after its last one; paths stay between those diagonals. All
+    texts are longer than their passages by the same length. Pairs that need
+    more than ``edits`` are given up early and get ``edits`` + 1.
     """
-    width = len(text) - len(passage) + 1
+    size = np.array([len(p) for p in passages])
+    row = np.argsort(-size, kind="stable")
+    width = len(texts[0]) - len(passages[0]) + 1
+    passage = np.zeros((len(row), size.max()), np.uint8)
+    text = np.zeros((len(row), size.max() + width - 1), np.uint8)
+    for i, r in enumerate(row):
+        passage[i, : size[r]] = passages[r]
+        text[i, : len(texts[r])] = texts[r]
     step = np.arange(width)
-    cost = np.zeros(width, np.int64)
-    for i, c in enumerate(passage):
-        new = cost + (text[i : i + width] != c)
-        new[:-1] = np.minimum(new[:-1], cost[1:] + 1)
-        cost = np.minimum.accumulate(new - step) + step
-        if cost.min() > edits:
-            break
-    best = int(cost.argmin())
-    return int(cost[best]), best + len(passage)
+    cost = np.zeros((len(row), width), np.int64)
+    for i in range(size.max()):
+        # The longest come first; those that have ended keep their costs.
+        n = np.searchsorted(-size[row], -i)
+        new = cost[:n] + (text[:n, i : i + width] != passage[:n, i : i + 1])
+        new[:, :-1] = np.minimum(new[:, :-1], cost[:n, 1:] + 1)
+        cost[:n] = np.minimum.accumulate(new - step, axis=1) + step
+        if i % 8 == 7:
+            near = cost.min(axis=1) <= edits
+            if not near.all():
+                row, passage, text, cost = row[near], passage[near], text[near], cost[near]
+            if not len(row):
+                break
+    fewest, end = np.full(len(size), edits + 1), np.zeros(len(size), np.int64)
+    if len(row):
+        fewest[row], end[row] = np.minimum(cost.min(axis=1), edits + 1), cost.argmin(axis=1) + size[row]
+    return fewest, end
 
 
 def matches(passages: Passages, seen: np.ndarray, data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -116,12 +145,22 @@ def matches(passages: Passages, seen: np.ndarray, data: np.ndarray, at: np.ndarr
     item, diagonal = passages.item[entry], np.repeat(spot, count) - passages.place[entry]
     half = passages.edits[item] + 1
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    inexact: dict[int, list[tuple[int, int, int, int, int, int]]] = {}
+
+    def keep(text: int, i: int, edits: int, a: int, end: int) -> None:
+        found = (edits, max(a, end - len(passages.texts[i])), end)
+        if edits <= passages.edits[i] and found < best.get((text, i), (edits + 1, 0, 0)):
+            best[text, i] = found
+
     for shift in (0, 1):
         band = (diagonal + shift * half) // (2 * half)
-        group, votes = np.unique(np.stack([item, band]), axis=1, return_counts=True) if len(item) else (np.zeros((2, 0), int), [])
-        for i, b in group[:, votes >= passages.needed[group[0]]].T if len(item) else ():
+        least = band.min(initial=0)
+        bands = band.max(initial=0) - least + 1
+        group, votes = np.unique(item * bands + band - least, return_counts=True)
+        for i, b in (divmod(int(g), int(bands)) for g in group[votes >= passages.needed[group // bands]]):
+            b += int(least)
             passage, k = passages.texts[i], int(passages.edits[i])
-            first = int(b) * 2 * (k + 1) - shift * (k + 1) - k
+            first = b * 2 * (k + 1) - shift * (k + 1) - k
             # The text that holds the middle of the band; what lies outside it matches nothing.
             text = int(np.searchsorted(ends, min(max(first + k + len(passage) // 2, 0), len(plain) - 1), "right")) - 1
             last = first + 2 * k + 2 * (k + 1) + len(passage)
@@ -129,15 +168,16 @@ def matches(passages: Passages, seen: np.ndarray, data: np.ndarray, at: np.ndarr
             part = plain[a:z]
             exact = part.tobytes().find(passage.tobytes())
             if exact >= 0:
-                edits, end = 0, a + exact + len(passage)
+                keep(text, i, 0, a, a + exact + len(passage))
             else:
-                padded = np.zeros(last - first, np.uint8)
-                padded[a - first : a - first + len(part)] = part
-                edits, end = banded_distance(passage, padded, k)
-                end = min(end + first, z)
-            found = (edits, max(a, end - len(passage)), end)
-            if edits <= k and found < best.get((text, int(i)), (k + 1, 0, 0)):
-                best[text, int(i)] = found
+                inexact.setdefault(k, []).append((text, i, first, last, a, z))
+    for k, pairs in inexact.items():
+        at_once = max(1, ALIGNED_BYTES // max(len(passages.texts[i]) + 4 * k for _, i, *_ in pairs))
+        for some in (pairs[n : n + at_once] for n in range(0, len(pairs), at_once)):
+            around = [np.r_[np.zeros(a - first, np.uint8), plain[a:z], np.zeros(last - z, np.uint8)] for _, _, first, last, a, z in some]
+            found = banded_distances([passages.texts[i] for _, i, *_ in some], around, k)
+            for (text, i, first, _, a, z), edits, end in zip(some, *(x.tolist() for x in found), strict=True):
+                keep(text, i, edits, a, min(end + first, z))
     for (text, i), (edits, start, end) in sorted(best.items()):
         yield text, i, edits, int(source[start] - at[text]), int(source[end - 1] + 1 - at[text])
 
