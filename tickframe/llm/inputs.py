@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tickframe.session import new_work_dir
 from tickframe.sources.tables import spread_small_input, table_path
 
+#: Spark's setting for deleting shuffle files when the query that made them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one corpus table, spread over all cores when it is small."""
@@ -18,10 +21,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Cuts the lineage: what follows reads files that survive a lost executor.
+    The shuffle files behind the table are of no more use then, and are deleted at once.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fold(column: str, parts: int):

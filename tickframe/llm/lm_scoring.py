@@ -9,7 +9,7 @@ each word is the longest context that its last words form.
 
 The automaton grows with the corpus, so no task holds all of it. Texts are
 dealt into blocks. A block asks once for each of its n-grams, and the counts
-come back in the order of the questions; the weights of the failure arcs are
+come back in the order of the questions; what the failure arcs weigh is
 asked for in the same way. A common n-gram is thus one row per block, however
 often it occurs. A plain word model with add-one smoothing is scored beside it.
 """
@@ -37,13 +37,38 @@ END_WORD = np.uint64(0)
 _ODD = np.uint64(1)
 
 
-def _list(values: np.ndarray, at: np.ndarray | None = None) -> pa.ListArray:
-    flat = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)] if at is None else at, pa.int32()), flat)
+#: What every question and answer holds: part, block, and how many n-grams.
+ROW = "part int, block int, size int"
+#: Bits of an n-gram's key that tell it from others of its part. Parts grow in number, not in size.
+KEY_BITS = 44
+_KEY = np.uint64((1 << KEY_BITS) - 1)
+_ZSTD = pa.Codec("zstd")
+
+
+def _packed(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Whole numbers from 0 on, row by row: compressed, with all first bytes before all second ones."""
+    digits = values.astype("<u8").view(np.uint8).reshape(-1, 8)
+    rows = zip(at[:-1].tolist(), at[1:].tolist(), strict=True)
+    return pa.array([_ZSTD.compress(digits[a:b].T.tobytes(), asbytes=True) for a, b in rows], pa.binary())
+
+
+def _unpacked(table: pa.Table, name: str) -> list[np.ndarray]:
+    rows = zip(table.column("size").to_pylist(), table.column(name).to_pylist(), strict=True)
+    return [
+        np.ascontiguousarray(np.frombuffer(_ZSTD.decompress(packed, 8 * size), np.uint8).reshape(8, size).T)
+        .view("<u8").ravel().astype(np.int64, copy=False)
+        for size, packed in rows
+    ]
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name).combine_chunks().flatten().to_numpy()
+    return np.concatenate(_unpacked(table, name))
+
+
+def _keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows of a part, and where each row begins."""
+    keys = [np.cumsum(gaps.view(np.uint64), dtype=np.uint64) & _KEY for gaps in _unpacked(table, "key")]
+    return np.concatenate(keys), np.r_[0, np.cumsum(table.column("size").to_numpy())]
 
 
 def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,20 +125,30 @@ class Block:
 
 
 def _dealt(parts: int, block: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One row for each part with its share of the sorted keys; the order of parts is that of keys."""
+    """One row for each part with its share of the sorted keys; the order of parts is that of keys.
+
+    Inside a part a key is its place there, cut to ``KEY_BITS``, and travels as the gap to the one before it.
+    """
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     found, first = np.unique(part, return_index=True)
     at = np.r_[first, len(keys)]
-    columns = {"key": keys, **values}
+    place = (keys * np.uint64(parts) >> np.uint64(65 - KEY_BITS)) << _ODD | keys & _ODD
+    gap = np.diff(place, prepend=np.uint64(0))
+    gap[first] = place[first]
+    columns = {"key": gap & _KEY, **values}
     return pa.table(
-        {"part": pa.array(found, pa.int32()), "block": pa.array(np.full(len(found), block), pa.int32())}
-        | {name: _list(column, at) for name, column in columns.items()}
+        {
+            "part": pa.array(found, pa.int32()), "block": pa.array(np.full(len(found), block), pa.int32()),
+            "size": pa.array(np.diff(at), pa.int32()),
+        }
+        | {name: _packed(column, at) for name, column in columns.items()}
     )
 
 
-def _answers(table: pa.Table, name: str) -> np.ndarray:
+def _answers(table: pa.Table, *names: str) -> list[np.ndarray]:
     """Answers to the questions of one block, in the order of its keys."""
-    return _flat(table.filter(table.column(name).is_valid()).sort_by("part"), name)
+    table = table.filter(table.column(names[0]).is_valid()).sort_by("part")
+    return [_flat(table, name) if table.num_rows else np.zeros(0, np.int64) for name in names]
 
 
 def _asked(parts: int):
@@ -129,64 +164,78 @@ def _asked(parts: int):
 
 
 def _counted(table: pa.Table) -> pa.Table:
-    """Adds up the counts of one part's n-grams and answers each block.
+    """Adds up the counts of one part's n-grams and answers each block with twice the count.
 
-    Of the blocks that ask for an n-gram one gets its count as a negative
-    number: that one passes the arc on to its context.
+    Of the blocks that ask for an n-gram one gets one more than that: it passes
+    the arc on to its context.
     """
-    key = _flat(table, "key").view(np.uint64)
+    key, at = _keys(table)
     found, first, where = np.unique(key, return_index=True, return_inverse=True)
     total = np.bincount(where, _flat(table, "n"), len(found)).astype(np.int64)
-    count = total[where]
-    count[first] *= -1
+    count = 2 * total[where]
+    count[first] += 1
     words = total[found & _ODD == 0]
     rest = np.zeros(table.num_rows - 1, np.int64)
-    at = np.r_[0, np.cumsum(table.column("key").combine_chunks().value_lengths().to_numpy())]
-    return pa.table(
-        {
-            "part": table.column("part"), "block": table.column("block"), "count": _list(count, at),
-            "tokens": np.r_[words.sum(), rest], "types": np.r_[(words > 0).sum(), rest],
-        }
-    )
+    return table.select(["part", "block", "size"]).append_column("count", _packed(count, at)).append_column(
+        "tokens", pa.array(np.r_[words.sum(), rest])
+    ).append_column("types", pa.array(np.r_[(words > 0).sum(), rest]))
 
 
-def _contexts(parts: int, tokens: int):
-    """The contexts of one block, with what the arcs it passes on take there and in the next shorter context."""
+def _contexts(parts: int):
+    """The contexts of one block, with the arcs that it passes on to them.
+
+    Of these arcs go their number, their counts together, and the counts
+    together that the same words have in the next shorter context.
+    """
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, signed = Block.read(texts), _answers(answers, "count")
-        count = np.abs(signed)
-        taken, lower = np.zeros(len(count)), np.zeros(len(count))
+        block, (marked,) = Block.read(texts), _answers(answers, "count")
+        count = marked >> 1
+        arcs, taken, lower = np.zeros((3, len(count)))
         for n in (1, 2):
             own, context = block.own[n], block.context[n - 1]
             arc, at = np.unique(own, return_index=True)
-            at = at[(arc >= 0) & (signed[arc] <= -LEAST_COUNT)]
+            at = at[(arc >= 0) & (marked[arc] & 1 == 1) & (count[arc] >= LEAST_COUNT)]
             into = context[at]
-            shorter = tokens if n == 1 else count[block.context[0][at]]
-            taken += np.bincount(into, (count[own[at]] - DISCOUNT) / count[into], len(count))
-            lower += np.bincount(into, (count[block.own[n - 1][at]] - DISCOUNT) / shorter, len(count))
+            arcs += np.bincount(into, minlength=len(count))
+            taken += np.bincount(into, count[own[at]], len(count))
+            lower += np.bincount(into, count[block.own[n - 1][at]], len(count))
         asked = block.contexts(count)
-        return _dealt(parts, texts.column("block")[0].as_py(), block.keys[asked], taken=taken[asked], lower=lower[asked])
+        sums = {"arcs": arcs[asked], "taken": taken[asked], "lower": lower[asked]}
+        return _dealt(parts, texts.column("block")[0].as_py(), block.keys[asked], **sums)
 
     return run
 
 
-def _weighed(table: pa.Table) -> pa.Table:
-    """The log10 weights of the failure arcs of one part's contexts, for each block that asks."""
-    found, where = np.unique(_flat(table, "key"), return_inverse=True)
-    taken, lower = (np.bincount(where, _flat(table, c), len(found)) for c in ("taken", "lower"))
-    at = np.r_[0, np.cumsum(table.column("key").combine_chunks().value_lengths().to_numpy())]
-    weight = np.log10((1 - taken) / (1 - lower))[where]
-    return pa.table({"part": table.column("part"), "block": table.column("block"), "weight": _list(weight, at)})
+def _gathered(table: pa.Table) -> pa.Table:
+    """Adds up the arcs of one part's contexts for each block that asks."""
+    key, at = _keys(table)
+    found, where = np.unique(key, return_inverse=True)
+    answers = table.select(["part", "block", "size"])
+    for name in ("arcs", "taken", "lower"):
+        total = np.bincount(where, _flat(table, name), len(found))
+        answers = answers.append_column(name, _packed(total[where], at))
+    return answers
+
+
+def _failures(block: Block, count: np.ndarray, tokens: int, answers: pa.Table) -> np.ndarray:
+    """The log10 weight of each context's failure arc: what its arcs leave, over what they leave in the shorter one."""
+    arcs, taken, lower = _answers(answers, "arcs", "taken", "lower")
+    asked, shorter = block.contexts(count), np.full(len(count), tokens)
+    pair = block.context[1] >= 0
+    shorter[block.context[1][pair]] = count[block.context[0][pair]]
+    left = 1 - (taken - DISCOUNT * arcs) / count[asked]
+    weight = np.zeros(len(count))
+    weight[asked] = np.log10(left / (1 - (lower - DISCOUNT * arcs) / shorter[asked]))
+    return weight
 
 
 def _scored(tokens: int, types: int):
     """Follows the texts of one block through the automaton."""
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, count = Block.read(texts), np.abs(_answers(answers, "count"))
-        failure = np.zeros(len(count))
-        failure[block.contexts(count)] = _answers(answers, "weight")
+        block, count = Block.read(texts), _answers(answers, "count")[0] >> 1
+        failure = _failures(block, count, tokens, answers)
         word = count[block.own[0]]
         # New words share what smoothing took off the others.
         weight = np.log10(np.where(word > 0, word - DISCOUNT, DISCOUNT * types or 1) / max(tokens, 1))
@@ -224,19 +273,19 @@ def score_texts(docs: DataFrame, learnt: Column, block_bytes: int = BLOCK_BYTES)
     ).where("doc_id is not null")
     parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
     texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    asked = texts.groupBy("block").applyInArrow(_asked(parts), "part int, block int, key array<long>, n array<long>")
+    asked = texts.groupBy("block").applyInArrow(_asked(parts), f"{ROW}, key binary, n binary")
     counts = stored(
-        asked.groupBy("part").applyInArrow(_counted, "part int, block int, count array<long>, tokens long, types long"),
+        asked.groupBy("part").applyInArrow(_counted, f"{ROW}, count binary, tokens long, types long"),
         "ngram-counts",
     )
     tokens, types = (n or 0 for n in counts.agg(F.sum("tokens"), F.sum("types")).first())
-    counts = counts.select("part", "block", "count")
-    weights = (
+    counts = counts.select("part", "block", "size", "count")
+    arcs = (
         texts.groupBy("block").cogroup(counts.groupBy("block"))
-        .applyInArrow(_contexts(parts, tokens), "part int, block int, key array<long>, taken array<double>, lower array<double>")
-        .groupBy("part").applyInArrow(_weighed, "part int, block int, weight array<double>")
+        .applyInArrow(_contexts(parts), f"{ROW}, key binary, arcs binary, taken binary, lower binary")
+        .groupBy("part").applyInArrow(_gathered, f"{ROW}, arcs binary, taken binary, lower binary")
     )
-    answers = counts.unionByName(weights, allowMissingColumns=True)
+    answers = counts.unionByName(arcs, allowMissingColumns=True)
     totals = (
         texts.groupBy("block").cogroup(answers.groupBy("block"))
         .applyInArrow(_scored(tokens, types), "doc_id long, n_tokens long, n_known long, log_counts double, score double")
