@@ -249,8 +249,11 @@ def later_in_crowds(units: Units, dtype: type, fragments: DataFrame) -> DataFram
 
 
 def with_later(docs: DataFrame, later: DataFrame) -> DataFrame:
-    """Each document with the starts of its later windows, as ranges."""
-    ranges = later.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    """Each document with the starts of its later windows, as ranges.
+
+    The ranges are stored first, so that the shuffled fragments are gone from disk before the texts are shuffled.
+    """
+    ranges = stored(later, "later-windows").groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return docs.join(ranges, "doc_id", "left")
 
 
