@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tickframe.operators.candles import ohlcv, rollup_ohlcv
-from tickframe.operators.trades import clean_trades
+from tickframe.operators.trades import clean_from_valid, clean_trades, stage_trades, valid_trades
 from tickframe.plans.market import MarketTables, build_candles, build_trades, read_candles, read_trades, refresh_candles, refresh_trades
 from tickframe.session import new_work_dir
 
@@ -115,6 +115,23 @@ def test_refresh_is_idempotent(spark):
     assert sorted(tuple(r) for r in read_trades(spark, tables).collect()) == once
 
 
+def test_refresh_from_valid_rows_leaves_old_loads_out(spark):
+    tables = MarketTables(new_work_dir(spark, "golden-valid"))
+    raw = raw_trades(spark, BATCH_1 + BATCH_2 + [("AAA", 11, "99", "1", D + "12:30:00", D + "12:30:01")])
+    build_trades(spark, raw, tables)
+    later = raw.unionByName(raw_trades(spark, [("AAA", 11, "98", "1", D + "12:30:00", D + "12:31:00", True)]))
+    read = []
+
+    def clean(rows):
+        read.append(rows.count())
+        return clean_from_valid(rows)
+
+    refresh_trades(spark, valid_trades(stage_trades(later, keep_payload=True)), tables, clean=clean)
+    assert read == [2]
+    after = {(r.symbol, r.trade_id): r.price for r in read_trades(spark, tables).collect()}
+    assert len(after) == 11 and after[("AAA", 11)] == dec("98")
+
+
 def test_empty_target_counts_as_first_run(spark):
     tables = MarketTables(new_work_dir(spark, "golden-empty"))
     build_trades(spark, raw_trades(spark, BATCH_1).limit(0), tables)

@@ -12,6 +12,7 @@ folder of input tables; they return their result as a DataFrame.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -193,41 +194,37 @@ def full_refresh(spark: SparkSession, raw: DataFrame, tables: MarketTables) -> D
     return record_checks(spark, raw, tables)
 
 
-def merge_clean_trades(
-    spark: SparkSession, clean: DataFrame, tables: MarketTables, lookback_seconds: int = TRADE_LOOKBACK_SECONDS
-) -> None:
-    """Merge clean trades at or after the target's latest event time minus the
-    lookback, by (symbol, trade_id).  A missing or empty target is a first run
-    and takes every row."""
-    exists = table_exists(spark, tables.trades, TRADES_LAYOUT)
-    mark = latest_micros_in(spark, tables.trades, TRADES_LAYOUT, "event_ts") if exists else None
-    if mark is None:
-        write_table(clean, tables.trades, TRADES_LAYOUT)
-        return
-    updates = since(clean, "event_ts", cutoff_from(mark, lookback_seconds))
-    upsert_table(spark, tables.trades, updates, TRADE_KEY, TRADES_LAYOUT)
-
-
 def refresh_trades(
-    spark: SparkSession, raw: DataFrame, tables: MarketTables, lookback_seconds: int = TRADE_LOOKBACK_SECONDS
+    spark: SparkSession,
+    raw: DataFrame,
+    tables: MarketTables,
+    lookback_seconds: int = TRADE_LOOKBACK_SECONDS,
+    clean: Callable[[DataFrame], DataFrame] = clean_trades,
 ) -> None:
     """Incremental refresh of the clean trade table from the raw trades.
 
+    Merges clean trades at or after the target's latest event time minus the
+    lookback, by (symbol, trade_id).  A missing or empty target is a first run
+    and takes every row.
+
     Copies of one trade may carry different event times, so deduplication must
     see every copy that can displace a recent one.  All of those were loaded no
     earlier than the first row that is recent by event time; older loads are
-    not read."""
+    not read.  ``clean`` makes clean trades of the rows: with
+    ``clean_from_valid``, ``raw`` holds rows that are typed and valid already."""
     exists = table_exists(spark, tables.trades, TRADES_LAYOUT)
     mark = latest_micros_in(spark, tables.trades, TRADES_LAYOUT, "event_ts") if exists else None
-    if mark is not None:
-        recent = since(raw, "event_ts", cutoff_from(mark, lookback_seconds))
-        unknown = F.count_if(F.col("ingest_ts").isNull()).alias("unknown")
-        first = recent.agg(F.unix_micros(F.min("ingest_ts")).alias("micros"), unknown).first()
-        if first.micros is None and not first.unknown:
-            return
-        if not first.unknown:
-            raw = raw.filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(first.micros)))
-    merge_clean_trades(spark, clean_trades(raw), tables, lookback_seconds)
+    if mark is None:
+        write_table(clean(raw), tables.trades, TRADES_LAYOUT)
+        return
+    cutoff = cutoff_from(mark, lookback_seconds)
+    unknown = F.count_if(F.col("ingest_ts").isNull()).alias("unknown")
+    first = since(raw, "event_ts", cutoff).agg(F.unix_micros(F.min("ingest_ts")).alias("micros"), unknown).first()
+    if first.micros is None and not first.unknown:
+        return
+    if not first.unknown:
+        raw = raw.filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(first.micros)))
+    upsert_table(spark, tables.trades, since(clean(raw), "event_ts", cutoff), TRADE_KEY, TRADES_LAYOUT)
 
 
 def rebuild_days(spark: SparkSession, raw: DataFrame, tables: MarketTables, days: list) -> None:

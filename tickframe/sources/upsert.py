@@ -97,29 +97,25 @@ def upsert_table(
 
     target = read_table_at(spark, path, layout, with_partitions=True)
     touched = partition_values(upd, layout)
+    left = []
     if not keys_fix_partition:
-        upd_keys = upd.select(*keys).distinct()
-        moved_from = target.select(*keys, *layout.partition_names).join(upd_keys, list(keys), "left_semi")
-        known = {tuple(v[n] for n in layout.partition_names) for v in touched}
-        for v in partition_values(moved_from, layout):
-            if tuple(v[n] for n in layout.partition_names) not in known:
-                touched.append(v)
+        new_place = upd.select(*keys, *[F.col(n).alias(f"_u_{n}") for n in layout.partition_names])
+        differs = ~reduce(and_, (F.col(n).eqNullSafe(F.col(f"_u_{n}")) for n in layout.partition_names))
+        left = partition_values(target.select(*keys, *layout.partition_names).join(new_place, list(keys)).filter(differs), layout)
+        touched += [v for v in left if v not in touched]
     if not touched:
         if not keys_fix_partition:
             remove_own_folder(spark, staged)
         return
     merged = merge_rows(only_partitions(target, layout, touched).select(*layout.columns), upd.select(*layout.columns), keys)
     overwrite_partitions(merged, path, layout)
-    if not keys_fix_partition:
+    if left:
         # A partition whose every row moved to another partition received no
         # rows, so the overwrite left it as it was: clear it explicitly.
-        after = only_partitions(read_table_at(spark, path, layout, with_partitions=True), layout, touched)
-        stale = after.join(upd.select(*keys, *[F.col(n).alias(f"_u_{n}") for n in layout.partition_names]), list(keys))
-        differs = F.lit(False)
-        for n in layout.partition_names:
-            differs = differs | ~F.col(n).eqNullSafe(F.col(f"_u_{n}"))
-        for v in partition_values(stale.filter(differs), layout):
+        after = only_partitions(read_table_at(spark, path, layout, with_partitions=True), layout, left)
+        for v in partition_values(after.join(new_place, list(keys)).filter(differs), layout):
             clear_partition(spark, path, layout, v)
+    if not keys_fix_partition:
         remove_own_folder(spark, staged)
 
 
