@@ -85,3 +85,14 @@ def test_edited_copies_over_several_blocks(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 4, 85).collect()}
     assert got == brute_force(rows, 4, 85)
     assert len({group for _, group in got.values()}) > 3
+
+
+def test_long_texts_that_share_passages_are_told_apart_by_their_maps(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    base = words(4000)
+    texts = {1: base, 2: [*base[:2000], *words(2000)], 3: [*base[:3950], *words(50)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    sets = jaccard_join._compared_sets(docs, docs.select("doc_id"), 5)
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join._maps_alike(pairs, sets, 80).collect()] == [(1, 3)]

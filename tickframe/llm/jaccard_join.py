@@ -5,8 +5,7 @@ few of each set, whatever global order of n-grams is used. The join therefore
 
 1. sorts each set rare-first and pairs documents that share such a leading
    n-gram (frequent lines and passages come last and pair nobody),
-2. keeps the pairs that also share enough of their first n-grams under two
-   further orders, by rising and by falling hash,
+2. keeps the pairs whose sets may be alike by small bit maps of their n-grams,
 3. compares the whole sets of what is left.
 
 Exact copies are folded into one representative beforehand. Near copies are
@@ -36,8 +35,8 @@ COUNTED_SHARE = 0.2
 HUBS = 4
 #: Documents in a block; longer lists are dealt over pairs of blocks.
 BLOCK = 4096
-#: Bits of the map of each set that travels with a pair.
-MAP_BITS = 1024
+#: Bits of the map of each set that travels with a pair. They tell sets of up to twice as many n-grams apart.
+MAP_BITS = 4096
 
 
 def leading(n: int, percent: int) -> int:
@@ -128,29 +127,19 @@ def _leading_postings(unique: DataFrame, percent: int) -> DataFrame:
 
 
 def _compared_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """Whole sets of the documents to compare, and their first n-grams under the further orders.
-
-    Shortened hashes do for the latter. ``map`` has a bit for each range of hashes,
-    so it begins with the first n-grams by rising hash and ends with those by falling hash.
-    """
+    """Whole sets of the documents to compare, and a ``map`` with a bit for each range of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high = (np.uint64(int(x * 2**64)) for x in (COUNTED_SHARE, 1 - COUNTED_SHARE))
         for batch in batches:
             for rows, data, at in text_chunks(batch):
                 sets = list(shingle_sets(data, at, words))
-                columns = [batch.column("doc_id")[rows], pa.array(list(map(len, sets)), pa.int64()), _lists(sets)]
-                for part in ([s[: np.searchsorted(s, low)] for s in sets], [s[np.searchsorted(s, high) :] for s in sets]):
-                    short = [np.unique((x >> np.uint64(16)).astype(np.uint32)) for x in part]
-                    ends = np.cumsum([0, *map(len, short)]).astype(np.int32)
-                    flat = np.concatenate([np.zeros(0, np.uint32), *short]).view(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
                 bits = np.zeros((len(sets), MAP_BITS), bool)
                 bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), (np.concatenate(sets) >> np.uint64(32)) * np.uint64(MAP_BITS) >> np.uint64(32)] = True
-                columns.append(_lists(list(np.packbits(bits, axis=1).view(np.uint64))))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "low", "high", "map"])
+                maps = _lists(list(np.packbits(bits, axis=1).view(np.uint64)))
+                columns = [batch.column("doc_id")[rows], pa.array(list(map(len, sets)), pa.int64()), _lists(sets), maps]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "grams", "map"])
 
-    schema = "doc_id long, n long, grams array<long>, low array<int>, high array<int>, map array<long>"
+    schema = "doc_id long, n long, grams array<long>, map array<long>"
     return docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -171,20 +160,16 @@ def _maps_alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the candidate pairs (a, b), those that are similar.
 
-    Similar sets have at least ``need`` n-grams in common, so of any part of one
-    set at most its size less ``need`` may be missing in the other.
+    Whole sets are large, so only those of documents in a pair are sent.
     """
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "grams", "low", "high")))
-
-    need = _need(percent)
-    whole = pairs.join(side("a"), "a").join(side("b"), "b")
-    for c in ("low", "high"):
-        least = F.greatest(F.size(f"a_{c}") - F.col("a_n"), F.size(f"b_{c}") - F.col("b_n")) + need
-        whole = whole.where(F.size(F.array_intersect(f"a_{c}", f"b_{c}")) >= least)
+    a, b = (
+        sets.join(pairs.select(F.col(x).alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+            F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("grams").alias(f"{x}_grams")
+        )
+        for x in "ab"
+    )
     both = F.size(F.array_intersect("a_grams", "b_grams"))
-    return whole.where(100 * both >= percent * (F.col("a_n") + F.col("b_n") - both)).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(both >= _need(percent)).select("a", "b")
 
 
 def _by_map(maps: list[np.ndarray], size: np.ndarray):
@@ -274,10 +259,13 @@ def _links_between_groups(lists: DataFrame, values: DataFrame, percent: int, tes
         lists.join(mixed, "key")
         .withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .join(values, "doc_id")
-        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "doc_id", "n", "c", "values")
+        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "own", "doc_id", "c")
     )
-    return stored(dealt.repartition("key", "lo", "hi").mapInArrow(_joined(percent, test), "a long, b long"), "links")
+    # Once the lists are stored their size is known: the values of documents on no list stay where they are.
+    dealt = stored(dealt, "lists")
+    listed = values.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi")
+    compared = dealt.join(listed, "doc_id").repartition("key", "lo", "hi")
+    return stored(compared.mapInArrow(_joined(percent, test), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -309,7 +297,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     b = postings.select("token", F.col("doc_id").alias("b"), F.col("n").alias("b_n"))
     close = F.expr(f"a <> b and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
     pairs = a.join(b, "token").where(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(_similar(_maps_alike(pairs, sets, percent), sets, percent), "links")
+    # The maps are small and rule out nearly all other pairs, so few whole sets travel.
+    pairs = stored(_maps_alike(pairs, sets, percent), "pairs")
+    links = stored(_similar(pairs, sets, percent), "links")
     group = components(links, "a", "b")
 
     def with_group(lists: DataFrame) -> DataFrame:
