@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.byte_bpe import encode_texts, read_ranks
 from tickframe.llm.decontamination import benchmark_passages
-from tickframe.llm.inputs import corpus_table, stored
+from tickframe.llm.inputs import corpus_table, send_small_batches, stored
 from tickframe.llm.jaccard_join import near_duplicates
 from tickframe.llm.personal_data import redact
 from tickframe.llm.toxicity import TOXIC_FROM, labelled_bags, score_texts, train
@@ -26,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     Rows without an id stay; texts that are null or empty are not toxic.
     """
+    send_small_batches(spark)
     pull, offset = train(labelled_bags(docs, corpus_table(spark, tables_dir, "labels")))
     scored = score_texts(docs.where("text <> ''"), pull, offset)
     rejected = scored.where(F.col("toxicity") >= TOXIC_FROM).select("doc_id").distinct()
@@ -37,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows that repeat a ``doc_id`` one stays; rows without an id, and texts without words, are like nothing and stay.
     """
+    send_small_batches(spark)
     later = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(later, "doc_id", "left_anti").select(docs.columns)
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
@@ -44,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that hold no passage of the table ``benchmark``."""
+    send_small_batches(spark)
     leaked = benchmark_passages(docs, corpus_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
@@ -56,6 +59,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, with their number."""
+    send_small_batches(spark)
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return encode_texts(docs, ranks).withColumn("n_tokens", F.size("tokens"))
 

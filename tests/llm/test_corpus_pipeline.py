@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tickframe.llm import toxicity
+from tickframe.llm.inputs import BATCH_BYTES
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,6 +57,18 @@ def test_documents_marked_as_toxic_are_those_dropped(spark, tmp_path, monkeypatc
     assert kept == {r.doc_id for r in toxicity.document_toxicity(spark, str(tmp_path)).where("predicted = 0").collect()} == {5, 29}
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    spark.conf.unset(BATCH_BYTES)
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 400)").alias("text"))
+    corpus_pipeline.encode(spark, docs, "")
+    sent = [r.n for r in docs.mapInArrow(sizes, "n long").collect()]
+    assert sum(sent) > 10e6 and max(sent) < 3e6
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")

@@ -1,10 +1,12 @@
 """The toxicity model learns planted words and recognises their misspellings."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tickframe.llm.toxicity import document_toxicity, labelled_bags, score_texts, train
+from tickframe.llm.toxicity import _bags, document_toxicity, labelled_bags, score_texts, train
 
 
 def test_learns_words_and_misspellings(spark):
@@ -34,6 +36,20 @@ def test_learns_words_and_misspellings(spark):
     assert all(0 <= s <= 1 for s in score.values())
 
 
+def test_memory_does_not_grow_with_the_batch():
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("aeioudlmnrst", k=6)) for _ in range(300)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([0] * len(texts), pa.int64()), pa.array(texts)], ["toxic", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(len(bags) for bags in _bags(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 100e6
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     pull, offset = train(labelled_bags(docs, spark.createDataFrame([], "doc_id long, toxic int")))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table
-from tickframe.llm.text_arrays import spaced_words, text_chunks
+from tickframe.llm.text_arrays import SMALL_CHUNK_BYTES, spaced_words, text_chunks
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -165,7 +165,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         encoder = Encoder(_vocabulary(ranks))
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
-            for rows, _, _ in text_chunks(batch):
+            for rows, _, _ in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 ids = encoder(texts[rows].to_pylist())
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))

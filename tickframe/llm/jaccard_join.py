@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.components import components
 from tickframe.llm.inputs import corpus_table, stored
-from tickframe.llm.text_arrays import LOWER, SpanHasher, mix, text_chunks, word_hashes, word_spans
+from tickframe.llm.text_arrays import LOWER, SMALL_CHUNK_BYTES, SpanHasher, mix, text_chunks, word_hashes, word_spans
 
 #: The share of hash values whose n-grams are counted over the corpus to order them rare-first.
 COUNTED_SHARE = 0.2
@@ -72,7 +72,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = np.uint64(int(COUNTED_SHARE * 2**64))
         for batch in batches:
-            for rows, data, at in text_chunks(batch):
+            for rows, data, at in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 sizes, first, second, counted = [], [], [], []
                 for s in shingle_sets(data, at, words):
                     sizes.append(len(s))
@@ -131,7 +131,7 @@ def _compared_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, at in text_chunks(batch):
+            for rows, data, at in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 sets = list(shingle_sets(data, at, words))
                 bits = np.zeros((len(sets), MAP_BITS), bool)
                 bits[np.repeat(np.arange(len(sets)), list(map(len, sets))), (np.concatenate(sets) >> np.uint64(32)) * np.uint64(MAP_BITS) >> np.uint64(32)] = True
@@ -208,6 +208,7 @@ def _joined(percent: int, test):
         if not held:
             return
         table = pa.Table.from_batches(held).combine_chunks()
+        del held  # The table is a copy.
         key, lo, hi, own, doc, n, c = (table.column(x).to_numpy() for x in ("key", "lo", "hi", "own", "doc_id", "n", "c"))
         values = table.column("values").combine_chunks()
         at, flat = values.offsets.to_numpy(), values.values.to_numpy().view(np.uint64)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.inputs import corpus_table, fold
-from tickframe.llm.text_arrays import arrow_bytes, spaced, text_chunks
+from tickframe.llm.text_arrays import SMALL_CHUNK_BYTES, arrow_bytes, spaced, text_chunks
 
 BITS = 16
 GRAM_BYTES = (3, 4, 5, 6)
@@ -107,7 +107,7 @@ def train(examples: Examples, epochs: int = 12, steps: int = 32, rate: float = 0
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's distinct buckets and their shares, as packed numbers."""
     for batch in batches:
-        for rows, data, at in text_chunks(batch):
+        for rows, data, at in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
             grams, ends = subwords(data, at)
             start, bucket = (np.concatenate(x) for x in zip(*grams, strict=True))
             text = np.searchsorted(ends, start + 1, "right") - 1
@@ -167,7 +167,7 @@ def score_texts(docs: DataFrame, pull: np.ndarray, offset: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, at in text_chunks(batch):
+            for rows, data, at in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 grams, ends = subwords(data, at)
                 total, count = np.zeros(len(at) - 1), np.zeros(len(at) - 1)
                 for start, bucket in grams:
