@@ -2,12 +2,14 @@
 
 import os
 import random
+import sys
 
+import numpy as np
 import pytest
 import tiktoken
 from tiktoken.load import load_tiktoken_bpe
 
-from tickframe.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts, read_ranks
+from tickframe.llm.byte_bpe import SHORT_WORD_BYTES, SPLIT_PATTERN, Encoder, Vocabulary, decode_tokens, encode_texts, read_ranks
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -34,6 +36,34 @@ def test_merges_of_hard_words(ranks, library):
         assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == expected, word
 
 
+def test_words_about_as_long_as_the_limit_for_short_ones(ranks, library):
+    rng = random.Random(8)
+    sizes = range(SHORT_WORD_BYTES - 6, SHORT_WORD_BYTES + 7)
+    words = [bytes(rng.choices(b"etaonis", k=k)) for k in sizes for _ in range(100)] + [b"q", b""]
+    expected = [library._encode_single_piece(w) if w else [] for w in words]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in Vocabulary(ranks).encode(words)] == expected
+
+
+def test_new_words_are_encoded_together(ranks, library):
+    """The steps grow with the length of the longest word, not with the number of words."""
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("etaonishr", k=rng.randint(4, 12))) for _ in range(2000)) for _ in range(3)]
+    encoder, steps = Encoder(Vocabulary(ranks)), 0
+
+    def count(frame, event, function):
+        nonlocal steps
+        steps += event == "c_call" and function.__name__ in ("get", "append", "reduceat", "findall")
+
+    before = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        got = encoder(texts)
+    finally:
+        sys.setprofile(before)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode_ordinary(t) for t in texts]
+    assert 0 < steps < 100
+
+
 def test_texts_round_trip(spark, ranks, library, tables_dir):
     rng = random.Random(6)
     signs = "ab cdé \n\t\r\x0b\x0c\x1c\x1f\x85\xa0 　'sTll12٣½²中文😀́-_.,!<|endoftext|>"

@@ -1,9 +1,10 @@
 """Byte-level BPE: encode texts by a published list of merge ranks, and decode them.
 
-The distinct words of many texts are encoded together. Every pair of
-neighbouring tokens is entered in an index from merge rank to positions;
-merges are then replayed in rank order over all words at once, and each one
-touches only the neighbours of the places where it applies.
+The distinct words of many texts are encoded together. Short words are merged
+side by side: each step finds the first pair of lowest rank in every word and
+merges it. For long words, every pair of neighbouring tokens is entered in an
+index from merge rank to positions; merges are then replayed in rank order, and
+each one touches only the neighbours of the places where it applies.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import base64
 import hashlib
 import heapq
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +30,23 @@ from tickframe.llm.text_arrays import SMALL_CHUNK_BYTES, spaced_words, text_chun
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens a task remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 300_000
+#: Up to this length, words are merged side by side; each step then handles one merge of every word.
+SHORT_WORD_BYTES = 64
+#: Stands for the place of a pair that does not merge; larger than the place of any other.
+_NEVER = (2**31 - 1) << 32
+
+
+def _cut(ids: np.ndarray, end: int) -> Iterator[bytes]:
+    """The ids before each ``end``, as little-endian 32-bit numbers."""
+    data, start = ids.astype("<u4").tobytes(), 0
+    for stop in (4 * np.flatnonzero(ids == end)).tolist():
+        yield data[start:stop]
+        start = stop + 4
+
+
+def _ends(items: list[str] | list[bytes]) -> np.ndarray:
+    """Zero, and where each item ends when all are joined."""
+    return np.cumsum([0, *map(len, items)])
 
 
 class Vocabulary:
@@ -38,28 +55,79 @@ class Vocabulary:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         rank = {base64.b64decode(token): int(r) for token, r in pairs}
-        self.rank = rank
         self.tokens = [b""] * (max(rank.values()) + 1)
         for token, r in rank.items():
             self.tokens[r] = token
-        self.byte = [rank[bytes([b])] for b in range(256)]
+        self.whole = {token: r.to_bytes(4, "little") for token, r in rank.items()}
+        self.byte = np.array([rank[bytes([b])] for b in range(256)])
         self.merged: dict[tuple[int, int], int] = {}
         for token, r in rank.items():
             for cut in range(1, len(token)):
                 left, right = rank.get(token[:cut]), rank.get(token[cut:])
                 if left is not None and right is not None:
                     self.merged[left, right] = r
+        left, right = np.array(list(self.merged), np.int64).reshape(-1, 2).T
+        order = np.argsort(left << 32 | right)
+        # The last pair is larger than any other, so that every search ends at a pair.
+        self.pairs = np.r_[(left << 32 | right)[order], _NEVER]
+        self.pair_ranks = np.r_[np.fromiter(self.merged.values(), np.int64)[order], _NEVER >> 32]
 
     def encode(self, words: list[bytes]) -> Iterator[bytes]:
         """The token ids of each word, as little-endian 32-bit numbers; a word that is a token stays whole."""
-        merged, byte, whole = self.merged, self.byte, self.rank
+        ids = list(map(self.whole.get, words))
+        rest = [i for i, own in enumerate(ids) if own is None]
+        size = np.fromiter(map(len, map(words.__getitem__, rest)), np.int64, len(rest))
+        order = np.argsort(size, kind="stable")
+        rest = np.array(rest, np.int64)[order].tolist()
+        short = int(np.searchsorted(size[order], SHORT_WORD_BYTES, "right"))
+        for group, merge in ((rest[:short], self._merge_short), (rest[short:], self._merge_long)):
+            if group:
+                for i, own in zip(group, merge([words[i] for i in group]), strict=True):
+                    ids[i] = own
+        return iter(ids)
+
+    def _places(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank to which each pair merges, with its position in the lower 32 bits."""
+        pair = left << 32 | right
+        found = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[found] == pair, self.pair_ranks[found] << 32, _NEVER) | at
+
+    def _merge_short(self, words: list[bytes]) -> Iterator[bytes]:
+        """Merge the first pair of lowest rank of every word at once, until no word has any; words come by length."""
+        data = np.frombuffer(b"\0%b\0" % b"\0".join(words), np.uint8)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        end = np.cumsum(size + 1)
+        first = end - size
+        # One list for all words; a number that is no token stands before and after each, and merges with nothing.
+        ids = self.byte[data]
+        ids[0] = ids[end] = len(self.tokens)
+        position = np.arange(len(ids))
+        after, before = position + 1, position - 1
+        lowest = np.full(len(ids), _NEVER)
+        lowest[:-1] = self._places(ids[:-1], ids[1:], position[:-1])
+        for merges in range(1, int(size[-1])):
+            # A word of n bytes has no more than n - 1 merges.
+            word = np.searchsorted(size, merges, "right")
+            best = np.minimum.reduceat(lowest[first[word] :], first[word:] - first[word])
+            best = best[best < _NEVER]
+            if not len(best):
+                break
+            rank, at = best >> 32, best & 0xFFFFFFFF
+            right, left = after[at], before[at]
+            follows = after[right]
+            ids[at], ids[right], lowest[right] = rank, -1, _NEVER
+            after[at], before[follows] = follows, at
+            lowest[at] = self._places(rank, ids[follows], at)
+            lowest[left] = self._places(ids[left], rank, left)
+        return _cut(ids[1:][ids[1:] >= 0], len(self.tokens))
+
+    def _merge_long(self, words: list[bytes]) -> Iterator[bytes]:
+        """Replay the merges in rank order; the time does not grow with the square of a word's length."""
+        merged = self.merged
         # One list for all words; -1 ends a word and merges with nothing.
         ids: list[int] = []
         for word in words:
-            if word in whole:
-                ids.append(whole[word])
-            else:
-                ids += [byte[b] for b in word]
+            ids += self.byte[np.frombuffer(word, np.uint8)].tolist()
             ids.append(-1)
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
@@ -103,12 +171,7 @@ class Vocabulary:
                     waits_until = ids.index(-1, at)
             if rank in index:
                 heapq.heappush(queue, rank)
-        out = array("i", [i for i in ids if i != -2])
-        start = 0
-        data = np.frombuffer(out, np.int32)
-        for end in np.flatnonzero(data == -1).tolist():
-            yield data[start:end].astype("<u4").tobytes()
-            start = end + 1
+        return _cut(np.array([i for i in ids if i != -2]), -1)
 
 
 @lru_cache(maxsize=2)
@@ -119,8 +182,9 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
 class Encoder:
     """Encodes texts; remembers the tokens of words, and of the parts into which the pattern splits them.
 
-    The pattern always splits before a single space between two other
-    characters. Texts are cut there first, so only new words are matched with it.
+    The pattern always splits before a space that a character other than white
+    space follows. Texts are cut at such spaces first, so only new words are
+    matched with it, all in one string.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -129,24 +193,30 @@ class Encoder:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def learn(self, words: list[str]) -> list[bytes]:
-        """The tokens of some words, which may begin with a space."""
+    def learn(self, words: list[str], parts: list[str]) -> list[bytes]:
+        """The tokens of some words, given the parts of all of them in order."""
         if len(self.parts) > REMEMBERED_WORDS:
             self.parts.clear()
-        parts = [self.split(w) for w in words]
-        new = list(set().union(*parts).difference(self.parts))
+        new = list(set(parts).difference(self.parts))
         self.parts.update(zip(new, self.vocabulary.encode([p.encode() for p in new]), strict=True))
-        return [b"".join(map(self.parts.__getitem__, p)) for p in parts]
+        tokens = list(map(self.parts.__getitem__, parts))
+        # A word's last part ends at the same character as the word.
+        last = np.searchsorted(_ends(parts), _ends(words))
+        ends = _ends(tokens)[last].tolist()
+        data = b"".join(tokens)
+        return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         words, distinct = spaced_words(texts)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        new = list(distinct.difference(self.words))
-        self.words.update(zip(new, self.learn([f" {w}" for w in new]), strict=True))
         # No space comes before the first word of a text.
-        first = self.learn([w[0] for w in words])
-        return [b"".join([head, *map(self.words.__getitem__, w[1:])]) for head, w in zip(first, words, strict=True)]
+        first = [w[0] for w in words]
+        heads = self.learn(first, [p for w in first for p in self.split(w)])
+        new = [w for w in distinct.difference(self.words) if w and not w[0].isspace()]
+        spaced = [f" {w}" for w in new]
+        self.words.update(zip(new, self.learn(spaced, self.split("".join(spaced))), strict=True))
+        return [b"".join([head, *map(self.words.__getitem__, w[1:])]) for head, w in zip(heads, words, strict=True)]
 
 
 def read_ranks(path: str) -> bytes:
@@ -187,9 +257,9 @@ def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Turn ``tokens`` back into bytes; returns ``doc_id``, ``tokens`` and ``bytes`` for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _vocabulary(ranks).tokens.__getitem__
+        tokens = np.array(_vocabulary(ranks).tokens, object)
         for batch in batches:
-            data = [b"".join(map(token, ids.tolist())) for ids in _token_lists(batch)]
+            data = [b"".join(tokens[ids].tolist()) for ids in _token_lists(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "tokens", "bytes"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(run, "doc_id long, tokens array<int>, bytes binary")
